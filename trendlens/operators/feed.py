@@ -95,13 +95,24 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     return with_doc.select("line_id", "received_at", "value", F.inline(F.array(parsed)))
 
 
-def _public(df: DataFrame, *columns: str) -> DataFrame:
-    return df.select(*columns)
+# Top-level scalar fields read as literal JSON text (a number keeps its written
+# form, 13.0 stays '13.0'); every field is a string, so no value can mismatch.
+_LITERAL_FIELDS = ("id_str", "text", "created_at", *COUNTERS, "lang")
+_LITERAL_SCHEMA = ", ".join(f"{c} STRING" for c in _LITERAL_FIELDS)
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
-    """Raw feed lines as typed columns under one fixed schema (see PARSED_EVENT_SCHEMA)."""
-    return _public(parse_feed(lines), *PARSED_COLUMNS)
+    """Raw feed lines as typed columns under one fixed schema (see PARSED_EVENT_SCHEMA).
+
+    Scalar fields hold a string's content or a number's literal text as
+    written; the enrichment path reads the same fields from the variant,
+    where only the integer prefix of a counter matters.
+    """
+    literal = F.from_json(F.col("value"), _LITERAL_SCHEMA)
+    parsed = parse_feed(lines).withColumn("_literal", F.when(F.col("_is_object"), literal))
+    return parsed.select(
+        *[F.col(f"_literal.{c}").alias(c) if c in _LITERAL_FIELDS else F.col(c) for c in PARSED_COLUMNS]
+    )
 
 
 def reject_reason() -> Column:

@@ -1,24 +1,19 @@
-"""Reference SQL, one ``.sql`` file per query in ``sql/``, for DuckDB over the same tables.
+"""Collects the reference SQL statements of every query that has one.
 
-Each file states what its query returns in plain SQL over the views
-``posts``, ``feed_events`` and ``feed_lines``; the tests run it with DuckDB
-and compare the rows with the Spark result.
+A constant ``<NAME>_SQL`` in ``posts_sql``, ``feed_sql`` or ``lines_sql``
+states what query ``<name>`` returns, in DuckDB SQL over views named after
+the tables.  Queries whose result is an estimate or is not fixed have none.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
-# Shared definitions prefixed to every query that needs them.
-_PRELUDE = {"stop_words": "stop_words.sql"}
+from trendlens.plans import feed_sql, lines_sql, posts_sql
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text, for every query that has a reference statement."""
-    out = {}
-    for path in sorted(SQL_DIR.glob("*.sql")):
-        if path.name.startswith("_"):
-            continue
-        out[path.stem] = path.read_text()
+    out: dict[str, str] = {}
+    for module in (posts_sql, feed_sql, lines_sql):
+        for name, value in vars(module).items():
+            if name.endswith("_SQL") and name.isupper() and isinstance(value, str):
+                out[name[: -len("_SQL")].lower()] = value
     return out
