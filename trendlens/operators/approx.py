@@ -6,7 +6,7 @@ shuffle, so memory per group stays fixed however many rows a group holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators import rankings, tokens
@@ -14,30 +14,40 @@ from trendlens.operators.users import with_account
 
 COUNTERS = ("retweet_count", "reply_count", "quote_count", "favorite_count")
 
-# HyperLogLog++ relative standard deviation: 1 %, so 5 % is five deviations.
-DISTINCT_RSD = 0.01
+# Theta sketch size (log2 of nominal entries): exact below 16,384 distinct
+# values per group, about 0.8 % relative standard error above, so a 5 %
+# bound is more than six deviations.  Memory per group is fixed (~128 KiB).
+THETA_LG_NOM_ENTRIES = 14
 # Items tracked by the frequent-items sketch of approx_top_hashtags.
 TOP_K_TRACKED = 10_000
 # Accuracy of percentile_approx: rank error at most 1 / accuracy of n.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_hashtags_per_hour(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_nom_entries: int = THETA_LG_NOM_ENTRIES) -> Column:
+    """Estimated distinct non-NULL values of ``column`` from a mergeable Theta sketch."""
+    sketch = F.theta_sketch_agg(F.col(column), lg_nom_entries)
+    return F.theta_sketch_estimate(sketch).cast("bigint")
+
+
+def approx_distinct_hashtags_per_hour(posts: DataFrame, lg_nom_entries: int = THETA_LG_NOM_ENTRIES) -> DataFrame:
     """(hour, hashtags): estimated distinct normalized tags per stored hour."""
     return (
         tokens.explode_hashtags(posts, "hour", normalized=True)
         .groupBy("hour")
-        .agg(F.approx_count_distinct("hashtag", rsd).alias("hashtags"))
+        .agg(approx_distinct("hashtag", lg_nom_entries).alias("hashtags"))
     )
 
 
-def approx_distinct_users_per_location(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_users_per_location(
+    posts: DataFrame, lg_nom_entries: int = THETA_LG_NOM_ENTRIES
+) -> DataFrame:
     """(location, users): estimated distinct account ids per non-NULL location."""
     return (
         with_account(posts.select("location", "user_json"))
         .where(F.col("location").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("location")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+        .agg(approx_distinct("user_id", lg_nom_entries).alias("users"))
     )
 
 

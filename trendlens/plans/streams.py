@@ -46,53 +46,49 @@ def _run(spark: SparkSession, name: str, run_dir: str | None) -> str:
     return run_dir or new_run_dir(spark, name)
 
 
-def live_hashtag_leaderboard(
-    spark: SparkSession, data_dir: str, run_dir: str | None = None, source: str | None = None
-) -> DataFrame:
+def live_hashtag_leaderboard(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
     run = _run(spark, "live-leaderboard", run_dir)
-    lines = line_stream(spark, source or stream_path(data_dir, "feed_lines"))
+    lines = line_stream(spark, source or stream_path(data_dir, "feed_lines"), max_files_per_trigger)
     run_until_drained(jobs.live_hashtag_leaderboard(lines, f"{run}/sink", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/sink")
 
 
-def live_top_hashtags(
-    spark: SparkSession, data_dir: str, run_dir: str | None = None, source: str | None = None
-) -> DataFrame:
+def live_top_hashtags(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
     run = _run(spark, "live-top", run_dir)
-    lines = line_stream(spark, source or stream_path(data_dir, "feed_lines"))
+    lines = line_stream(spark, source or stream_path(data_dir, "feed_lines"), max_files_per_trigger)
     run_until_drained(jobs.live_top_hashtags(lines, f"{run}/sink", f"{run}/checkpoint", TOP_K))
     return spark.read.parquet(f"{run}/sink")
 
 
-def _running(spark, data_dir, run_dir, source, name, build) -> DataFrame:
+def _running(spark, data_dir, run_dir, source, name, build, max_files_per_trigger=None) -> DataFrame:
     run = _run(spark, name, run_dir)
-    events = line_stream(spark, source or stream_path(data_dir, "feed_events"))
+    events = line_stream(spark, source or stream_path(data_dir, "feed_events"), max_files_per_trigger)
     run_until_drained(jobs.running_counts(build(events), f"{run}/sink", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/sink")
 
 
-def stream_hashtag_counts_by_hour(spark, data_dir, run_dir=None, source=None) -> DataFrame:
+def stream_hashtag_counts_by_hour(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
     return _running(
-        spark, data_dir, run_dir, source, "stream-hour-hashtags", jobs.stream_hashtag_counts_by_hour_query
+        spark, data_dir, run_dir, source, "stream-hour-hashtags", jobs.stream_hashtag_counts_by_hour_query, max_files_per_trigger
     )
 
 
-def stream_location_counts(spark, data_dir, run_dir=None, source=None) -> DataFrame:
-    return _running(spark, data_dir, run_dir, source, "stream-locations", jobs.stream_location_counts_query)
+def stream_location_counts(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
+    return _running(spark, data_dir, run_dir, source, "stream-locations", jobs.stream_location_counts_query, max_files_per_trigger)
 
 
-def stream_emoji_counts(spark, data_dir, run_dir=None, source=None) -> DataFrame:
-    return _running(spark, data_dir, run_dir, source, "stream-emojis", jobs.stream_emoji_counts_query)
+def stream_emoji_counts(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
+    return _running(spark, data_dir, run_dir, source, "stream-emojis", jobs.stream_emoji_counts_query, max_files_per_trigger)
 
 
-def stream_time_counts(spark, data_dir, run_dir=None, source=None) -> DataFrame:
-    return _running(spark, data_dir, run_dir, source, "stream-times", jobs.stream_time_counts_query)
+def stream_time_counts(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
+    return _running(spark, data_dir, run_dir, source, "stream-times", jobs.stream_time_counts_query, max_files_per_trigger)
 
 
-def ingest_feed_stream(spark, data_dir, run_dir=None, source=None) -> DataFrame:
+def ingest_feed_stream(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
     """Run the streaming ingest; return the appended posts (the quarantine is under ``run_dir``)."""
     run = _run(spark, "ingest-stream", run_dir)
-    events = line_stream(spark, source or stream_path(data_dir, "feed_events"))
+    events = line_stream(spark, source or stream_path(data_dir, "feed_events"), max_files_per_trigger)
     posts_writer, quarantine_writer = jobs.ingest_stream(
         events, f"{run}/posts", f"{run}/quarantine", f"{run}/checkpoint"
     )
@@ -105,9 +101,9 @@ def ingest_quarantine(spark: SparkSession, run_dir: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{run_dir}/quarantine")
 
 
-def stream_dedupe_posts(spark, data_dir, run_dir=None, source=None) -> DataFrame:
+def stream_dedupe_posts(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
     run = _run(spark, "stream-dedupe", run_dir)
-    events = line_stream(spark, source or stream_path(data_dir, "feed_events"))
+    events = line_stream(spark, source or stream_path(data_dir, "feed_events"), max_files_per_trigger)
     query = jobs.stream_dedupe_posts_query(events)
     from trendlens.streaming.sinks import append_writer
 
@@ -115,9 +111,9 @@ def stream_dedupe_posts(spark, data_dir, run_dir=None, source=None) -> DataFrame
     return spark.read.schema(jobs.FIRST_DELIVERY_SCHEMA).parquet(f"{run}/sink")
 
 
-def windowed_hashtag_counts(spark, data_dir, run_dir=None, source=None) -> DataFrame:
+def windowed_hashtag_counts(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
     run = _run(spark, "windowed-hashtags", run_dir)
-    events = line_stream(spark, source or stream_path(data_dir, "feed_events"))
+    events = line_stream(spark, source or stream_path(data_dir, "feed_events"), max_files_per_trigger)
     from trendlens.streaming.sinks import append_writer
 
     query = jobs.windowed_hashtag_counts_query(events)
@@ -134,8 +130,8 @@ def windowed_hashtag_counts(spark, data_dir, run_dir=None, source=None) -> DataF
 RELAY_SCHEMA = _schema(("line_id", LongType()), ("value", StringType()))
 
 
-def relay_feed_to_text_lines(spark, data_dir, run_dir=None, source=None) -> DataFrame:
+def relay_feed_to_text_lines(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
     run = _run(spark, "relay", run_dir)
-    events = line_stream(spark, source or stream_path(data_dir, "feed_events"))
+    events = line_stream(spark, source or stream_path(data_dir, "feed_events"), max_files_per_trigger)
     run_until_drained(jobs.relay_feed_to_text_lines(events, f"{run}/sink", f"{run}/checkpoint"))
     return spark.read.schema(RELAY_SCHEMA).json(f"{run}/sink")
