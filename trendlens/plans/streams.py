@@ -104,11 +104,8 @@ def ingest_quarantine(spark: SparkSession, run_dir: str) -> DataFrame:
 def stream_dedupe_posts(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
     run = _run(spark, "stream-dedupe", run_dir)
     events = line_stream(spark, source or stream_path(data_dir, "feed_events"), max_files_per_trigger)
-    query = jobs.stream_dedupe_posts_query(events)
-    from trendlens.streaming.sinks import append_writer
-
-    run_until_drained(append_writer(query, f"{run}/sink", f"{run}/checkpoint"))
-    return spark.read.schema(jobs.FIRST_DELIVERY_SCHEMA).parquet(f"{run}/sink")
+    run_until_drained(jobs.stream_dedupe_posts(events, f"{run}/sink", f"{run}/checkpoint"))
+    return jobs.read_first_deliveries(spark, f"{run}/sink")
 
 
 def windowed_hashtag_counts(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:

@@ -7,13 +7,9 @@ chooses the trigger (continuous processing, ``availableNow`` for catch-up).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from trendlens.operators import feed, rankings, tokens
@@ -109,48 +105,62 @@ FIRST_DELIVERY_SCHEMA = StructType(
         StructField("received_at", TimestampType()),
     ]
 )
-SEEN_STATE_SCHEMA = StructType([StructField("line_id", LongType())])
 
 
-def stream_dedupe_posts_query(feed_lines: DataFrame) -> DataFrame:
-    """First delivery of every post id of the accepted feed stream: (post_id, line_id, received_at).
+def first_delivery_state(feed_lines: DataFrame) -> DataFrame:
+    """Running per-post state of the accepted feed stream, for update-mode output.
 
-    The stream arrives in line-id order, so the smallest line id of a post's
-    first micro-batch is its first delivery overall.  Seen post ids are kept
-    in checkpointed state with no timeout, so a later copy is never emitted.
+    ``first`` is the (line_id, received_at) of the post's smallest line id;
+    ``_first_batch`` and ``_last_batch`` are the earliest and latest
+    micro-batch times the post was seen in (``current_timestamp`` is the
+    batch time in a streaming query, logged with the offsets, so a replayed
+    batch sees the same value).  A post whose first and last batch times are
+    equal was seen for the first time in the batch being written.
     """
+    deliveries = feed.accepted(feed_lines).select(
+        F.col("id_str").alias("post_id"), "line_id", "received_at", F.current_timestamp().alias("_batch")
+    )
+    return deliveries.groupBy("post_id").agg(
+        F.min(F.struct("line_id", "received_at")).alias("first"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
+    )
 
-    # Defined here so it is shipped to the Python workers by value.
-    def first_delivery(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        """Emit a post id once: its smallest line id in the first micro-batch holding it."""
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best_line, best_received = None, None
-        for pdf in batches:
-            i = pdf["line_id"].idxmin()
-            if best_line is None or pdf.at[i, "line_id"] < best_line:
-                best_line, best_received = int(pdf.at[i, "line_id"]), pdf.at[i, "received_at"]
-        if best_line is None:
-            return
-        state.update((best_line,))
-        yield pd.DataFrame({"post_id": [key[0]], "line_id": [best_line], "received_at": [best_received]})
 
-    deliveries = feed.accepted(feed_lines).select(
-        F.col("id_str").alias("post_id"), "line_id", "received_at"
+def new_first_deliveries(updated: DataFrame) -> DataFrame:
+    """The (post_id, line_id, received_at) rows of posts first seen in this micro-batch."""
+    return updated.where(F.col("_first_batch") == F.col("_last_batch")).select(
+        "post_id", F.col("first.line_id").alias("line_id"), F.col("first.received_at").alias("received_at")
     )
-    return deliveries.groupBy("post_id").applyInPandasWithState(
-        first_delivery,
-        outputStructType=FIRST_DELIVERY_SCHEMA,
-        stateStructType=SEEN_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+
+
+def stream_dedupe_posts(feed_lines: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet") -> DataStreamWriter:
+    """Append each post id once, with its first delivery, to ``sink``.
+
+    The seen post ids live in the checkpointed state store (no timeout, so a
+    copy arriving much later is still recognised).  Each micro-batch writes
+    its new rows to its own folder ``sink/epoch-<id>``; a replayed batch
+    rewrites that folder with the same rows, so the output is exactly-once.
+    Read the result with :func:`read_first_deliveries`.
+    """
+    require_checkpoint(checkpoint)
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        target = f"{sink.rstrip('/')}/epoch-{epoch_id:012d}"
+        new_first_deliveries(batch).write.format(fmt).mode("overwrite").save(target)
+
+    return (
+        first_delivery_state(feed_lines)
+        .writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
     )
 
 
+def read_first_deliveries(spark, sink: str, fmt: str = "parquet") -> DataFrame:
+    return spark.read.format(fmt).schema(FIRST_DELIVERY_SCHEMA).load(f"{sink.rstrip('/')}/epoch-*")
+
+
 # Event-time windows ---------------------------------------------------------------
 
 
