@@ -8,6 +8,8 @@ and on a stream.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +28,6 @@ BAD_CREATED_AT = "bad_created_at"
 REJECT_REASONS = (MALFORMED_JSON, NOT_A_POST, MISSING_PLACE, BAD_CREATED_AT)
 
 _DOC = "_doc"
-# Helper columns added by parse_feed and dropped by every public operator.
-_HELPERS = (
-    "_is_object",
-    "_id_str_ok",
-    "_text_ok",
-    "_user_ok",
-    "_place_ok",
-    "_created_at_ok",
-    "_full_text_ok",
-)
 
 PARSED_COLUMNS = (
     "line_id",
@@ -52,26 +44,22 @@ PARSED_COLUMNS = (
     "lon",
     "lat",
 )
+# Fields the post shape check reads.
+VALIDATION_FIELDS = ("_is_object", "_id_str_ok", "_text_ok", "user", "_place_ok", "_created_at_ok", "created_at")
+# Fields a post row is built from.
+POST_FIELDS = ("id_str", "text", "created_at", "user", "country", "full_name", "place_type", *COUNTERS)
+# Fields the full-text choice reads.
+RESOLVE_FIELDS = ("_full_text_ok", "full_text", "_text_ok", "text")
 
 
-def parse_feed(lines: DataFrame) -> DataFrame:
-    """Typed columns of every feed line plus the JSON type flags validation needs.
-
-    Keeps ``line_id``, ``received_at`` and ``value``.  A line whose value is not
-    a JSON object gets NULL in every parsed column; nothing raises.
-    """
-    value = F.col("value")
-    # Only text that opens with '{' can be an object; everything else is not parsed.
-    doc = F.when(value.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(value))
-    with_doc = lines.select("line_id", "received_at", "value", doc.alias(_DOC))
-    obj = F.col(_DOC)
-    user = J.as_json_text(J.field(obj, "$.user"))
-    cols = {
+def _field_columns(obj: Column) -> dict[str, Column]:
+    """Every extractable field of a parsed feed document, by output name."""
+    return {
         "_is_object": obj.isNotNull(),
         "id_str": J.as_text(obj, "$.id_str"),
         "text": J.as_text(obj, "$.text"),
         "created_at": J.as_text(obj, "$.created_at"),
-        "user": user,
+        "user": J.as_json_text(J.field(obj, "$.user")),
         "country": J.as_text(obj, "$.place.country"),
         "full_name": J.as_text(obj, "$.place.full_name"),
         "place_type": J.as_text(obj, "$.place.place_type"),
@@ -82,17 +70,35 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         "lat": J.as_double_if_numeric(obj, "$.lat"),
         "_id_str_ok": J.is_string(J.field(obj, "$.id_str")),
         "_text_ok": J.is_string(J.field(obj, "$.text")),
-        # The JSON text of an object or an array opens with '{' or '['.
-        "_user_ok": F.coalesce(F.substring(user, 1, 1).isin("{", "["), F.lit(False)),
         "_place_ok": ~J.is_null_or_absent(J.field(obj, "$.place")),
         "_created_at_ok": J.is_string(J.field(obj, "$.created_at")),
         "_full_text_ok": J.is_string(J.field(obj, "$.extended_tweet.full_text")),
     }
+
+
+def parse_feed(lines: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+    """Typed columns of every feed line, plus the JSON type flags validation needs.
+
+    Keeps ``line_id``, ``received_at`` and ``value``.  ``fields`` limits the
+    extraction to the named fields (all when None), so a query that reads
+    two fields does not pay for twenty.  A line whose value is not a JSON
+    object gets NULL in every parsed column; nothing raises.
+    """
+    value = F.col("value")
+    # Only text that opens with '{' can be an object; everything else is not parsed.
+    doc = F.when(value.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(value))
+    with_doc = lines.select("line_id", "received_at", "value", doc.alias(_DOC))
+    columns = _field_columns(F.col(_DOC))
+    wanted = set(columns) if fields is None else {"_is_object", *fields}
     # The generator keeps later filters on these columns above the parse:
     # Catalyst cannot push a predicate on a generator's output below it, so
     # the document is parsed once per line instead of once per reference.
-    parsed = F.struct(*[c.alias(n) for n, c in cols.items()])
-    return with_doc.select("line_id", "received_at", "value", F.inline(F.array(parsed)))
+    parsed = F.struct(*[c.alias(n) for n, c in columns.items() if n in wanted])
+    out = with_doc.select("line_id", "received_at", "value", F.inline(F.array(parsed)))
+    if "user" in wanted:
+        # The JSON text of an object or an array opens with '{' or '['.
+        out = out.withColumn("_user_ok", F.coalesce(F.substring("user", 1, 1).isin("{", "["), F.lit(False)))
+    return out
 
 
 # Top-level scalar fields read as literal JSON text (a number keeps its written
@@ -126,25 +132,29 @@ def reject_reason() -> Column:
     )
 
 
-def label_feed(lines: DataFrame) -> DataFrame:
-    """Parsed feed lines with a ``reject_reason`` column (NULL = accepted)."""
-    return parse_feed(lines).withColumn("reject_reason", reject_reason())
+def label_feed(lines: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+    """Parsed feed lines with a ``reject_reason`` column (NULL = accepted).
+
+    ``fields`` names the parsed fields to keep beyond those validation reads.
+    """
+    wanted = None if fields is None else {*VALIDATION_FIELDS, *fields}
+    return parse_feed(lines, wanted).withColumn("reject_reason", reject_reason())
 
 
 def validate_events(lines: DataFrame) -> DataFrame:
     """``line_id`` and ``reject_reason`` of every feed line."""
-    return label_feed(lines).select("line_id", "reject_reason")
+    return label_feed(lines, ()).select("line_id", "reject_reason")
 
 
-def accepted(lines: DataFrame) -> DataFrame:
+def accepted(lines: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
     """Parsed lines that pass the post shape check (helper columns kept)."""
-    return label_feed(lines).where(F.col("reject_reason").isNull())
+    return label_feed(lines, fields).where(F.col("reject_reason").isNull())
 
 
 def rejected(lines: DataFrame) -> DataFrame:
     """Quarantine rows: ``line_id``, ``value`` and ``reject_reason`` of failing lines."""
     return (
-        label_feed(lines)
+        label_feed(lines, ())
         .where(F.col("reject_reason").isNotNull())
         .select("line_id", "value", "reject_reason")
     )
@@ -158,7 +168,7 @@ def resolved_text() -> Column:
 def resolve_full_text(lines: DataFrame) -> DataFrame:
     """``line_id`` and the full text of every JSON-object line that has a text."""
     return (
-        parse_feed(lines)
+        parse_feed(lines, RESOLVE_FIELDS)
         .select("line_id", resolved_text().alias("text"))
         .where(F.col("text").isNotNull())
     )
@@ -178,7 +188,7 @@ def flatten_columns() -> list[Column]:
 
 def flatten_posts(lines: DataFrame) -> DataFrame:
     """Accepted lines with post fields renamed and the place fields lifted."""
-    return accepted(lines).select("line_id", *flatten_columns())
+    return accepted(lines, POST_FIELDS).select("line_id", *flatten_columns())
 
 
 def time_part_columns() -> list[Column]:
@@ -195,7 +205,7 @@ def time_part_columns() -> list[Column]:
 
 def derive_time_parts(lines: DataFrame) -> DataFrame:
     """Weekday, hour, minute, ``HH:mm`` and the instant of every accepted line."""
-    return accepted(lines).select("line_id", *time_part_columns())
+    return accepted(lines, ()).select("line_id", *time_part_columns())
 
 
 def counter_columns() -> list[Column]:
@@ -204,24 +214,24 @@ def counter_columns() -> list[Column]:
 
 def coerce_counters(lines: DataFrame) -> DataFrame:
     """The four engagement counters of every accepted line as BIGINT."""
-    return accepted(lines).select("line_id", *counter_columns())
+    return accepted(lines, COUNTERS).select("line_id", *counter_columns())
 
 
 def extract_hashtags(lines: DataFrame) -> DataFrame:
     """Raw '#'-tokens of every accepted line's short text."""
-    return accepted(lines).select("line_id", T.raw_hashtags("text").alias("hashtags"))
+    return accepted(lines, ("text",)).select("line_id", T.raw_hashtags("text").alias("hashtags"))
 
 
 def normalize_hashtags(lines: DataFrame) -> DataFrame:
     """Stored-form hashtags of every accepted line."""
-    return accepted(lines).select(
+    return accepted(lines, ("text",)).select(
         "line_id", T.normalize_hashtag_array(T.raw_hashtags("text")).alias("hashtags")
     )
 
 
 def extract_emojis(lines: DataFrame) -> DataFrame:
     """Every emoji occurrence of every accepted line's short text."""
-    return accepted(lines).select("line_id", T.emojis("text").alias("emojis"))
+    return accepted(lines, ("text",)).select("line_id", T.emojis("text").alias("emojis"))
 
 
 def enriched_columns() -> list[Column]:
@@ -263,7 +273,7 @@ def enrich_posts(lines: DataFrame) -> DataFrame:
     One row per accepted line, keyed by ``line_id``; repeated deliveries are
     kept.  The same function serves batch tables and streams.
     """
-    return enrich_accepted(label_feed(lines))
+    return enrich_accepted(label_feed(lines, POST_FIELDS))
 
 
 def live_path_texts(lines: DataFrame, languages=("en",), terms=("#",)) -> DataFrame:
@@ -274,6 +284,6 @@ def live_path_texts(lines: DataFrame, languages=("en",), terms=("#",)) -> DataFr
     """
     from trendlens.operators import filters
 
-    parsed = parse_feed(lines).select("line_id", "lang", resolved_text().alias("value"))
+    parsed = parse_feed(lines, (*RESOLVE_FIELDS, "lang")).select("line_id", "lang", resolved_text().alias("value"))
     kept = filters.filter_keywords(filters.filter_languages(parsed, languages), terms, text="value")
     return kept.where(F.col("value").isNotNull()).select("line_id", "value")

@@ -9,7 +9,7 @@ from trendlens.operators import feed as ops
 from trendlens.operators import filters, tokens
 from trendlens.plans.ingest import ingest_feed
 from trendlens.schemas import INGESTED_POSTS_SCHEMA
-from trendlens.sources.tables import read_lines, table_path
+from trendlens.sources.tables import read_lines, spread_small_input, table_path
 from trendlens.workspace import new_run_dir
 
 LIVE_LANGUAGES = ("en",)
@@ -18,7 +18,8 @@ LATE_THRESHOLD_SECONDS = 3600
 
 
 def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines(spark, table_path(data_dir, "feed_events"))
+    """The raw feed, spread over all cores when it arrives in fewer files than cores."""
+    return spread_small_input(read_lines(spark, table_path(data_dir, "feed_events")))
 
 
 def parse_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +67,19 @@ def resolve_full_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_in_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = ops.parse_events(feed_events(spark, data_dir)).select("line_id", "lon", "lat")
+    parsed = ops.parse_feed(feed_events(spark, data_dir), ("lon", "lat")).select("line_id", "lon", "lat")
     return filters.filter_bounding_box(parsed)
 
 
 def events_with_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = ops.parse_feed(feed_events(spark, data_dir)).select("line_id", ops.resolved_text().alias("text"))
+    parsed = ops.parse_feed(feed_events(spark, data_dir), ops.RESOLVE_FIELDS).select(
+        "line_id", ops.resolved_text().alias("text")
+    )
     return filters.filter_keywords(parsed, LIVE_TERMS).select("line_id")
 
 
 def events_in_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = ops.parse_events(feed_events(spark, data_dir)).select("line_id", "lang")
+    parsed = ops.parse_feed(feed_events(spark, data_dir), ("lang",)).select("line_id", "lang")
     return filters.filter_languages(parsed, LIVE_LANGUAGES)
 
 
@@ -86,12 +89,12 @@ def live_path_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    inside = filters.filter_bounding_box(ops.accepted(feed_events(spark, data_dir)))
+    inside = filters.filter_bounding_box(ops.accepted(feed_events(spark, data_dir), ("full_name", "lon", "lat")))
     return inside.groupBy(F.col("full_name").alias("location")).count()
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    acc = ops.accepted(feed_events(spark, data_dir)).select(
+    acc = ops.accepted(feed_events(spark, data_dir), ("id_str",)).select(
         "line_id", F.col("id_str").alias("post_id"), ops.time_part_columns()[-1], "received_at"
     )
     late = filters.late_arrivals(acc, LATE_THRESHOLD_SECONDS)

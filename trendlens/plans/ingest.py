@@ -17,7 +17,12 @@ from trendlens.sources.sinks import append_posts
 
 def ingest_feed(lines: DataFrame, posts_sink: str, quarantine_sink: str, fmt: str = "parquet") -> None:
     """Append accepted posts to ``posts_sink`` and rejected lines to ``quarantine_sink``."""
-    labelled = feed.label_feed(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only rejected lines need their raw text; dropping it from accepted lines
+    # keeps the persisted frame close to the size of the posts it produces.
+    labelled = feed.label_feed(lines, feed.POST_FIELDS).withColumn(
+        "value", F.when(F.col("reject_reason").isNotNull(), F.col("value"))
+    )
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_posts(feed.enrich_accepted(labelled), posts_sink, fmt)
         quarantine = labelled.where(F.col("reject_reason").isNotNull()).select(

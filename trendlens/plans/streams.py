@@ -89,16 +89,12 @@ def ingest_feed_stream(spark, data_dir, run_dir=None, source=None, max_files_per
     """Run the streaming ingest; return the appended posts (the quarantine is under ``run_dir``)."""
     run = _run(spark, "ingest-stream", run_dir)
     events = line_stream(spark, source or stream_path(data_dir, "feed_events"), max_files_per_trigger)
-    posts_writer, quarantine_writer = jobs.ingest_stream(
-        events, f"{run}/posts", f"{run}/quarantine", f"{run}/checkpoint"
-    )
-    run_until_drained(posts_writer)
-    run_until_drained(quarantine_writer)
-    return spark.read.schema(INGESTED_POSTS_SCHEMA).parquet(f"{run}/posts")
+    run_until_drained(jobs.ingest_stream(events, f"{run}/posts", f"{run}/quarantine", f"{run}/checkpoint"))
+    return jobs.read_epochs(spark, f"{run}/posts", INGESTED_POSTS_SCHEMA)
 
 
 def ingest_quarantine(spark: SparkSession, run_dir: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{run_dir}/quarantine")
+    return jobs.read_epochs(spark, f"{run_dir}/quarantine", QUARANTINE_SCHEMA)
 
 
 def stream_dedupe_posts(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from trendlens.functions import text as T
+from trendlens.functions import timeparts
 from trendlens.operators import feed, rankings, tokens
 from trendlens.streaming.sinks import append_writer, require_checkpoint, snapshot_writer
 
@@ -45,28 +47,32 @@ def live_top_hashtags(lines: DataFrame, sink: str, checkpoint: str, k: int = 10)
 
 
 # Running counts over the raw feed ---------------------------------------------
-
-
-def accepted_posts(feed_lines: DataFrame) -> DataFrame:
-    """Enriched post rows of the accepted lines of a feed stream (or table)."""
-    return feed.enrich_posts(feed_lines)
+# Each query extracts only the fields it counts; hour and minute come from
+# created_at, which validation reads anyway.
 
 
 def stream_hashtag_counts_by_hour_query(feed_lines: DataFrame) -> DataFrame:
-    posts = accepted_posts(feed_lines).select("hour", F.explode("hashtags").alias("hashtag"))
-    return posts.groupBy("hour", "hashtag").count()
+    acc = feed.accepted(feed_lines, ("text",))
+    tags = acc.select(
+        timeparts.hour(F.col("created_at")).alias("hour"),
+        F.explode(T.raw_hashtags("text")).alias("hashtag"),
+    )
+    return tags.select("hour", T.normalize_hashtag("hashtag").alias("hashtag")).groupBy("hour", "hashtag").count()
 
 
 def stream_location_counts_query(feed_lines: DataFrame) -> DataFrame:
-    return accepted_posts(feed_lines).groupBy("location").count()
+    return feed.accepted(feed_lines, ("full_name",)).groupBy(F.col("full_name").alias("location")).count()
 
 
 def stream_emoji_counts_query(feed_lines: DataFrame) -> DataFrame:
-    return accepted_posts(feed_lines).select(F.explode("emojis").alias("emoji")).groupBy("emoji").count()
+    acc = feed.accepted(feed_lines, ("text",))
+    return acc.select(F.explode(T.emojis("text")).alias("emoji")).groupBy("emoji").count()
 
 
 def stream_time_counts_query(feed_lines: DataFrame) -> DataFrame:
-    return accepted_posts(feed_lines).groupBy("hour", "minute").count()
+    c = F.col("created_at")
+    acc = feed.accepted(feed_lines, ())
+    return acc.groupBy(timeparts.hour(c).alias("hour"), timeparts.minute(c).alias("minute")).count()
 
 
 def running_counts(query: DataFrame, sink: str, checkpoint: str) -> DataStreamWriter:
@@ -78,22 +84,40 @@ def running_counts(query: DataFrame, sink: str, checkpoint: str) -> DataStreamWr
 
 
 def ingest_stream(
-    feed_lines: DataFrame, posts_sink: str, quarantine_sink: str, checkpoint: str
-) -> tuple[DataStreamWriter, DataStreamWriter]:
-    """Two append-mode file-sink queries: accepted posts and rejected lines.
-
-    The job keeps no state across lines.  Each query has its own checkpoint
-    under ``checkpoint``, and each file sink commits a micro-batch exactly
-    once, so a restart neither loses nor repeats a line.
+    feed_lines: DataFrame, posts_sink: str, quarantine_sink: str, checkpoint: str, fmt: str = "parquet"
+) -> DataStreamWriter:
+    """Validate, enrich and append a feed stream: posts and rejected lines, exactly once.
+
+    One query parses each line once.  Each micro-batch is labelled, persisted,
+    and written as ``epoch-<id>`` folders under both sinks; a replayed batch
+    rewrites its own folders with the same rows, so after a restart no line
+    is lost or written twice.  The job keeps no state across lines: repeated
+    deliveries and late lines are appended like any other.  Read the sinks
+    with :func:`read_epochs`.
     """
+    from pyspark import StorageLevel
+
     require_checkpoint(checkpoint)
-    labelled = feed.label_feed(feed_lines)
-    posts = feed.enrich_accepted(labelled)
-    quarantine = labelled.where(F.col("reject_reason").isNotNull()).select("line_id", "value", "reject_reason")
-    return (
-        append_writer(posts, posts_sink, f"{checkpoint}/posts"),
-        append_writer(quarantine, quarantine_sink, f"{checkpoint}/quarantine"),
-    )
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        folder = f"epoch-{epoch_id:012d}"
+        labelled = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            feed.enrich_accepted(labelled).write.format(fmt).mode("overwrite").save(
+                f"{posts_sink.rstrip('/')}/{folder}"
+            )
+            labelled.where(F.col("reject_reason").isNotNull()).select("line_id", "value", "reject_reason").write.format(
+                fmt
+            ).mode("overwrite").save(f"{quarantine_sink.rstrip('/')}/{folder}")
+        finally:
+            labelled.unpersist()
+
+    return feed.label_feed(feed_lines, feed.POST_FIELDS).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+
+
+def read_epochs(spark, sink: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Rows written by a per-micro-batch sink (``sink/epoch-*``), read with ``schema``."""
+    return spark.read.format(fmt).schema(schema).load(f"{sink.rstrip('/')}/epoch-*")
 
 
 # De-duplication -----------------------------------------------------------------
@@ -117,7 +141,7 @@ def first_delivery_state(feed_lines: DataFrame) -> DataFrame:
     batch sees the same value).  A post whose first and last batch times are
     equal was seen for the first time in the batch being written.
     """
-    deliveries = feed.accepted(feed_lines).select(
+    deliveries = feed.accepted(feed_lines, ("id_str",)).select(
         F.col("id_str").alias("post_id"), "line_id", "received_at", F.current_timestamp().alias("_batch")
     )
     return deliveries.groupBy("post_id").agg(
@@ -158,7 +182,7 @@ def stream_dedupe_posts(feed_lines: DataFrame, sink: str, checkpoint: str, fmt:
 
 
 def read_first_deliveries(spark, sink: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).schema(FIRST_DELIVERY_SCHEMA).load(f"{sink.rstrip('/')}/epoch-*")
+    return read_epochs(spark, sink, FIRST_DELIVERY_SCHEMA, fmt)
 
 
 # Event-time windows ---------------------------------------------------------------
@@ -173,8 +197,12 @@ def windowed_hashtag_counts_query(
     minus ``lateness``) are dropped; a window is emitted once, when the
     watermark passes its end.
     """
-    posts = accepted_posts(feed_lines).where(F.col("ts").isNotNull())
-    tags = posts.select("ts", F.explode("hashtags").alias("hashtag")).withWatermark("ts", lateness)
+    acc = feed.accepted(feed_lines, ("text",)).withColumn("ts", timeparts.instant(F.col("created_at")))
+    tags = (
+        acc.where(F.col("ts").isNotNull())
+        .select("ts", F.explode(T.normalize_hashtag_array(T.raw_hashtags("text"))).alias("hashtag"))
+        .withWatermark("ts", lateness)
+    )
     counted = tags.groupBy(F.window("ts", length).alias("w"), "hashtag").count()
     return counted.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "count"
