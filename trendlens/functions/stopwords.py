@@ -4,8 +4,8 @@ Tokens are compared exactly, so the lists carry both the straight (') and the
 curly (’, U+2019) apostrophe form of a contraction where one is meant.
 """
 
-# The default stop list of the important-word report: 205 entries, in the
-# order the original report declares them.
+# The default stop list of the important-word report: 205 entries, in their
+# customary order (pronouns and function words, then the report's additions).
 DEFAULT_STOP_WORDS: tuple[str, ...] = tuple(
     """
     a about above after again against all am an and any are as at be because

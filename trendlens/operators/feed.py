@@ -92,7 +92,7 @@ def parse_feed(lines: DataFrame, fields: Iterable[str] | None = None) -> DataFra
     wanted = set(columns) if fields is None else {"_is_object", *fields}
     # The generator keeps later filters on these columns above the parse:
     # Catalyst cannot push a predicate on a generator's output below it, so
-    # the document is parsed once per line instead of once per reference.
+    # the document is parsed once per line instead of once per use.
     parsed = F.struct(*[c.alias(n) for n, c in columns.items() if n in wanted])
     out = with_doc.select("line_id", "received_at", "value", F.inline(F.array(parsed)))
     if "user" in wanted:

@@ -41,15 +41,13 @@ def connected_components(
         jumped = proposed.join(hop, "label", "left").select(
             "v", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
         )
-        new_labels = jumped.checkpoint()
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), "v")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        # The changed flag is computed in the same job that writes the round.
+        marked = jumped.join(labels.withColumnRenamed("label", "old"), "v").withColumn(
+            "changed", F.col("label") != F.col("old")
         )
-        labels = new_labels
-        if changed == 0:
+        settled = marked.checkpoint()
+        labels = settled.select("v", "label")
+        if settled.where("changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

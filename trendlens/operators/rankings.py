@@ -92,3 +92,28 @@ def activity_timeline(times: DataFrame) -> DataFrame:
     """
     w = Window.orderBy(F.col("hour").asc_nulls_last(), F.col("minute").asc_nulls_last())
     return times.withColumn("position", F.row_number().over(w))
+
+
+def top_words(word_counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of a (word, count) table, with ``rank``."""
+    return top_k(word_counts, "word", k)
+
+
+def top_important_words(important_word_counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent important words, with ``rank``."""
+    return top_k(important_word_counts, "word", k)
+
+
+def top_hashtags(hashtag_counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most used hashtags of a (hashtag, count) table, with ``rank``."""
+    return top_k(hashtag_counts, "hashtag", k)
+
+
+def top_locations(location_counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` busiest locations (the NULL location competes like any other), with ``rank``."""
+    return top_k(location_counts, "location", k)
+
+
+def top_emojis(emoji_counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent emoji, with ``rank``."""
+    return top_k(emoji_counts, "emoji", k)

@@ -22,8 +22,8 @@ TOP_K = 10
 TOP_K_PER_HOUR = 20
 TOP_K_PER_LOCATION = 5
 CLUSTER_MIN_ROWS = 5
-# The original report's hour loop ran over 1..23 and skipped midnight.
-REFERENCE_HOURS = tuple(range(1, 24))
+# Hours of the older per-hour hashtag table: 01 to 23, midnight left out.
+LEGACY_HOURS = tuple(range(1, 24))
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +70,8 @@ def hashtag_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hour_hashtags_reference_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-hour hashtag table restricted to hours 01-23, as the original report stored it."""
-    table = counts.hashtag_counts_by_hour(posts(spark, data_dir), hours=REFERENCE_HOURS)
+    """The per-hour hashtag table in its older form: hours 01-23 only, columns (hashtag, count, hour)."""
+    table = counts.hashtag_counts_by_hour(posts(spark, data_dir), hours=LEGACY_HOURS)
     return table.select("hashtag", "count", "hour")
 
 
@@ -116,23 +116,23 @@ def ranked_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rankings.top_k(word_counts(spark, data_dir), "word", TOP_K)
+    return rankings.top_words(word_counts(spark, data_dir), TOP_K)
 
 
 def top_important_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rankings.top_k(important_word_counts(spark, data_dir), "word", TOP_K)
+    return rankings.top_important_words(important_word_counts(spark, data_dir), TOP_K)
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rankings.top_k(hashtag_counts(spark, data_dir), "hashtag", TOP_K)
+    return rankings.top_hashtags(hashtag_counts(spark, data_dir), TOP_K)
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rankings.top_k(location_counts(spark, data_dir), "location", TOP_K)
+    return rankings.top_locations(location_counts(spark, data_dir), TOP_K)
 
 
 def top_emojis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rankings.top_k(emoji_counts(spark, data_dir), "emoji", TOP_K)
+    return rankings.top_emojis(emoji_counts(spark, data_dir), TOP_K)
 
 
 def top_hashtags_for_hour(spark: SparkSession, data_dir: str, hour: int | str = DEFAULT_HOUR) -> DataFrame:

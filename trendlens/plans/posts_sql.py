@@ -12,7 +12,7 @@ def _quoted(words) -> str:
 
 
 STOP_WORD_LIST = _quoted(DEFAULT_STOP_WORDS)
-REFERENCE_HOUR_LIST = ", ".join(f"'{h:02d}'" for h in range(1, 24))
+LEGACY_HOUR_LIST = ", ".join(f"'{h:02d}'" for h in range(1, 24))
 
 
 def normalized(expr: str) -> str:
@@ -58,7 +58,7 @@ HASHTAG_COUNTS_BY_HOUR_SQL = (
 HOUR_HASHTAGS_REFERENCE_HOURS_SQL = (
     "SELECT hashtag, count(*) AS count, hour "
     "FROM (SELECT hour, unnest(hashtags) AS hashtag FROM posts) "
-    f"WHERE hour IN ({REFERENCE_HOUR_LIST}) GROUP BY hour, hashtag"
+    f"WHERE hour IN ({LEGACY_HOUR_LIST}) GROUP BY hour, hashtag"
 )
 EMOJI_COUNTS_BY_HOUR_SQL = (
     "SELECT hour, emoji, count(*) AS count "

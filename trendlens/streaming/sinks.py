@@ -61,3 +61,8 @@ def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     return query
+
+
+def write_snapshots(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet") -> DataStreamWriter:
+    """Replace ``sink`` with the latest complete result of ``df`` after each micro-batch."""
+    return snapshot_writer(df, sink, checkpoint, fmt=fmt)
