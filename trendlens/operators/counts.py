@@ -103,15 +103,21 @@ def mean_count(counts: DataFrame, alias: str) -> DataFrame:
 
 
 def combine_averages(named_counts: Sequence[tuple[DataFrame, str]]) -> DataFrame | None:
-    """Put one-row means side by side; ``None`` for an empty list.
+    """One row holding the mean count of each (frequency table, alias); ``None`` for an empty list.
 
-    Each input is a global aggregate of exactly one row, so a cross join of
-    them is a one-row result and moves no data.
+    The tables are stacked with a tag naming their alias and reduced by one
+    global aggregate (a per-task partial average, then one merge), so no
+    join is needed to put the means side by side.  A mean is NULL when its
+    table is empty.
     """
-    means = [mean_count(df, alias) for df, alias in named_counts]
-    if not means:
+    if not named_counts:
         return None
-    return reduce(lambda a, b: a.crossJoin(b), means)
+    stacked = union_tables(
+        [df.select(F.lit(alias).alias("_table"), F.col("count")) for df, alias in named_counts]
+    )
+    return stacked.agg(
+        *[F.avg(F.when(F.col("_table") == alias, F.col("count"))).alias(alias) for _, alias in named_counts]
+    )
 
 
 def union_tables(dfs: Sequence[DataFrame]) -> DataFrame:

@@ -23,8 +23,9 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataF
 
     The rows are range-partitioned and sorted by ``order``; within a sorted
     partition, ``monotonically_increasing_id`` counts rows in order, and the
-    partition sizes (one small row per partition) give each partition its
-    offset through a broadcast join.  ``order`` must be total (end with a
+    partition sizes give each partition its offset through a broadcast join.
+    The broadcast side has exactly one row per partition of the sort, so its
+    size is bounded by the partition count, not by the data.  ``order`` must be total (end with a
     unique key) so a recomputed partition numbers its rows the same way.
     """
     numbered = df.orderBy(*order).select(
@@ -85,13 +86,13 @@ def top_hashtags_per_hour(hour_counts: DataFrame, k: int = 20) -> DataFrame:
 
 
 def activity_timeline(times: DataFrame) -> DataFrame:
-    """All (hour, minute) counts in clock order with ``position``.
+    """All (hour, minute) counts in clock order with ``position`` (NULL hour or minute last).
 
-    The table has at most one row per minute of the day (1,440 plus NULL
-    groups), so numbering it in one task is cheap at any data size.
+    (hour, minute) is unique in the table, so the order is total and the
+    numbering is distributed like any whole-table ranking.
     """
-    w = Window.orderBy(F.col("hour").asc_nulls_last(), F.col("minute").asc_nulls_last())
-    return times.withColumn("position", F.row_number().over(w))
+    order = [F.col("hour").asc_nulls_last(), F.col("minute").asc_nulls_last()]
+    return global_rank(times, order, rank="position")
 
 
 def top_words(word_counts: DataFrame, k: int = 10) -> DataFrame:
