@@ -33,6 +33,8 @@ NOT_HASHTAG_CHAR = "[^a-z0-9# ]"
 RAW_HASHTAG = "(?:^| )(#[^ ]+)"
 # Noise tokens of the important-word path contain one of these characters.
 NOISE_CHARS = "[#@&-]"
+# A mention: a white-space-separated token opening with '@' and a handle.
+MENTION = "(?:^|[ \\t\\n\\x0B\\f\\r])(@[A-Za-z0-9_]+)"
 
 
 def _col(c: Column | str) -> Column:
@@ -93,3 +95,14 @@ def emojis(text: Column | str) -> Column:
 def is_noise_token(token: Column | str) -> Column:
     """True for a token holding '#', '@', '&' or '-' (tags, mentions, entities, hyphens)."""
     return _col(token).rlike(NOISE_CHARS)
+
+
+def mentions(text: Column | str) -> Column:
+    """Every @mention of a text, lower-cased, in order, repeats kept.
+
+    A mention opens a white-space-separated token and runs over handle
+    characters (letters, digits, underscore): '@Bob:' gives '@bob'; an
+    address such as 'a@b.c' is not a mention.
+    """
+    found = F.regexp_extract_all(_col(text), F.lit(MENTION), F.lit(1))
+    return F.transform(F.coalesce(found, F.array().cast("array<string>")), F.lower)

@@ -47,6 +47,13 @@ def normalized_hashtag_counts(posts: DataFrame) -> DataFrame:
     return tokens.explode_hashtags(posts, normalized=True).groupBy("hashtag").count()
 
 
+def mention_counts(posts: DataFrame) -> DataFrame:
+    """Frequency of @mentions in post texts, handles lower-cased: (mention, count)."""
+    from trendlens.functions.text import mentions
+
+    return posts.select(F.explode(mentions("text")).alias("mention")).groupBy("mention").count()
+
+
 def location_counts(posts: DataFrame) -> DataFrame:
     """Posts per location, NULL as its own group: (location, count)."""
     return posts.groupBy("location").count()

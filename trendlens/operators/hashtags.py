@@ -22,6 +22,12 @@ def hashtag_counts_by_weekday(posts: DataFrame) -> DataFrame:
     return tokens.explode_hashtags(posts, "day", normalized=True).groupBy("day", "hashtag").count()
 
 
+def hashtag_counts_by_weekday_hour(posts: DataFrame) -> DataFrame:
+    """(day, hour, hashtag, count): normalized-tag frequency per stored weekday and hour."""
+    exploded = tokens.explode_hashtags(posts, "day", "hour", normalized=True)
+    return exploded.groupBy("day", "hour", "hashtag").count()
+
+
 def hashtag_daily_counts(posts: DataFrame) -> DataFrame:
     """(date, hashtag, count, posts): occurrences and distinct post ids per UTC day."""
     exploded = tokens.explode_hashtags(

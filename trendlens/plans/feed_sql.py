@@ -156,3 +156,4 @@ STREAM_DEDUPE_POSTS_SQL = with_feed(
     "SELECT id_str AS post_id, line_id, received_at FROM (SELECT *, row_number() OVER "
     "(PARTITION BY id_str ORDER BY line_id) AS n FROM feed_accepted) WHERE n = 1"
 )
+STREAM_REJECT_REASON_COUNTS_SQL = REJECT_REASON_COUNTS_SQL

@@ -53,6 +53,10 @@ def normalized_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.normalized_hashtag_counts(posts(spark, data_dir))
 
 
+def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.mention_counts(posts(spark, data_dir))
+
+
 def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.location_counts(posts(spark, data_dir))
 
@@ -149,6 +153,10 @@ def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.activity_timeline(time_counts(spark, data_dir))
 
 
+def top_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.top_k(mention_counts(spark, data_dir), "mention", TOP_K)
+
+
 def top_engaged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.top_engaged_posts(posts(spark, data_dir), TOP_K)
 
@@ -191,6 +199,10 @@ def hashtag_counts_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtags.hashtag_counts_by_weekday(posts(spark, data_dir))
 
 
+def hashtag_counts_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hashtags.hashtag_counts_by_weekday_hour(posts(spark, data_dir))
+
+
 def hashtag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtags.hashtag_daily_counts(posts(spark, data_dir))
 

@@ -203,3 +203,13 @@ BACKFILL_HASHTAGS_SQL = (
     "SELECT * REPLACE (list_transform(hashtags, lambda h: "
     f"{normalized('h')}) AS hashtags) FROM posts"
 )
+
+MENTIONS = (
+    r"SELECT lower(unnest(regexp_extract_all(text, '(?:^|[ \t\n\x0B\f\r])(@[A-Za-z0-9_]+)', 1))) AS mention "
+    "FROM posts"
+)
+MENTION_COUNTS_SQL = f"SELECT mention, count(*) AS count FROM ({MENTIONS}) GROUP BY mention"
+TOP_MENTIONS_SQL = ranked(MENTION_COUNTS_SQL, "mention", 10)
+HASHTAG_COUNTS_BY_WEEKDAY_HOUR_SQL = (
+    f"SELECT day, hour, hashtag, count(*) AS count FROM ({NORMALIZED_TAGS}) GROUP BY day, hour, hashtag"
+)

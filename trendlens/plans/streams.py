@@ -85,6 +85,13 @@ def stream_time_counts(spark, data_dir, run_dir=None, source=None, max_files_per
     return _running(spark, data_dir, run_dir, source, "stream-times", jobs.stream_time_counts_query, max_files_per_trigger)
 
 
+def stream_reject_reason_counts(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
+    """Running feed-quality counts: lines per validation outcome."""
+    return _running(
+        spark, data_dir, run_dir, source, "stream-reject-reasons", jobs.stream_reject_reason_counts_query, max_files_per_trigger
+    )
+
+
 def ingest_feed_stream(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
     """Run the streaming ingest; return the appended posts (the quarantine is under ``run_dir``)."""
     run = _run(spark, "ingest-stream", run_dir)

@@ -75,6 +75,11 @@ def stream_time_counts_query(feed_lines: DataFrame) -> DataFrame:
     return acc.groupBy(timeparts.hour(c).alias("hour"), timeparts.minute(c).alias("minute")).count()
 
 
+def stream_reject_reason_counts_query(feed_lines: DataFrame) -> DataFrame:
+    """Running (reject_reason, lines) over the feed stream; NULL stands for accepted lines."""
+    return feed.validate_events(feed_lines).groupBy("reject_reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def running_counts(query: DataFrame, sink: str, checkpoint: str) -> DataStreamWriter:
     """Publish the complete table of a running aggregate after each micro-batch."""
     return snapshot_writer(query, sink, checkpoint)
