@@ -45,21 +45,26 @@ PARSED_COLUMNS = (
     "lat",
 )
 # Fields the post shape check reads.
-VALIDATION_FIELDS = ("_is_object", "_id_str_ok", "_text_ok", "user", "_place_ok", "_created_at_ok", "created_at")
+VALIDATION_FIELDS = ("_is_object", "_id_str_ok", "_text_ok", "_user_ok", "_place_ok", "_created_at_ok", "created_at")
 # Fields a post row is built from.
 POST_FIELDS = ("id_str", "text", "created_at", "user", "country", "full_name", "place_type", *COUNTERS)
 # Fields the full-text choice reads.
 RESOLVE_FIELDS = ("_full_text_ok", "full_text", "_text_ok", "text")
 
 
-def _field_columns(obj: Column) -> dict[str, Column]:
+def _field_columns(obj: Column, value: Column) -> dict[str, Column]:
     """Every extractable field of a parsed feed document, by output name."""
+    user = J.field(obj, "$.user")
+    user_is_container = J.is_container(user)
     return {
         "_is_object": obj.isNotNull(),
         "id_str": J.as_text(obj, "$.id_str"),
         "text": J.as_text(obj, "$.text"),
         "created_at": J.as_text(obj, "$.created_at"),
-        "user": J.as_json_text(J.field(obj, "$.user")),
+        # An object or array is copied from the line in its own key order,
+        # compacted; a scalar is written as JSON (a string keeps its quotes).
+        "user": F.when(user_is_container, F.get_json_object(value, "$.user")).otherwise(J.as_json_text(user)),
+        "_user_ok": user_is_container,
         "country": J.as_text(obj, "$.place.country"),
         "full_name": J.as_text(obj, "$.place.full_name"),
         "place_type": J.as_text(obj, "$.place.place_type"),
@@ -88,17 +93,13 @@ def parse_feed(lines: DataFrame, fields: Iterable[str] | None = None) -> DataFra
     # Only text that opens with '{' can be an object; everything else is not parsed.
     doc = F.when(value.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(value))
     with_doc = lines.select("line_id", "received_at", "value", doc.alias(_DOC))
-    columns = _field_columns(F.col(_DOC))
+    columns = _field_columns(F.col(_DOC), value)
     wanted = set(columns) if fields is None else {"_is_object", *fields}
     # The generator keeps later filters on these columns above the parse:
     # Catalyst cannot push a predicate on a generator's output below it, so
     # the document is parsed once per line instead of once per use.
     parsed = F.struct(*[c.alias(n) for n, c in columns.items() if n in wanted])
-    out = with_doc.select("line_id", "received_at", "value", F.inline(F.array(parsed)))
-    if "user" in wanted:
-        # The JSON text of an object or an array opens with '{' or '['.
-        out = out.withColumn("_user_ok", F.coalesce(F.substring("user", 1, 1).isin("{", "["), F.lit(False)))
-    return out
+    return with_doc.select("line_id", "received_at", "value", F.inline(F.array(parsed)))
 
 
 # Top-level scalar fields read as literal JSON text (a number keeps its written
