@@ -20,4 +20,4 @@ def test_runs_a_query_into_a_table(spark, small_dir, scratch):
     written = spark.read.parquet(out)
     assert written.columns == ["hashtag", "count"]
     assert written.count() > 0
-    assert not spark.sparkContext._jsc.sc().isStopped()
+    assert spark.range(3).count() == 3

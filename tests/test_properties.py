@@ -134,3 +134,27 @@ def test_cooccurrence_equals_brute_force(spark, posts):
             for b in tags[i + 1 :]:
                 expected[(a, b)] = expected.get((a, b), 0) + 1
     assert got == expected
+
+
+def test_averages_of_a_store_without_a_report_have_no_row(spark, scratch):
+    from trendlens.plans.report import read_averages
+
+    assert read_averages(spark, os.path.join(scratch, "never-written")).count() == 0
+
+
+def test_report_reruns_give_the_same_tables(spark, posts, scratch):
+    from trendlens.plans.report import build_trend_report
+    from trendlens.schemas import REPORT_SCHEMAS
+    from trendlens.sources.sinks import read_result
+
+    from collections import Counter
+
+    def table(name, schema):
+        return Counter(map(tuple, read_result(spark, scratch, name, schema).collect()))
+
+    first = tuple(build_trend_report(posts, scratch).first())
+    snapshot = {n: table(n, s) for n, s in REPORT_SCHEMAS.items()}
+    second = tuple(build_trend_report(posts, scratch).first())
+    assert first == second
+    for name, schema in REPORT_SCHEMAS.items():
+        assert table(name, schema) == snapshot[name], name

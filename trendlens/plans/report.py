@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.functions.stopwords import DEFAULT_STOP_WORDS
@@ -58,8 +59,16 @@ def build_trend_report(
 
 
 def read_averages(spark: SparkSession, store: str, fmt: str = "parquet") -> DataFrame:
-    """The stored mean-count row of the last report run."""
-    return read_result(spark, store, "average_counts", REPORT_SCHEMAS["average_counts"], fmt)
+    """The stored mean-count row of the last report run; no row if the report never ran there."""
+    schema = REPORT_SCHEMAS["average_counts"]
+    try:
+        stored = read_result(spark, store, "average_counts", schema, fmt)
+        stored.schema  # resolves the path now, so a missing table is seen here
+        return stored
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def stored_top(spark: SparkSession, store: str, table: str, k: int = 10, fmt: str = "parquet") -> DataFrame:
