@@ -158,3 +158,22 @@ def test_report_reruns_give_the_same_tables(spark, posts, scratch):
     assert first == second
     for name, schema in REPORT_SCHEMAS.items():
         assert table(name, schema) == snapshot[name], name
+
+
+def test_leaderboards_read_from_a_stored_report_equal_fresh_ones(spark, posts, scratch):
+    from trendlens.plans.report import build_trend_report, stored_activity_timeline, stored_top
+
+    build_trend_report(posts, scratch)
+    pairs = [
+        ("words", counts.word_counts(posts), "word"),
+        ("hashtags", counts.hashtag_counts(posts), "hashtag"),
+        ("locations", counts.location_counts(posts), "location"),
+        ("emojis", counts.emoji_counts(posts), "emoji"),
+        ("important_words", counts.important_word_counts(posts), "word"),
+    ]
+    for table, fresh, key in pairs:
+        stored = [tuple(r) for r in stored_top(spark, scratch, table).orderBy("rank").collect()]
+        assert stored == [tuple(r) for r in rankings.top_k(fresh, key).orderBy("rank").collect()], table
+    timeline = [tuple(r) for r in stored_activity_timeline(spark, scratch).orderBy("position").collect()]
+    fresh_timeline = rankings.activity_timeline(counts.time_counts(posts)).orderBy("position").collect()
+    assert timeline == [tuple(r) for r in fresh_timeline]
