@@ -46,14 +46,24 @@ def space_split(text: Column | str) -> Column:
     return F.split(_col(text), " ", -1)
 
 
+# ASCII white space other than the space itself, and as many spaces.
+_OTHER_WHITESPACE = "\t\n\x0b\f\r"
+_LINE_BREAKS = "\r\n"
+
+
 def ascii_whitespace_split_lower(text: Column | str) -> Column:
-    """Lower-case (Unicode rules), then split on ASCII white space."""
-    return F.split(F.lower(_col(text)), ASCII_WHITESPACE, -1)
+    """Lower-case (Unicode rules), then split on ASCII white space.
+
+    Tab, LF, VT, FF and CR are first mapped to spaces, so the split is on
+    one literal character (no regular expression per row).
+    """
+    spaced = F.translate(F.lower(_col(text)), _OTHER_WHITESPACE, " " * len(_OTHER_WHITESPACE))
+    return F.split(spaced, " ", -1)
 
 
 def line_split(text: Column | str) -> Column:
     """Split a live-stream line on space, carriage return and line feed."""
-    return F.split(_col(text), LINE_SEPARATORS, -1)
+    return F.split(F.translate(_col(text), _LINE_BREAKS, "  "), " ", -1)
 
 
 def is_raw_hashtag(token: Column | str) -> Column:
