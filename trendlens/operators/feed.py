@@ -1,9 +1,10 @@
 """From raw feed lines to post rows: parse, validate, flatten and enrich.
 
-Each line's JSON is parsed exactly once into a VARIANT; every field, and the
-JSON type tests of the post shape check, read from that variant.  The chain is
-a single narrow projection (no shuffle), so it runs the same on a batch table
-and on a stream.
+Each line's JSON is parsed once into a VARIANT; the fields a query needs, and
+the JSON type tests of the post shape check, read from that variant (only
+``parse_events`` also reads scalar literals with ``from_json``, to keep a
+number's written form).  The chain is a narrow projection (no shuffle), so it
+runs the same on a batch table and on a stream.
 """
 
 from __future__ import annotations
@@ -116,7 +117,8 @@ def parse_events(lines: DataFrame) -> DataFrame:
     where only the integer prefix of a counter matters.
     """
     literal = F.from_json(F.col("value"), _LITERAL_SCHEMA)
-    parsed = parse_feed(lines).withColumn("_literal", F.when(F.col("_is_object"), literal))
+    from_variant = [c for c in PARSED_COLUMNS if c != "line_id" and c not in _LITERAL_FIELDS]
+    parsed = parse_feed(lines, from_variant).withColumn("_literal", F.when(F.col("_is_object"), literal))
     return parsed.select(
         *[F.col(f"_literal.{c}").alias(c) if c in _LITERAL_FIELDS else F.col(c) for c in PARSED_COLUMNS]
     )
