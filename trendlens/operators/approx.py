@@ -30,7 +30,9 @@ def approx_distinct(column: str, lg_nom_entries: int = THETA_LG_NOM_ENTRIES) ->
     return F.theta_sketch_estimate(sketch).cast("bigint")
 
 
-def approx_distinct_hashtags_per_hour(posts: DataFrame, lg_nom_entries: int = THETA_LG_NOM_ENTRIES) -> DataFrame:
+def approx_distinct_hashtags_per_hour(
+    posts: DataFrame, lg_nom_entries: int = THETA_LG_NOM_ENTRIES
+) -> DataFrame:
     """(hour, hashtags): estimated distinct normalized tags per stored hour."""
     return (
         tokens.explode_hashtags(posts, "hour", normalized=True)

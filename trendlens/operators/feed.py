@@ -46,7 +46,15 @@ PARSED_COLUMNS = (
     "lat",
 )
 # Fields the post shape check reads.
-VALIDATION_FIELDS = ("_is_object", "_id_str_ok", "_text_ok", "_user_ok", "_place_ok", "_created_at_ok", "created_at")
+VALIDATION_FIELDS = (
+    "_is_object",
+    "_id_str_ok",
+    "_text_ok",
+    "_user_ok",
+    "_place_ok",
+    "_created_at_ok",
+    "created_at",
+)
 # Fields a post row is built from.
 POST_FIELDS = ("id_str", "text", "created_at", "user", "country", "full_name", "place_type", *COUNTERS)
 # Fields the full-text choice reads.
@@ -287,6 +295,8 @@ def live_path_texts(lines: DataFrame, languages=("en",), terms=("#",)) -> DataFr
     """
     from trendlens.operators import filters
 
-    parsed = parse_feed(lines, (*RESOLVE_FIELDS, "lang")).select("line_id", "lang", resolved_text().alias("value"))
+    parsed = parse_feed(lines, (*RESOLVE_FIELDS, "lang")).select(
+        "line_id", "lang", resolved_text().alias("value")
+    )
     kept = filters.filter_keywords(filters.filter_languages(parsed, languages), terms, text="value")
     return kept.where(F.col("value").isNotNull()).select("line_id", "value")

@@ -93,7 +93,8 @@ def hashtag_engagement(posts: DataFrame) -> DataFrame:
 
 def distinct_users_per_hashtag(posts: DataFrame) -> DataFrame:
     """(hashtag, users, rows): distinct account ids and posts rows per normalized tag."""
-    exploded = tokens.explode_distinct_hashtags(posts.withColumn("user_id", J.account_id("user_json")), "user_id")
+    with_user = posts.withColumn("user_id", J.account_id("user_json"))
+    exploded = tokens.explode_distinct_hashtags(with_user, "user_id")
     return exploded.groupBy("hashtag").agg(
         F.countDistinct("user_id").alias("users"), F.count(F.lit(1)).alias("rows")
     )

@@ -89,7 +89,8 @@ def live_path_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    inside = filters.filter_bounding_box(ops.accepted(feed_events(spark, data_dir), ("full_name", "lon", "lat")))
+    kept = ops.accepted(feed_events(spark, data_dir), ("full_name", "lon", "lat"))
+    inside = filters.filter_bounding_box(kept)
     return inside.groupBy(F.col("full_name").alias("location")).count()
 
 

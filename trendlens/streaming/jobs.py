@@ -57,7 +57,8 @@ def stream_hashtag_counts_by_hour_query(feed_lines: DataFrame) -> DataFrame:
         timeparts.hour(F.col("created_at")).alias("hour"),
         F.explode(T.raw_hashtags("text")).alias("hashtag"),
     )
-    return tags.select("hour", T.normalize_hashtag("hashtag").alias("hashtag")).groupBy("hour", "hashtag").count()
+    normalized = tags.select("hour", T.normalize_hashtag("hashtag").alias("hashtag"))
+    return normalized.groupBy("hour", "hashtag").count()
 
 
 def stream_location_counts_query(feed_lines: DataFrame) -> DataFrame:
@@ -111,13 +112,15 @@ def ingest_stream(
             feed.enrich_accepted(labelled).write.format(fmt).mode("overwrite").save(
                 f"{posts_sink.rstrip('/')}/{folder}"
             )
-            labelled.where(F.col("reject_reason").isNotNull()).select("line_id", "value", "reject_reason").write.format(
-                fmt
-            ).mode("overwrite").save(f"{quarantine_sink.rstrip('/')}/{folder}")
+            quarantine = labelled.where(F.col("reject_reason").isNotNull()).select(
+                "line_id", "value", "reject_reason"
+            )
+            quarantine.write.format(fmt).mode("overwrite").save(f"{quarantine_sink.rstrip('/')}/{folder}")
         finally:
             labelled.unpersist()
 
-    return feed.label_feed(feed_lines, feed.POST_FIELDS).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    labelled_stream = feed.label_feed(feed_lines, feed.POST_FIELDS)
+    return labelled_stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
 
 
 def read_epochs(spark, sink: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
@@ -163,7 +166,9 @@ def new_first_deliveries(updated: DataFrame) -> DataFrame:
     )
 
 
-def stream_dedupe_posts(feed_lines: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet") -> DataStreamWriter:
+def stream_dedupe_posts(
+    feed_lines: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet"
+) -> DataStreamWriter:
     """Append each post id once, with its first delivery, to ``sink``.
 
     The seen post ids live in the checkpointed state store (no timeout, so a
