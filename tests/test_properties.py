@@ -177,3 +177,20 @@ def test_leaderboards_read_from_a_stored_report_equal_fresh_ones(spark, posts, s
     timeline = [tuple(r) for r in stored_activity_timeline(spark, scratch).orderBy("position").collect()]
     fresh_timeline = rankings.activity_timeline(counts.time_counts(posts)).orderBy("position").collect()
     assert timeline == [tuple(r) for r in fresh_timeline]
+
+
+def test_dates_and_hours_are_utc_whatever_the_session_zone(spark, posts):
+    from trendlens.operators import hashtags
+
+    def snapshot():
+        a = sorted(map(tuple, counts.posts_per_date_hour(posts).collect()))
+        b = sorted(map(tuple, hashtags.hashtag_daily_counts(posts).select("date", "hashtag", "count").collect()))
+        return a, b
+
+    before = snapshot()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -39,3 +39,13 @@ def instant(created_at: Column) -> Column:
         created_at.rlike(CREATED_AT_FORM),
         F.try_to_timestamp(F.substring(created_at, 5, 1 << 20), F.lit(CREATED_AT_TAIL_FORMAT)),
     )
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The UTC hour of day (0-23) of an instant, whatever the session time zone."""
+    return (F.pmod(F.unix_seconds(ts), F.lit(86400)) / 3600).cast("int")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.stopwords import DEFAULT_STOP_WORDS
+from trendlens.functions.timeparts import utc_date, utc_hour
 from trendlens.operators import tokens
 
 COUNTERS = ("retweet_count", "reply_count", "quote_count", "favorite_count")
@@ -99,7 +100,7 @@ def posts_per_date_hour(posts: DataFrame) -> DataFrame:
     """Rows and distinct post ids per UTC date and hour of ``ts``: (date, hour, rows, posts)."""
     return (
         posts.where(F.col("ts").isNotNull())
-        .groupBy(F.to_date("ts").alias("date"), F.hour("ts").alias("hour"))
+        .groupBy(utc_date(F.col("ts")).alias("date"), utc_hour(F.col("ts")).alias("hour"))
         .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("post_id").alias("posts"))
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions import json as J
 from trendlens.functions import text as T
+from trendlens.functions.timeparts import utc_date
 from trendlens.operators import rankings, tokens
 
 COUNTERS = ("retweet_count", "reply_count", "quote_count", "favorite_count")
@@ -31,7 +32,7 @@ def hashtag_counts_by_weekday_hour(posts: DataFrame) -> DataFrame:
 def hashtag_daily_counts(posts: DataFrame) -> DataFrame:
     """(date, hashtag, count, posts): occurrences and distinct post ids per UTC day."""
     exploded = tokens.explode_hashtags(
-        posts.where(F.col("ts").isNotNull()).select(F.to_date("ts").alias("date"), "post_id", "hashtags"),
+        posts.where(F.col("ts").isNotNull()).select(utc_date(F.col("ts")).alias("date"), "post_id", "hashtags"),
         "date",
         "post_id",
         normalized=True,
