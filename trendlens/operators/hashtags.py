@@ -60,6 +60,31 @@ def hashtag_day_over_day(daily: DataFrame) -> DataFrame:
     )
 
 
+def trending_hashtags(daily: DataFrame, k: int = 10, baseline_days: int = 7, min_count: int = 3) -> DataFrame:
+    """(date, hashtag, count, baseline, lift, rank): each day's rising tags.
+
+    ``baseline`` is the tag's mean daily count over the ``baseline_days``
+    calendar days before ``date`` (a day without the tag counts 0); ``lift``
+    is ``(count + 1) / (baseline + 1)``.  Tags used fewer than ``min_count``
+    times that day are left out; each day keeps its ``k`` highest lifts
+    (ties: higher count, then tag ascending).  The baseline window is keyed
+    by tag and spans days, so it holds one row per day however hot the tag.
+    """
+    from pyspark.sql import Window
+
+    day = F.unix_date("date")
+    history = Window.partitionBy("hashtag").orderBy(day).rangeBetween(-baseline_days, -1)
+    baseline = F.coalesce(F.sum("count").over(history), F.lit(0)) / baseline_days
+    scored = (
+        daily.select("date", "hashtag", "count", baseline.alias("baseline"))
+        .withColumn("lift", (F.col("count") + 1) / (F.col("baseline") + 1))
+        .where(F.col("count") >= min_count)
+    )
+    order = [F.col("lift").desc(), F.col("count").desc(), F.col("hashtag").asc_nulls_last()]
+    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("date").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k)
+
+
 def hashtag_first_last_seen(posts: DataFrame) -> DataFrame:
     """(hashtag, first_ts, last_ts, rows) over posts rows holding each normalized tag."""
     return (

@@ -211,6 +211,11 @@ def hashtag_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtags.hashtag_day_over_day(hashtag_daily_counts(spark, data_dir))
 
 
+def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten rising normalized tags, by lift over their previous seven days."""
+    return hashtags.trending_hashtags(hashtag_daily_counts(spark, data_dir), TOP_K)
+
+
 def hashtag_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtags.hashtag_first_last_seen(posts(spark, data_dir))
 

@@ -213,3 +213,17 @@ TOP_MENTIONS_SQL = ranked(MENTION_COUNTS_SQL, "mention", 10)
 HASHTAG_COUNTS_BY_WEEKDAY_HOUR_SQL = (
     f"SELECT day, hour, hashtag, count(*) AS count FROM ({NORMALIZED_TAGS}) GROUP BY day, hour, hashtag"
 )
+TRENDING_HASHTAGS_SQL = f"""
+WITH daily AS ({HASHTAG_DAILY_COUNTS_SQL}),
+scored AS (
+  SELECT date, hashtag, count,
+    CAST(coalesce(sum(count) OVER (PARTITION BY hashtag ORDER BY CAST(date - DATE '1970-01-01' AS BIGINT)
+         RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING), 0) AS DOUBLE) / 7 AS baseline
+  FROM daily)
+SELECT * FROM (
+  SELECT date, hashtag, count, baseline, (count + 1) / (baseline + 1) AS lift,
+    CAST(row_number() OVER (PARTITION BY date ORDER BY (count + 1) / (baseline + 1) DESC, count DESC, hashtag ASC)
+         AS INTEGER) AS rank
+  FROM scored WHERE count >= 3)
+WHERE rank <= 10
+"""
