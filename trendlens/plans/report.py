@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlens.functions.stopwords import DEFAULT_STOP_WORDS
 from trendlens.operators import counts, rankings
@@ -49,9 +50,19 @@ def average_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def build_trend_report(
     posts: DataFrame, store: str, stop_words: Iterable[str] = DEFAULT_STOP_WORDS, fmt: str = "parquet"
 ) -> DataFrame:
-    """Compute, store (replacing) and return the report; the result is the stored mean row."""
+    """Compute, store (replacing) and return the report; the result is the stored mean row.
+
+    The per-hour hashtag table is written first and the overall hashtag table
+    is its sum over hours (read back from the store), so the posts' hashtag
+    arrays are exploded once for both tables.
+    """
     spark = posts.sparkSession
-    for name, df in report_tables(posts, stop_words).items():
+    tables = report_tables(posts, stop_words)
+    hour_columns = REPORT_SCHEMAS["hour_hashtags"].fieldNames()
+    overwrite_result(tables.pop("hour_hashtags").select(*hour_columns), store, "hour_hashtags", fmt)
+    by_hour = read_result(spark, store, "hour_hashtags", REPORT_SCHEMAS["hour_hashtags"], fmt)
+    tables["hashtags"] = by_hour.groupBy("hashtag").agg(F.sum("count").alias("count"))
+    for name, df in tables.items():
         overwrite_result(df.select(*REPORT_SCHEMAS[name].fieldNames()), store, name, fmt)
     stored = {name: read_result(spark, store, name, REPORT_SCHEMAS[name], fmt) for name in FREQUENCY_TABLES}
     overwrite_result(average_counts(stored).coalesce(1), store, "average_counts", fmt)
