@@ -64,12 +64,18 @@ def test_feed_is_parsed_once_per_line(spark, small_dir, capsys):
     assert text.count("parseJson(") == 1
 
 
+def simple_plan_text(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", ["top_hashtags_per_location", "top_hashtags_per_hour"])
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, small_dir, capsys, name):
-    text = plan_text(getattr(posts, name)(spark, small_dir), capsys)
+    text = simple_plan_text(getattr(posts, name)(spark, small_dir), capsys)
     assert re.search(r"WindowGroupLimit .*Partial", text), text
 
 
 def test_global_top_k_keeps_k_rows_per_task(spark, small_dir, capsys):
-    text = plan_text(posts.top_hashtags(spark, small_dir), capsys)
-    assert "TakeOrderedAndProject" in text
+    text = simple_plan_text(posts.top_hashtags(spark, small_dir), capsys)
+    assert "TakeOrderedAndProject" in text, text
