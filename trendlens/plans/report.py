@@ -9,6 +9,7 @@ from the stored tables, which are small and already aggregated.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,23 +48,37 @@ def average_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return counts.combine_averages([(tables[name], alias) for name, (_, alias) in FREQUENCY_TABLES.items()])
 
 
+def _write_concurrently(store: str, tables: dict[str, DataFrame], fmt: str) -> None:
+    """Replace several result tables at once: each write is its own Spark job.
+
+    The jobs are independent, so they are submitted together and Spark's
+    scheduler interleaves their tasks; a failure in any write is raised.
+    """
+    def write(name: str) -> None:
+        df = tables[name].select(*REPORT_SCHEMAS[name].fieldNames())
+        overwrite_result(df, store, name, fmt)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        for future in [pool.submit(write, name) for name in tables]:
+            future.result()
+
+
 def build_trend_report(
     posts: DataFrame, store: str, stop_words: Iterable[str] = DEFAULT_STOP_WORDS, fmt: str = "parquet"
 ) -> DataFrame:
     """Compute, store (replacing) and return the report; the result is the stored mean row.
 
-    The per-hour hashtag table is written first and the overall hashtag table
-    is its sum over hours (read back from the store), so the posts' hashtag
-    arrays are exploded once for both tables.
+    The overall hashtag table is the per-hour table summed over hours (read
+    back from the store), so the posts' hashtag arrays are exploded once for
+    both.  The other tables are written as concurrent jobs.
     """
     spark = posts.sparkSession
     tables = report_tables(posts, stop_words)
-    hour_columns = REPORT_SCHEMAS["hour_hashtags"].fieldNames()
-    overwrite_result(tables.pop("hour_hashtags").select(*hour_columns), store, "hour_hashtags", fmt)
+    tables.pop("hashtags")
+    _write_concurrently(store, tables, fmt)
     by_hour = read_result(spark, store, "hour_hashtags", REPORT_SCHEMAS["hour_hashtags"], fmt)
-    tables["hashtags"] = by_hour.groupBy("hashtag").agg(F.sum("count").alias("count"))
-    for name, df in tables.items():
-        overwrite_result(df.select(*REPORT_SCHEMAS[name].fieldNames()), store, name, fmt)
+    hashtags = by_hour.groupBy("hashtag").agg(F.sum("count").alias("count"))
+    _write_concurrently(store, {"hashtags": hashtags}, fmt)
     stored = {name: read_result(spark, store, name, REPORT_SCHEMAS[name], fmt) for name in FREQUENCY_TABLES}
     overwrite_result(average_counts(stored).coalesce(1), store, "average_counts", fmt)
     return read_averages(spark, store, fmt)
