@@ -31,7 +31,8 @@ def connected_components(
         F.col("a") != F.col("b")
     )
     both = both.distinct().checkpoint()
-    labels = both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
+    # Built from the checkpointed edges, so no checkpoint of its own is needed.
+    labels = both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v"))
     for _ in range(max_rounds):
         from_neighbours = both.join(labels.withColumnRenamed("v", "a"), "a").select(
             F.col("b").alias("v"), "label"
