@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators import feed
-from trendlens.sources.sinks import append_posts
+from trendlens.sources.sinks import append_posts, run_concurrently
 
 
 def ingest_feed(lines: DataFrame, posts_sink: str, quarantine_sink: str, fmt: str = "parquet") -> None:
@@ -24,10 +24,12 @@ def ingest_feed(lines: DataFrame, posts_sink: str, quarantine_sink: str, fmt: st
     )
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_posts(feed.enrich_accepted(labelled), posts_sink, fmt)
         quarantine = labelled.where(F.col("reject_reason").isNotNull()).select(
             "line_id", "value", "reject_reason"
         )
-        quarantine.write.format(fmt).mode("append").save(quarantine_sink)
+        run_concurrently(
+            lambda: append_posts(feed.enrich_accepted(labelled), posts_sink, fmt),
+            lambda: quarantine.write.format(fmt).mode("append").save(quarantine_sink),
+        )
     finally:
         labelled.unpersist()

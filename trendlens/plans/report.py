@@ -9,7 +9,6 @@ from the stored tables, which are small and already aggregated.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.stopwords import DEFAULT_STOP_WORDS
 from trendlens.operators import counts, rankings
 from trendlens.schemas import REPORT_SCHEMAS
-from trendlens.sources.sinks import overwrite_result, read_result
+from trendlens.sources.sinks import overwrite_result, read_result, run_concurrently
 
 # Result table -> (key column, alias of its mean in average_counts).
 FREQUENCY_TABLES = {
@@ -48,19 +47,14 @@ def average_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return counts.combine_averages([(tables[name], alias) for name, (_, alias) in FREQUENCY_TABLES.items()])
 
 
-def _write_concurrently(store: str, tables: dict[str, DataFrame], fmt: str) -> None:
-    """Replace several result tables at once: each write is its own Spark job.
+def _write_tables(store: str, tables: dict[str, DataFrame], fmt: str) -> None:
+    """Replace several result tables at once, each write its own concurrent Spark job."""
 
-    The jobs are independent, so they are submitted together and Spark's
-    scheduler interleaves their tasks; a failure in any write is raised.
-    """
-    def write(name: str) -> None:
+    def writer(name: str):
         df = tables[name].select(*REPORT_SCHEMAS[name].fieldNames())
-        overwrite_result(df, store, name, fmt)
+        return lambda: overwrite_result(df, store, name, fmt)
 
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        for future in [pool.submit(write, name) for name in tables]:
-            future.result()
+    run_concurrently(*[writer(name) for name in tables])
 
 
 def build_trend_report(
@@ -75,10 +69,10 @@ def build_trend_report(
     spark = posts.sparkSession
     tables = report_tables(posts, stop_words)
     tables.pop("hashtags")
-    _write_concurrently(store, tables, fmt)
+    _write_tables(store, tables, fmt)
     by_hour = read_result(spark, store, "hour_hashtags", REPORT_SCHEMAS["hour_hashtags"], fmt)
     hashtags = by_hour.groupBy("hashtag").agg(F.sum("count").alias("count"))
-    _write_concurrently(store, {"hashtags": hashtags}, fmt)
+    _write_tables(store, {"hashtags": hashtags}, fmt)
     stored = {name: read_result(spark, store, name, REPORT_SCHEMAS[name], fmt) for name in FREQUENCY_TABLES}
     overwrite_result(average_counts(stored).coalesce(1), store, "average_counts", fmt)
     return read_averages(spark, store, fmt)

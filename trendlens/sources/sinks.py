@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,3 +39,18 @@ def read_result(
 ) -> DataFrame:
     """Read result table ``name`` with an explicit schema."""
     return spark.read.format(fmt).schema(schema).load(result_path(store, name))
+
+
+def run_concurrently(*actions: Callable[[], None]) -> None:
+    """Run independent Spark writes as concurrent jobs and wait for all of them.
+
+    Spark's scheduler interleaves the jobs' tasks, so small writes do not wait
+    on each other's commit; the first failure is raised.
+    """
+    if len(actions) <= 1:
+        for action in actions:
+            action()
+        return
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()

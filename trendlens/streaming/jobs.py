@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from trendlens.functions import text as T
 from trendlens.functions import timeparts
 from trendlens.operators import feed, rankings, tokens
+from trendlens.sources.sinks import run_concurrently
 from trendlens.streaming.sinks import append_writer, require_checkpoint, snapshot_writer
 
 # Default lateness allowed before an event-time window is final.
@@ -109,13 +110,16 @@ def ingest_stream(
         folder = f"epoch-{epoch_id:012d}"
         labelled = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            feed.enrich_accepted(labelled).write.format(fmt).mode("overwrite").save(
-                f"{posts_sink.rstrip('/')}/{folder}"
-            )
+            posts = feed.enrich_accepted(labelled)
             quarantine = labelled.where(F.col("reject_reason").isNotNull()).select(
                 "line_id", "value", "reject_reason"
             )
-            quarantine.write.format(fmt).mode("overwrite").save(f"{quarantine_sink.rstrip('/')}/{folder}")
+            run_concurrently(
+                lambda: posts.write.format(fmt).mode("overwrite").save(f"{posts_sink.rstrip('/')}/{folder}"),
+                lambda: quarantine.write.format(fmt).mode("overwrite").save(
+                    f"{quarantine_sink.rstrip('/')}/{folder}"
+                ),
+            )
         finally:
             labelled.unpersist()
 
