@@ -7,7 +7,7 @@ space) to merge the spellings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions import json as J
@@ -70,8 +70,6 @@ def trending_hashtags(daily: DataFrame, k: int = 10, baseline_days: int = 7, min
     (ties: higher count, then tag ascending).  The baseline window is keyed
     by tag and spans days, so it holds one row per day however hot the tag.
     """
-    from pyspark.sql import Window
-
     day = F.unix_date("date")
     history = Window.partitionBy("hashtag").orderBy(day).rangeBetween(-baseline_days, -1)
     baseline = F.coalesce(F.sum("count").over(history), F.lit(0)) / baseline_days

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions import json as J
@@ -24,8 +24,6 @@ def top_posting_users(posts: DataFrame, k: int = 10) -> DataFrame:
     )
     order = [F.col("posts").desc(), F.col("user_id").asc()]
     head = per_user.orderBy(*order).limit(k)
-    from pyspark.sql import Window
-
     return head.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
