@@ -139,3 +139,16 @@ def test_top_list_matches_batch_top(spark, scratch, small_dir):
 
     expected = rankings.top_k(line_plans.raw_hashtag_counts(spark, small_dir), "word", 10)
     assert rows(final.select("word", "count", F.col("rank").cast("int"))) == rows(expected)
+
+
+def test_stateful_jobs_run_on_the_rocksdb_state_store(spark, scratch, small_dir):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        final = streams.live_hashtag_leaderboard(spark, small_dir, run_dir=os.path.join(scratch, "rocks"))
+        deduped = streams.stream_dedupe_posts(spark, small_dir, run_dir=os.path.join(scratch, "rocks-dedupe"))
+    finally:
+        spark.conf.set(key, previous)
+    assert rows(final) == rows(line_plans.raw_hashtag_counts(spark, small_dir))
+    assert deduped.count() == deduped.select("post_id").distinct().count() > 0
