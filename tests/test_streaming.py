@@ -152,3 +152,15 @@ def test_stateful_jobs_run_on_the_rocksdb_state_store(spark, scratch, small_dir)
         spark.conf.set(key, previous)
     assert rows(final) == rows(line_plans.raw_hashtag_counts(spark, small_dir))
     assert deduped.count() == deduped.select("post_id").distinct().count() > 0
+
+
+def test_windowed_top_list_ranks_the_final_windows(spark, scratch, small_dir):
+    from trendlens.operators import rankings
+
+    _, counts = run_in_two_starts(spark, scratch, f"{small_dir}/feed_events.parquet", streams.windowed_hashtag_counts)
+    top_dir = os.path.join(scratch, "top")
+    os.makedirs(top_dir)
+    _, top = run_in_two_starts(spark, top_dir, f"{small_dir}/feed_events.parquet", streams.stream_windowed_top_hashtags)
+    expected = rankings.top_k_per_group(counts, "window_start", "hashtag", 10)
+    assert top.count() > 0
+    assert rows(top) == rows(expected)

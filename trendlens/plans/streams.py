@@ -41,6 +41,7 @@ WINDOW_SCHEMA = _schema(
     ("hashtag", StringType()),
     ("count", LongType()),
 )
+WINDOW_TOP_SCHEMA = StructType(WINDOW_SCHEMA.fields + [StructField("rank", IntegerType(), True)])
 RELAY_SCHEMA = _schema(("line_id", LongType()), ("value", StringType()))
 
 
@@ -178,6 +179,16 @@ def windowed_hashtag_counts(spark, data_dir, run_dir=None, source=None, max_file
     )
 
 
+def stream_windowed_top_hashtags(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None):
+    """The ten leading normalized tags of each final event-time hour window of the feed stream."""
+
+    def job(events, run):
+        return jobs.windowed_top_hashtags(events, f"{run}/sink", f"{run}/checkpoint", TOP_K)
+
+    run = _drain(spark, data_dir, "feed_events", "windowed-top", run_dir, source, max_files_per_trigger, job)
+    return jobs.read_epochs(spark, f"{run}/sink", WINDOW_TOP_SCHEMA)
+
+
 def relay_feed_to_text_lines(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None):
     """Relay English feed lines mentioning '#' as one text record per post."""
 

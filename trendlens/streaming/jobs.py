@@ -222,6 +222,32 @@ def windowed_hashtag_counts_query(
     )
 
 
+def windowed_top_hashtags(
+    feed_lines: DataFrame,
+    sink: str,
+    checkpoint: str,
+    k: int = 10,
+    length: str = WINDOW_LENGTH,
+    lateness: str = WINDOW_LATENESS,
+    fmt: str = "parquet",
+) -> DataStreamWriter:
+    """Append the top ``k`` normalized tags of every event-time window once it is final.
+
+    In append mode a window's counts are emitted exactly once, all in the
+    micro-batch where the watermark passes its end, so ranking inside that
+    batch is exact.  Each batch writes ``sink/epoch-<id>``; a replay rewrites
+    the same folder.  Rows: (window_start, window_end, hashtag, count, rank).
+    """
+    require_checkpoint(checkpoint)
+    counted = windowed_hashtag_counts_query(feed_lines, length, lateness)
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        top = rankings.top_k_per_group(batch, "window_start", "hashtag", k)
+        top.write.format(fmt).mode("overwrite").save(f"{sink.rstrip('/')}/epoch-{epoch_id:012d}")
+
+    return counted.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint)
+
+
 # Relay ------------------------------------------------------------------------------
 
 
