@@ -164,3 +164,9 @@ def test_windowed_top_list_ranks_the_final_windows(spark, scratch, small_dir):
     expected = rankings.top_k_per_group(counts, "window_start", "hashtag", 10)
     assert top.count() > 0
     assert rows(top) == rows(expected)
+
+
+def test_stream_start_leaves_the_session_setting_alone(spark, small_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    streams.stream_location_counts(spark, small_dir)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

@@ -59,11 +59,16 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def _drain(spark, data_dir, table, name, run_dir, source, max_files_per_trigger, job) -> str:
-    """Run ``job(stream, run)`` to the end of the source; return the run folder."""
+    """Run ``job(stream, run)`` to the end of the source; return the run folder.
+
+    A new query keeps its running state in as many partitions as the session
+    has cores (the number is fixed for the life of its checkpoint); a query
+    resumed from ``run_dir`` keeps the number it started with.
+    """
     run = run_dir or new_run_dir(spark, name)
     stream = line_stream(spark, source or stream_path(data_dir, table), max_files_per_trigger)
     writer: DataStreamWriter = job(stream, run)
-    run_until_drained(writer)
+    run_until_drained(writer, spark, spark.sparkContext.defaultParallelism)
     return run
 
 

@@ -54,9 +54,28 @@ def append_writer(
     return writer.queryName(query_name) if query_name else writer
 
 
-def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
+def start_with_state_partitions(writer: DataStreamWriter, spark, partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; a new query gets ``partitions`` state (shuffle) partitions.
+
+    A streaming query copies the session when it starts and keeps the shuffle
+    partition count of its first run for its whole life (a restarted query
+    reads it back from its checkpoint), so the setting is changed only around
+    ``start()`` and restored at once.
+    """
+    if partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def run_until_drained(writer: DataStreamWriter, spark=None, state_partitions: int | None = None) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source yields, then stop."""
-    query = writer.trigger(availableNow=True).start()
+    query = start_with_state_partitions(writer.trigger(availableNow=True), spark, state_partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
