@@ -194,3 +194,21 @@ def test_dates_and_hours_are_utc_whatever_the_session_zone(spark, posts):
         assert snapshot() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_global_rank_with_many_coalesced_partitions(spark):
+    # Made-up frequency table ranked under 200 shuffle partitions, which
+    # adaptive execution coalesces; both reads of the sort must agree.
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    try:
+        df = spark.range(0, 20000, numPartitions=7).select(
+            F.format_string("w%06d", "id").alias("word"), (F.col("id") % 13).alias("count")
+        )
+        ranked = sorted(rankings.rank_counts(df, "word").collect(), key=lambda r: r["rank"])
+    finally:
+        spark.conf.set(key, previous)
+    expected = sorted(((r.word, r["count"]) for r in df.collect()), key=lambda t: (-t[1], t[0]))
+    assert [(r.word, r["count"]) for r in ranked] == expected
+    assert [r["rank"] for r in ranked] == list(range(1, 20001))
