@@ -23,14 +23,17 @@ def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed columns of every feed line (NULL where the line is not a JSON object)."""
     return ops.parse_events(feed_events(spark, data_dir))
 
 
 def validate_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, reject_reason): NULL for accepted lines, else the first failed test."""
     return ops.validate_events(feed_events(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(reject_reason, lines): feed lines per validation outcome."""
     return (
         validate_feed_events(spark, data_dir)
         .groupBy("reject_reason")
@@ -39,39 +42,48 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post fields of the accepted lines, place fields lifted."""
     return ops.flatten_posts(feed_events(spark, data_dir))
 
 
 def derive_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, day, hour, minute, hour_and_minute, ts) of the accepted lines."""
     return ops.derive_time_parts(feed_events(spark, data_dir))
 
 
 def coerce_engagement_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, four counters): leading integers of the accepted lines' counters."""
     return ops.coerce_counters(feed_events(spark, data_dir))
 
 
 def extract_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, hashtags): raw '#' tokens of the accepted lines."""
     return ops.extract_hashtags(feed_events(spark, data_dir))
 
 
 def normalize_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, hashtags): stored-form hashtags of the accepted lines."""
     return ops.normalize_hashtags(feed_events(spark, data_dir))
 
 
 def extract_emojis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, emojis): emoji occurrences of the accepted lines."""
     return ops.extract_emojis(feed_events(spark, data_dir))
 
 
 def resolve_full_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, text): the full text of every JSON-object line that has one."""
     return ops.resolve_full_text(feed_events(spark, data_dir))
 
 
 def events_in_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, lon, lat): lines geotagged inside the default box."""
     parsed = ops.parse_feed(feed_events(spark, data_dir), ("lon", "lat")).select("line_id", "lon", "lat")
     return filters.filter_bounding_box(parsed)
 
 
 def events_with_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id): lines whose text mentions '#'."""
     parsed = ops.parse_feed(feed_events(spark, data_dir), ops.RESOLVE_FIELDS).select(
         "line_id", ops.resolved_text().alias("text")
     )
@@ -79,22 +91,26 @@ def events_with_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_in_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, lang): lines tagged English."""
     parsed = ops.parse_feed(feed_events(spark, data_dir), ("lang",)).select("line_id", "lang")
     return filters.filter_languages(parsed, LIVE_LANGUAGES)
 
 
 def live_path_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, count): raw hashtag tokens of English lines mentioning '#'."""
     texts = ops.live_path_texts(feed_events(spark, data_dir), LIVE_LANGUAGES, LIVE_TERMS)
     return tokens.explode_raw_hashtags(texts, key=None).groupBy("word").count()
 
 
 def box_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(location, count): accepted posts per place inside the default box."""
     kept = ops.accepted(feed_events(spark, data_dir), ("full_name", "lon", "lat"))
     inside = filters.filter_bounding_box(kept)
     return inside.groupBy(F.col("full_name").alias("location")).count()
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, post_id, ts, received_at, delay_seconds): lines more than an hour late."""
     acc = ops.accepted(feed_events(spark, data_dir), ("id_str",)).select(
         "line_id", F.col("id_str").alias("post_id"), ops.time_part_columns()[-1], "received_at"
     )

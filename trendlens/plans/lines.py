@@ -9,10 +9,12 @@ from trendlens.sources.tables import read_lines, table_path
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived live text stream of ``data_dir``."""
     return read_lines(spark, table_path(data_dir, "feed_lines"))
 
 
 def explode_raw_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, word): one row per raw hashtag token of each archived line."""
     return tokens.explode_raw_hashtags(feed_lines(spark, data_dir))
 
 

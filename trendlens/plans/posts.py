@@ -27,6 +27,7 @@ LEGACY_HOURS = tuple(range(1, 24))
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored post collection of ``data_dir``, read with its explicit schema."""
     return read_posts(spark, table_path(data_dir, "posts"))
 
 
@@ -34,42 +35,52 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, count): every space-separated token of the post texts, case kept."""
     return counts.word_counts(posts(spark, data_dir))
 
 
 def important_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, count): lower-cased tokens without stop words or tag/mention/entity/hyphen tokens."""
     return counts.important_word_counts(posts(spark, data_dir))
 
 
 def emoji_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(emoji, count): occurrences of the stored emoji elements."""
     return counts.emoji_counts(posts(spark, data_dir))
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hashtag, count): occurrences of the stored hashtags, as stored."""
     return counts.hashtag_counts(posts(spark, data_dir))
 
 
 def normalized_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hashtag, count): occurrences of the stored hashtags in normalized form."""
     return counts.normalized_hashtag_counts(posts(spark, data_dir))
 
 
 def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(mention, count): occurrences of @handles in the post texts, lower-cased."""
     return counts.mention_counts(posts(spark, data_dir))
 
 
 def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(location, count): posts per place name, NULL as its own group."""
     return counts.location_counts(posts(spark, data_dir))
 
 
 def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(country, posts, locations): posts and distinct place names per country."""
     return counts.country_counts(posts(spark, data_dir))
 
 
 def place_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(place_type, count): posts per kind of place."""
     return counts.place_type_counts(posts(spark, data_dir))
 
 
 def hashtag_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, hashtag, count): stored hashtags per stored hour of day, all hours."""
     return counts.hashtag_counts_by_hour(posts(spark, data_dir))
 
 
@@ -80,22 +91,27 @@ def hour_hashtags_reference_hours(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def emoji_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, emoji, count): stored emoji per stored hour of day."""
     return counts.emoji_counts_by_hour(posts(spark, data_dir))
 
 
 def time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, minute, count): posts per minute of the day."""
     return counts.time_counts(posts(spark, data_dir))
 
 
 def posts_per_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(date, hour, rows, posts): rows and distinct post ids per UTC date and hour."""
     return counts.posts_per_date_hour(posts(spark, data_dir))
 
 
 def average_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the mean count of each of the five frequency tables."""
     return report.average_counts(report.report_tables(posts(spark, data_dir)))
 
 
 def frequency_tables_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(kind, item, count): the five frequency tables stacked."""
     p = posts(spark, data_dir)
     return counts.frequency_tables_union(
         [
@@ -109,6 +125,7 @@ def frequency_tables_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, copies, counters...): one row per post id with its highest counters."""
     return counts.dedupe_posts(posts(spark, data_dir))
 
 
@@ -116,52 +133,64 @@ def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hashtag, count, rank): the whole hashtag table in leaderboard order."""
     return rankings.rank_counts(hashtag_counts(spark, data_dir), "hashtag")
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, count, rank): the ten most frequent words."""
     return rankings.top_words(word_counts(spark, data_dir), TOP_K)
 
 
 def top_important_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, count, rank): the ten most frequent important words."""
     return rankings.top_important_words(important_word_counts(spark, data_dir), TOP_K)
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hashtag, count, rank): the ten most used stored hashtags."""
     return rankings.top_hashtags(hashtag_counts(spark, data_dir), TOP_K)
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(location, count, rank): the ten busiest places, NULL competing."""
     return rankings.top_locations(location_counts(spark, data_dir), TOP_K)
 
 
 def top_emojis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(emoji, count, rank): the ten most frequent emoji."""
     return rankings.top_emojis(emoji_counts(spark, data_dir), TOP_K)
 
 
 def top_hashtags_for_hour(spark: SparkSession, data_dir: str, hour: int | str = DEFAULT_HOUR) -> DataFrame:
+    """(hour, hashtag, count, rank): the ten leading hashtags of one hour of the day."""
     h = filters.pad_hour(hour)
     table = counts.hashtag_counts_by_hour(posts(spark, data_dir), hours=[h])
     return rankings.top_hashtags_for_hour(table, h, TOP_K)
 
 
 def top_hashtags_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, hashtag, count, rank): every hour's twenty leading hashtags."""
     return rankings.top_hashtags_per_hour(hashtag_counts_by_hour(spark, data_dir), TOP_K_PER_HOUR)
 
 
 def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, minute, count, position): posts per minute in clock order."""
     return rankings.activity_timeline(time_counts(spark, data_dir))
 
 
 def top_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(mention, count, rank): the ten most mentioned handles."""
     return rankings.top_k(mention_counts(spark, data_dir), "mention", TOP_K)
 
 
 def top_engaged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, engagement, rank): the ten posts with most retweets plus favorites."""
     return users.top_engaged_posts(posts(spark, data_dir), TOP_K)
 
 
 def top_posting_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, posts, rank): the ten accounts with most distinct posts."""
     return users.top_posting_users(posts(spark, data_dir), TOP_K)
 
 
@@ -169,26 +198,32 @@ def top_posting_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, word): one row per non-empty space-separated token."""
     return tokens.explode_words(posts(spark, data_dir))
 
 
 def explode_lowercase_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, token): one row per lower-cased white-space-separated token."""
     return tokens.explode_lowercase_tokens(posts(spark, data_dir))
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, token): the lower-cased tokens that are not stop words."""
     return tokens.remove_stop_words(explode_lowercase_tokens(spark, data_dir))
 
 
 def drop_noise_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, token): the lower-cased tokens without tag, mention, entity or hyphen marks."""
     return tokens.drop_noise_tokens(explode_lowercase_tokens(spark, data_dir))
 
 
 def posts_with_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, ts, hashtags): posts carrying at least one hashtag."""
     return filters.filter_has_hashtags(posts(spark, data_dir)).select("post_id", "ts", "hashtags")
 
 
 def posts_in_hour(spark: SparkSession, data_dir: str, hour: int | str = DEFAULT_HOUR) -> DataFrame:
+    """(post_id, hour, minute): posts of one hour of the day (7, '7' or '07')."""
     return filters.filter_hour(posts(spark, data_dir), hour).select("post_id", "hour", "minute")
 
 
@@ -196,18 +231,22 @@ def posts_in_hour(spark: SparkSession, data_dir: str, hour: int | str = DEFAULT_
 
 
 def hashtag_counts_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(day, hashtag, count): normalized hashtags per stored weekday."""
     return hashtags.hashtag_counts_by_weekday(posts(spark, data_dir))
 
 
 def hashtag_counts_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(day, hour, hashtag, count): normalized hashtags per weekday and hour."""
     return hashtags.hashtag_counts_by_weekday_hour(posts(spark, data_dir))
 
 
 def hashtag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(date, hashtag, count, posts): normalized-hashtag use per UTC day."""
     return hashtags.hashtag_daily_counts(posts(spark, data_dir))
 
 
 def hashtag_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(date, hashtag, count, prev_count, change): daily change of each tag."""
     return hashtags.hashtag_day_over_day(hashtag_daily_counts(spark, data_dir))
 
 
@@ -217,22 +256,27 @@ def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hashtag, first_ts, last_ts, rows): when each normalized tag was used."""
     return hashtags.hashtag_first_last_seen(posts(spark, data_dir))
 
 
 def top_hashtags_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(location, hashtag, count, rank): each place's five leading tags."""
     return hashtags.top_hashtags_per_location(posts(spark, data_dir), TOP_K_PER_LOCATION)
 
 
 def hashtag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hashtag, rows, retweets, replies, quotes, favorites) per normalized tag."""
     return hashtags.hashtag_engagement(posts(spark, data_dir))
 
 
 def distinct_users_per_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hashtag, users, rows): distinct accounts and rows per normalized tag."""
     return hashtags.distinct_users_per_hashtag(posts(spark, data_dir))
 
 
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tag_a, tag_b, rows): posts rows holding both normalized tags."""
     return hashtags.hashtag_cooccurrence(posts(spark, data_dir))
 
 
@@ -251,18 +295,22 @@ def hashtag_cooccurrence_clusters(
 
 
 def approx_distinct_hashtags_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, hashtags): estimated distinct normalized tags per hour."""
     return approx.approx_distinct_hashtags_per_hour(posts(spark, data_dir))
 
 
 def approx_distinct_users_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(location, users): estimated distinct accounts per place."""
     return approx.approx_distinct_users_per_location(posts(spark, data_dir))
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hashtag, est_count, rank): leading normalized tags from a bounded sketch."""
     return approx.approx_top_hashtags(posts(spark, data_dir), TOP_K)
 
 
 def approx_counter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(counter, p50, p90, p99): estimated quantiles of each engagement counter."""
     return approx.approx_counter_quantiles(posts(spark, data_dir))
 
 
