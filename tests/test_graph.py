@@ -40,3 +40,9 @@ def test_components_of_chains_stars_and_cycles(spark):
     got = {r.vertex: (r.component, r.size) for r in connected_components(df).collect()}
     expected = union_find([(a, b) for a, b in edges if a != b])
     assert got == expected
+
+
+def test_no_edges_no_components(spark):
+    # Made-up edge table with only a self-loop, which is not an edge.
+    df = spark.createDataFrame([("a", "a")], "src string, dst string")
+    assert connected_components(df).count() == 0

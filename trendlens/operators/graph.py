@@ -3,14 +3,17 @@
 Min-label propagation: every vertex starts labelled with itself and, each
 round, takes the least label among itself and its neighbours, then jumps to
 its label's label.  Each round is two joins and one grouped ``min`` over the
-edges; the labels are checkpointed to the shared checkpoint folder so the
-plan does not grow with the number of rounds and a lost executor recomputes
-one round only.  The loop stops when a round changes no label.
+edges, run as one job; the labels are checkpointed to the shared checkpoint
+folder so the plan does not grow with the number of rounds and a lost
+executor recomputes one round only.  The loop stops when a round changes no
+label (observed while the round is written).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trendlens.workspace import checkpoint_root
@@ -42,13 +45,15 @@ def connected_components(
         jumped = proposed.join(hop, "label", "left").select(
             "v", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
         )
-        # The changed flag is computed in the same job that writes the round.
-        marked = jumped.join(labels.withColumnRenamed("label", "old"), "v").withColumn(
-            "changed", F.col("label") != F.col("old")
+        # Whether any label moved is observed while the round is written, so
+        # each round is one Spark job.
+        marked = jumped.join(labels.withColumnRenamed("label", "old"), "v").select(
+            "v", "label", (F.col("label") != F.col("old")).cast("int").alias("changed")
         )
-        settled = marked.checkpoint()
+        round_stats = Observation(f"components-round-{uuid.uuid4().hex}")
+        settled = marked.observe(round_stats, F.max("changed").alias("any_changed")).checkpoint()
         labels = settled.select("v", "label")
-        if settled.where("changed").limit(1).count() == 0:
+        if not round_stats.get.get("any_changed"):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
