@@ -14,10 +14,12 @@ from trendlens.schemas import INGESTED_POSTS_SCHEMA, LINES_SCHEMA, POSTS_SCHEMA,
 def test_ingest_then_report(spark, small_dir, scratch):
     lines = spark.read.schema(LINES_SCHEMA).parquet(f"{small_dir}/feed_events.parquet")
     posts_sink, quarantine_sink = os.path.join(scratch, "posts"), os.path.join(scratch, "quarantine")
-    ingest_feed(lines, posts_sink, quarantine_sink)
+    outcomes = ingest_feed(lines, posts_sink, quarantine_sink)
+    assert sum(outcomes.values()) == lines.count()
 
     ingested = spark.read.schema(INGESTED_POSTS_SCHEMA).parquet(posts_sink)
     quarantined = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_sink)
+    assert ingested.count() == outcomes[None]
     assert ingested.count() + quarantined.count() == lines.count()
     assert quarantined.where("reject_reason IS NULL OR value IS NULL").count() == 0
 

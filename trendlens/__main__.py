@@ -89,7 +89,9 @@ def main(argv: list[str] | None = None) -> int:
             from trendlens.plans.ingest import ingest_feed
             from trendlens.sources.tables import read_lines
 
-            ingest_feed(read_lines(spark, args.feed), args.posts, args.quarantine)
+            outcomes = ingest_feed(read_lines(spark, args.feed), args.posts, args.quarantine)
+            for reason, lines in sorted(outcomes.items(), key=lambda kv: (kv[0] is not None, kv[0] or "")):
+                print(f"{reason or 'accepted'}\t{lines}")
         elif args.command == "backfill":
             from trendlens.plans.backfill import run_backfill
 

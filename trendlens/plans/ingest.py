@@ -15,8 +15,13 @@ from trendlens.operators import feed
 from trendlens.sources.sinks import append_posts, run_concurrently
 
 
-def ingest_feed(lines: DataFrame, posts_sink: str, quarantine_sink: str, fmt: str = "parquet") -> None:
-    """Append accepted posts to ``posts_sink`` and rejected lines to ``quarantine_sink``."""
+def ingest_feed(lines: DataFrame, posts_sink: str, quarantine_sink: str, fmt: str = "parquet") -> dict:
+    """Append accepted posts to ``posts_sink`` and rejected lines to ``quarantine_sink``.
+
+    Returns the lines read per outcome, ``{None: accepted, reason: rejected, ...}``,
+    counted from the persisted labels (one small aggregate, no second read of
+    the feed).
+    """
     # Only rejected lines need their raw text; dropping it from accepted lines
     # keeps the persisted frame close to the size of the posts it produces.
     labelled = feed.label_feed(lines, feed.POST_FIELDS).withColumn(
@@ -31,5 +36,8 @@ def ingest_feed(lines: DataFrame, posts_sink: str, quarantine_sink: str, fmt: st
             lambda: append_posts(feed.enrich_accepted(labelled), posts_sink, fmt),
             lambda: quarantine.write.format(fmt).mode("append").save(quarantine_sink),
         )
+        per_outcome = labelled.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("lines"))
+        outcomes = {r["reject_reason"]: r["lines"] for r in per_outcome.collect()}
     finally:
         labelled.unpersist()
+    return outcomes
