@@ -212,3 +212,15 @@ def test_global_rank_with_many_coalesced_partitions(spark):
     expected = sorted(((r.word, r["count"]) for r in df.collect()), key=lambda t: (-t[1], t[0]))
     assert [(r.word, r["count"]) for r in ranked] == expected
     assert [r["rank"] for r in ranked] == list(range(1, 20001))
+
+
+def test_stored_hour_table_is_pruned_by_hour(spark, posts, scratch, capsys):
+    from trendlens.plans.report import build_trend_report, stored_top_hashtags_for_hour
+
+    build_trend_report(posts, scratch)
+    stored = stored_top_hashtags_for_hour(spark, scratch, 7)
+    fresh = rankings.top_hashtags_for_hour(counts.hashtag_counts_by_hour(posts), "07")
+    assert [tuple(r) for r in stored.orderBy("rank").collect()] == [tuple(r) for r in fresh.orderBy("rank").collect()]
+    capsys.readouterr()
+    stored.explain()
+    assert "PartitionFilters: [isnotnull(hour" in capsys.readouterr().out

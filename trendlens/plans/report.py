@@ -47,12 +47,16 @@ def average_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return counts.combine_averages([(tables[name], alias) for name, (_, alias) in FREQUENCY_TABLES.items()])
 
 
+# Result tables stored one folder per value of a column, for pruned reads.
+PARTITIONED_BY = {"hour_hashtags": ("hour",)}
+
+
 def _write_tables(store: str, tables: dict[str, DataFrame], fmt: str) -> None:
     """Replace several result tables at once, each write its own concurrent Spark job."""
 
     def writer(name: str):
         df = tables[name].select(*REPORT_SCHEMAS[name].fieldNames())
-        return lambda: overwrite_result(df, store, name, fmt)
+        return lambda: overwrite_result(df, store, name, fmt, PARTITIONED_BY.get(name, ()))
 
     run_concurrently(*[writer(name) for name in tables])
 
@@ -97,6 +101,14 @@ def stored_top(spark: SparkSession, store: str, table: str, k: int = 10, fmt: st
     return rankings.top_k(read_result(spark, store, table, REPORT_SCHEMAS[table], fmt), key, k)
 
 
+def stored_top_hashtags_for_hour(
+    spark: SparkSession, store: str, hour: int | str, k: int = 10, fmt: str = "parquet"
+) -> DataFrame:
+    """Top ``k`` hashtags of one hour from the stored per-hour table (reads one hour folder)."""
+    table = read_result(spark, store, "hour_hashtags", REPORT_SCHEMAS["hour_hashtags"], fmt)
+    return rankings.top_hashtags_for_hour(table, hour, k)
+
+
 def stored_activity_timeline(spark: SparkSession, store: str, fmt: str = "parquet") -> DataFrame:
     """The stored ``times`` table in clock order with ``position``."""
     return rankings.activity_timeline(read_result(spark, store, "times", REPORT_SCHEMAS["times"], fmt))

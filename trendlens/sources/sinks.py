@@ -19,9 +19,24 @@ def result_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
 
-def overwrite_result(df: DataFrame, store: str, name: str, fmt: str = "parquet", **options: str) -> None:
-    """Replace result table ``name`` in folder ``store`` with ``df``."""
-    df.write.format(fmt).options(**options).mode("overwrite").save(result_path(store, name))
+def overwrite_result(
+    df: DataFrame,
+    store: str,
+    name: str,
+    fmt: str = "parquet",
+    partition_by: tuple[str, ...] = (),
+    **options: str,
+) -> None:
+    """Replace result table ``name`` in folder ``store`` with ``df``.
+
+    ``partition_by`` lays the table out in one folder per value, so readers
+    filtering on those columns skip the other folders; read it back with its
+    explicit schema so string values such as '07' stay strings.
+    """
+    writer = df.write.format(fmt).options(**options).mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(result_path(store, name))
 
 
 def same_path(a: str, b: str) -> bool:
