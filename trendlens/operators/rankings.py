@@ -25,8 +25,9 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataF
     partition, ``monotonically_increasing_id`` counts rows in order, and the
     partition sizes give each partition its offset through a broadcast join.
     The broadcast side has exactly one row per partition of the sort, so its
-    size is bounded by the partition count, not by the data.  ``order`` must be total (end with a
-    unique key) so a recomputed partition numbers its rows the same way.
+    size is bounded by the partition count, not by the data.  ``order`` must
+    be total (end with a unique key) so a recomputed partition numbers its
+    rows the same way.
     """
     numbered = df.orderBy(*order).select(
         "*",
