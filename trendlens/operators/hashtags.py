@@ -102,6 +102,37 @@ def top_hashtags_per_location(posts: DataFrame, k: int = 5) -> DataFrame:
     return rankings.top_k_per_group(counts, "location", "hashtag", k)
 
 
+def local_hashtag_lift(posts: DataFrame, k: int = 10, min_count: int = 5) -> DataFrame:
+    """(location, hashtag, count, lift, rank): each place's most over-represented tags.
+
+    Over posts with a location, ``lift`` is the tag's share of the place's tag
+    uses divided by its share of all tag uses; tags used fewer than
+    ``min_count`` times in the place are left out, and each place keeps its
+    ``k`` highest lifts (ties: higher count, then tag ascending).  The grand
+    total is an uncorrelated scalar subquery, computed once; the place and tag
+    totals are grouped tables joined back on their keys (one row per key).
+    """
+    located = posts.where(F.col("location").isNotNull())
+    per_pair = (
+        tokens.explode_hashtags(located, "location", normalized=True)
+        .groupBy("location", "hashtag")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    place_totals = per_pair.groupBy("location").agg(F.sum("count").alias("place_total"))
+    tag_totals = per_pair.groupBy("hashtag").agg(F.sum("count").alias("tag_total"))
+    grand_total = per_pair.agg(F.sum("count")).scalar()
+    lift = (F.col("count") / F.col("place_total")) / (F.col("tag_total") / grand_total)
+    scored = (
+        per_pair.where(F.col("count") >= min_count)
+        .join(place_totals, "location")
+        .join(tag_totals, "hashtag")
+        .select("location", "hashtag", "count", lift.alias("lift"))
+    )
+    order = [F.col("lift").desc(), F.col("count").desc(), F.col("hashtag").asc_nulls_last()]
+    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("location").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k)
+
+
 def hashtag_engagement(posts: DataFrame) -> DataFrame:
     """(hashtag, rows, retweets, replies, quotes, favorites) per normalized tag.
 

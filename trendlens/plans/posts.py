@@ -265,6 +265,11 @@ def top_hashtags_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtags.top_hashtags_per_location(posts(spark, data_dir), TOP_K_PER_LOCATION)
 
 
+def local_hashtag_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(location, hashtag, count, lift, rank): each place's ten most over-represented tags."""
+    return hashtags.local_hashtag_lift(posts(spark, data_dir), TOP_K)
+
+
 def hashtag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """(hashtag, rows, retweets, replies, quotes, favorites) per normalized tag."""
     return hashtags.hashtag_engagement(posts(spark, data_dir))

@@ -227,3 +227,20 @@ SELECT * FROM (
   FROM scored WHERE count >= 3)
 WHERE rank <= 10
 """
+LOCAL_HASHTAG_LIFT_SQL = f"""
+WITH pairs AS (
+  SELECT location, hashtag, count(*) AS count FROM ({NORMALIZED_TAGS})
+  WHERE location IS NOT NULL GROUP BY location, hashtag),
+places AS (SELECT location, sum(count) AS place_total FROM pairs GROUP BY location),
+tags AS (SELECT hashtag, sum(count) AS tag_total FROM pairs GROUP BY hashtag),
+scored AS (
+  SELECT p.location, p.hashtag, p.count,
+    (CAST(p.count AS DOUBLE) / pl.place_total) / (CAST(t.tag_total AS DOUBLE) / (SELECT sum(count) FROM pairs)) AS lift
+  FROM pairs p JOIN places pl USING (location) JOIN tags t USING (hashtag)
+  WHERE p.count >= 5)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY location ORDER BY lift DESC, count DESC, hashtag ASC) AS INTEGER)
+    AS rank
+  FROM scored)
+WHERE rank <= 10
+"""
