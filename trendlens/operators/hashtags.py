@@ -172,6 +172,31 @@ def hashtag_sets(posts: DataFrame) -> DataFrame:
     )
 
 
+def hashtag_emoji_pairs(posts: DataFrame, k: int = 3) -> DataFrame:
+    """(hashtag, emoji, rows, rank): for each normalized tag, the ``k`` emoji in most of its rows.
+
+    ``rows`` counts posts rows holding both the tag and the stored emoji (each
+    once per row).  Identical (tag set, emoji set) combinations are grouped
+    before pairs are formed; a row forms |tags| x |emoji| pairs, bounded by
+    its text.  Ties: emoji ascending by code point.
+    """
+    normalized = F.filter(T.normalize_hashtag_array("hashtags"), lambda t: t.isNotNull())
+    combos = (
+        posts.select(
+            F.array_distinct(normalized).alias("tags"),
+            F.array_distinct(F.filter("emojis", lambda e: e.isNotNull())).alias("emo"),
+        )
+        .where((F.size("tags") > 0) & (F.size("emo") > 0))
+        .groupBy("tags", "emo")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    pairs = F.flatten(
+        F.transform("tags", lambda t: F.transform("emo", lambda e: F.struct(t.alias("hashtag"), e.alias("emoji"))))
+    )
+    counted = combos.select(F.inline(pairs), "n").groupBy("hashtag", "emoji").agg(F.sum("n").alias("rows"))
+    return rankings.top_k_per_group(counted, "hashtag", "emoji", k, count="rows")
+
+
 def hashtag_cooccurrence(posts: DataFrame) -> DataFrame:
     """(tag_a, tag_b, rows): posts rows holding both tags, tag_a < tag_b by code point.
 

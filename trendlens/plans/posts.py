@@ -22,6 +22,7 @@ TOP_K = 10
 TOP_K_PER_HOUR = 20
 TOP_K_PER_LOCATION = 5
 CLUSTER_MIN_ROWS = 5
+EMOJIS_PER_TAG = 3
 # Hours of the older per-hour hashtag table: 01 to 23, midnight left out.
 LEGACY_HOURS = tuple(range(1, 24))
 
@@ -280,6 +281,11 @@ def distinct_users_per_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtags.distinct_users_per_hashtag(posts(spark, data_dir))
 
 
+def hashtag_emoji_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hashtag, emoji, rows, rank): the three emoji most often found with each normalized tag."""
+    return hashtags.hashtag_emoji_pairs(posts(spark, data_dir), EMOJIS_PER_TAG)
+
+
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """(tag_a, tag_b, rows): posts rows holding both normalized tags."""
     return hashtags.hashtag_cooccurrence(posts(spark, data_dir))

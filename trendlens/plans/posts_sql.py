@@ -244,3 +244,15 @@ SELECT * FROM (
   FROM scored)
 WHERE rank <= 10
 """
+HASHTAG_EMOJI_PAIRS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM posts),
+t AS (SELECT DISTINCT rid, tag FROM (SELECT rid, unnest(list_transform(hashtags, lambda h: {normalized('h')})) AS tag FROM r)
+      WHERE tag IS NOT NULL),
+e AS (SELECT DISTINCT rid, emoji FROM (SELECT rid, unnest(emojis) AS emoji FROM r) WHERE emoji IS NOT NULL),
+pairs AS (SELECT t.tag AS hashtag, e.emoji, count(*) AS rows FROM t JOIN e USING (rid) GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT hashtag, emoji, rows,
+    CAST(row_number() OVER (PARTITION BY hashtag ORDER BY rows DESC, emoji ASC) AS INTEGER) AS rank
+  FROM pairs)
+WHERE rank <= 3
+"""
