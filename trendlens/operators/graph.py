@@ -1,8 +1,8 @@
 """Connected components of an undirected graph held as an edge table.
 
 Min-label propagation: every vertex starts labelled with itself and, each
-round, takes the least label among itself and its neighbours, then jumps to
-its label's label.  Each round is two joins and one grouped ``min`` over the
+round, takes the least label among itself and its neighbours; after a few
+rounds it also jumps to its label's label.  Each round is two joins and one grouped ``min`` over the
 edges, run as one job; the labels are checkpointed to the shared checkpoint
 folder so the plan does not grow with the number of rounds and a lost
 executor recomputes one round only.  The loop stops when a round changes no
@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 
 from trendlens.workspace import checkpoint_root
 
+# Rounds of plain propagation before pointer jumping starts: graphs of small
+# diameter (the usual co-occurrence graph is a few hubs and their tags) settle
+# in these without the extra join; long chains then converge in log rounds.
+PLAIN_ROUNDS = 3
+
 
 def connected_components(
     edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200
@@ -36,15 +41,17 @@ def connected_components(
     both = both.distinct().checkpoint()
     # Built from the checkpointed edges, so no checkpoint of its own is needed.
     labels = both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v"))
-    for _ in range(max_rounds):
+    for round_number in range(1, max_rounds + 1):
         from_neighbours = both.join(labels.withColumnRenamed("v", "a"), "a").select(
             F.col("b").alias("v"), "label"
         )
         proposed = labels.union(from_neighbours).groupBy("v").agg(F.min("label").alias("label"))
-        hop = proposed.select(F.col("v").alias("label"), F.col("label").alias("label_of_label"))
-        jumped = proposed.join(hop, "label", "left").select(
-            "v", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
-        )
+        jumped = proposed
+        if round_number > PLAIN_ROUNDS:
+            hop = proposed.select(F.col("v").alias("label"), F.col("label").alias("label_of_label"))
+            jumped = proposed.join(hop, "label", "left").select(
+                "v", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
+            )
         # Whether any label moved is observed while the round is written, so
         # each round is one Spark job.
         marked = jumped.join(labels.withColumnRenamed("label", "old"), "v").select(
