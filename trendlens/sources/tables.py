@@ -51,7 +51,11 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     An input that already has that many partitions (any large table) is
     returned unchanged: no shuffle is added at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect): keep the input as it is
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)
