@@ -83,6 +83,39 @@ def trending_hashtags(daily: DataFrame, k: int = 10, baseline_days: int = 7, min
     return ranked.where(F.col("rank") <= k)
 
 
+def hashtag_hourly_spikes(
+    posts: DataFrame, factor: float = 3.0, min_count: int = 5, trailing_hours: int = 24
+) -> DataFrame:
+    """(hour_start, hashtag, count, trailing_mean, ratio): hours in which a tag suddenly jumps.
+
+    Counts normalized tags per UTC hour of ``ts``.  ``trailing_mean`` is the
+    tag's mean count over the ``trailing_hours`` hours before (an hour without
+    the tag counts 0) and ``ratio`` is ``count / (trailing_mean + 1)``; an hour
+    is a spike when the tag was used at least ``min_count`` times and the
+    ratio reaches ``factor``.  The trailing window is keyed by tag and spans
+    hours, so it holds one row per hour however hot the tag.
+    """
+    hour_number = F.floor(F.unix_seconds("ts") / 3600)
+    hourly = (
+        tokens.explode_hashtags(
+            posts.where(F.col("ts").isNotNull()).select(hour_number.alias("hour_number"), "hashtags"),
+            "hour_number",
+            normalized=True,
+        )
+        .groupBy("hour_number", "hashtag")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    history = Window.partitionBy("hashtag").orderBy("hour_number").rangeBetween(-trailing_hours, -1)
+    trailing = F.coalesce(F.sum("count").over(history), F.lit(0)) / trailing_hours
+    scored = hourly.select(
+        F.timestamp_seconds(F.col("hour_number") * 3600).alias("hour_start"),
+        "hashtag",
+        "count",
+        trailing.alias("trailing_mean"),
+    ).withColumn("ratio", F.col("count") / (F.col("trailing_mean") + 1))
+    return scored.where((F.col("count") >= min_count) & (F.col("ratio") >= factor))
+
+
 def hashtag_first_last_seen(posts: DataFrame) -> DataFrame:
     """(hashtag, first_ts, last_ts, rows) over posts rows holding each normalized tag."""
     return (

@@ -256,6 +256,11 @@ def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtags.trending_hashtags(hashtag_daily_counts(spark, data_dir), TOP_K)
 
 
+def hashtag_hourly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour_start, hashtag, count, trailing_mean, ratio): hours where a tag jumps 3x its last day."""
+    return hashtags.hashtag_hourly_spikes(posts(spark, data_dir))
+
+
 def hashtag_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """(hashtag, first_ts, last_ts, rows): when each normalized tag was used."""
     return hashtags.hashtag_first_last_seen(posts(spark, data_dir))

@@ -256,3 +256,15 @@ SELECT * FROM (
   FROM pairs)
 WHERE rank <= 3
 """
+HASHTAG_HOURLY_SPIKES_SQL = f"""
+WITH hourly AS (
+  SELECT CAST(floor(epoch(ts) / 3600) AS BIGINT) AS hour_number, hashtag, count(*) AS count
+  FROM ({NORMALIZED_TAGS}) WHERE ts IS NOT NULL GROUP BY 1, 2),
+scored AS (
+  SELECT to_timestamp(hour_number * 3600) AS hour_start, hashtag, count,
+    CAST(coalesce(sum(count) OVER (PARTITION BY hashtag ORDER BY hour_number
+         RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) AS DOUBLE) / 24 AS trailing_mean
+  FROM hourly)
+SELECT hour_start, hashtag, count, trailing_mean, count / (trailing_mean + 1) AS ratio
+FROM scored WHERE count >= 5 AND count / (trailing_mean + 1) >= 3.0
+"""
