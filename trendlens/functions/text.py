@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.emoji import EMOJI_PATTERN
 
-# ASCII white space as Java's \s defines it: space, tab, LF, VT, FF, CR.
-ASCII_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
-# Separators of the live text stream: space, carriage return, line feed.
-LINE_SEPARATORS = "[ \\r\\n]"
 # A stored-form hashtag keeps only these characters.
 NOT_HASHTAG_CHAR = "[^a-z0-9# ]"
 # A raw hashtag: a space-separated token that starts with '#' plus one more char.
