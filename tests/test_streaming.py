@@ -170,3 +170,44 @@ def test_stream_start_leaves_the_session_setting_alone(spark, small_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     streams.stream_location_counts(spark, small_dir)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def _forget_last_commit(checkpoint: str) -> int:
+    """Remove the last commit record, as if the query died after writing its output."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")  # the local file system's checksum beside it
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return last
+
+
+@pytest.mark.parametrize(
+    "job,checkpoints",
+    [
+        (streams.ingest_feed_stream, ["checkpoint"]),
+        (streams.stream_dedupe_posts, ["checkpoint"]),
+    ],
+)
+def test_replayed_batch_writes_nothing_twice(spark, scratch, small_dir, job, checkpoints):
+    staged = split_table(f"{small_dir}/feed_events.parquet", scratch)
+    source, run_dir = os.path.join(scratch, "source"), os.path.join(scratch, "run")
+    land(staged, source)
+    first = rows(job(spark, None, run_dir=run_dir, source=source, max_files_per_trigger=1))
+    for name in checkpoints:
+        assert _forget_last_commit(os.path.join(run_dir, name)) == PARTS - 1
+    replayed = rows(job(spark, None, run_dir=run_dir, source=source, max_files_per_trigger=1))
+    assert replayed == first
+    for name in checkpoints:
+        assert os.path.exists(os.path.join(run_dir, name, "commits", str(PARTS - 1)))  # the batch ran again
+
+
+def test_replayed_leaderboard_batch_keeps_counts(spark, scratch, small_dir):
+    staged = split_table(f"{small_dir}/feed_lines.parquet", scratch)
+    source, run_dir = os.path.join(scratch, "source"), os.path.join(scratch, "run")
+    land(staged, source)
+    streams.live_hashtag_leaderboard(spark, None, run_dir=run_dir, source=source, max_files_per_trigger=1)
+    _forget_last_commit(os.path.join(run_dir, "checkpoint"))
+    final = streams.live_hashtag_leaderboard(spark, None, run_dir=run_dir, source=source, max_files_per_trigger=1)
+    assert rows(final) == rows(line_plans.raw_hashtag_counts(spark, small_dir))
