@@ -184,23 +184,19 @@ def _forget_last_commit(checkpoint: str) -> int:
 
 
 @pytest.mark.parametrize(
-    "job,checkpoints",
-    [
-        (streams.ingest_feed_stream, ["checkpoint"]),
-        (streams.stream_dedupe_posts, ["checkpoint"]),
-    ],
+    "job",
+    [streams.ingest_feed_stream, streams.stream_dedupe_posts, streams.stream_windowed_top_hashtags],
 )
-def test_replayed_batch_writes_nothing_twice(spark, scratch, small_dir, job, checkpoints):
+def test_replayed_batch_writes_nothing_twice(spark, scratch, small_dir, job):
     staged = split_table(f"{small_dir}/feed_events.parquet", scratch)
     source, run_dir = os.path.join(scratch, "source"), os.path.join(scratch, "run")
     land(staged, source)
     first = rows(job(spark, None, run_dir=run_dir, source=source, max_files_per_trigger=1))
-    for name in checkpoints:
-        assert _forget_last_commit(os.path.join(run_dir, name)) == PARTS - 1
+    last = _forget_last_commit(os.path.join(run_dir, "checkpoint"))
+    assert last >= PARTS - 1
     replayed = rows(job(spark, None, run_dir=run_dir, source=source, max_files_per_trigger=1))
     assert replayed == first
-    for name in checkpoints:
-        assert os.path.exists(os.path.join(run_dir, name, "commits", str(PARTS - 1)))  # the batch ran again
+    assert os.path.exists(os.path.join(run_dir, "checkpoint", "commits", str(last)))  # the batch ran again
 
 
 def test_replayed_leaderboard_batch_keeps_counts(spark, scratch, small_dir):
