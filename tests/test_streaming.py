@@ -185,7 +185,13 @@ def _forget_last_commit(checkpoint: str) -> int:
 
 @pytest.mark.parametrize(
     "job",
-    [streams.ingest_feed_stream, streams.stream_dedupe_posts, streams.stream_windowed_top_hashtags],
+    [
+        streams.ingest_feed_stream,
+        streams.stream_dedupe_posts,
+        streams.stream_windowed_top_hashtags,
+        streams.relay_feed_to_text_lines,
+        streams.stream_location_counts,
+    ],
 )
 def test_replayed_batch_writes_nothing_twice(spark, scratch, small_dir, job):
     staged = split_table(f"{small_dir}/feed_events.parquet", scratch)
