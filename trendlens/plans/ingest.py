@@ -1,14 +1,19 @@
 """Batch ingest: raw feed lines -> posts table plus a quarantine of rejected lines.
 
 Every line gets exactly one label; accepted lines become post rows (repeated
-deliveries kept) and rejected lines keep their raw value and reason.  The
-labelled lines feed two writes, so they are persisted once and reused.
+deliveries kept) and rejected lines keep their raw value and reason.  The two
+outputs are written by two concurrent jobs that each read the feed: the
+posts job extracts the post fields, the quarantine job only the fields the
+shape check reads.  Nothing is cached, so no executor storage is spent on a
+copy of the feed, however large; the outcome counts are observed while the
+two writes run.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trendlens.operators import feed
@@ -18,26 +23,21 @@ from trendlens.sources.sinks import append_posts, run_concurrently
 def ingest_feed(lines: DataFrame, posts_sink: str, quarantine_sink: str, fmt: str = "parquet") -> dict:
     """Append accepted posts to ``posts_sink`` and rejected lines to ``quarantine_sink``.
 
-    Returns the lines read per outcome, ``{None: accepted, reason: rejected, ...}``,
-    counted from the persisted labels (one small aggregate, no second read of
-    the feed).
+    Returns the lines read per outcome, ``{None: accepted, reason: rejected, ...}``
+    (reasons that did not occur are left out).
     """
-    # Only rejected lines need their raw text; dropping it from accepted lines
-    # keeps the persisted frame close to the size of the posts it produces.
-    labelled = feed.label_feed(lines, feed.POST_FIELDS).withColumn(
-        "value", F.when(F.col("reject_reason").isNotNull(), F.col("value"))
+    run = uuid.uuid4().hex
+    accepted_stats = Observation(f"ingest-accepted-{run}")
+    rejected_stats = Observation(f"ingest-rejected-{run}")
+    posts = feed.enrich_posts(lines).observe(accepted_stats, F.count(F.lit(1)).alias("accepted"))
+    reason = F.col("reject_reason")
+    quarantine = feed.rejected(lines).observe(
+        rejected_stats, *[F.count(F.when(reason == r, 1)).alias(r) for r in feed.REJECT_REASONS]
+    )
+    run_concurrently(
+        lambda: append_posts(posts, posts_sink, fmt),
+        lambda: quarantine.write.format(fmt).mode("append").save(quarantine_sink),
     )
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine = labelled.where(F.col("reject_reason").isNotNull()).select(
-            "line_id", "value", "reject_reason"
-        )
-        run_concurrently(
-            lambda: append_posts(feed.enrich_accepted(labelled), posts_sink, fmt),
-            lambda: quarantine.write.format(fmt).mode("append").save(quarantine_sink),
-        )
-        per_outcome = labelled.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("lines"))
-        outcomes = {r["reject_reason"]: r["lines"] for r in per_outcome.collect()}
-    finally:
-        labelled.unpersist()
+    outcomes = {None: accepted_stats.get["accepted"]}
+    outcomes.update({r: n for r, n in rejected_stats.get.items() if n})
     return outcomes
