@@ -23,3 +23,13 @@ def _dirs():
 def test_query_matches_reference_sql(spark, name, label, folder):
     ok, message = compare(spark, folder, name, ORACLES[name])
     assert ok, f"{name} on {label}: {message}"
+
+
+def test_reference_results_are_not_empty_on_odd_rows():
+    """Every comparison on the odd-rows copy compares actual rows, not two empty tables."""
+    from tests.compare import duckdb_rows
+
+    if not odd_dir().exists():
+        pytest.skip("no odd-rows copy of the tables")
+    empty = [name for name, sql in ORACLES.items() if not duckdb_rows(str(odd_dir()), sql)[1]]
+    assert not empty, empty
