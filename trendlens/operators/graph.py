@@ -1,12 +1,12 @@
 """Connected components of an undirected graph held as an edge table.
 
-Min-label propagation: every vertex starts labelled with itself and, each
-round, takes the least label among itself and its neighbours; after a few
-rounds it also jumps to its label's label.  Each round is two joins and one grouped ``min`` over the
-edges, run as one job; the labels are checkpointed to the shared checkpoint
-folder so the plan does not grow with the number of rounds and a lost
-executor recomputes one round only.  The loop stops when a round changes no
-label (observed while the round is written).
+Alternating star contraction: every link points from a vertex to a smaller
+one.  The large step hangs each vertex's larger neighbours on its least
+neighbour, the small step does the same with the smaller ones, so paths fold
+up from all places at once and even a badly ordered chain settles in a number
+of rounds that grows with the logarithm of its length.  Each round is stored
+in the shared checkpoint folder: the plan stays short and a lost executor
+costs one round.  The loop ends when a round leaves the links as they were.
 """
 
 from __future__ import annotations
@@ -18,53 +18,60 @@ from pyspark.sql import functions as F
 
 from trendlens.workspace import checkpoint_root
 
-# Rounds of plain propagation before pointer jumping starts: graphs of small
-# diameter (the usual co-occurrence graph is a few hubs and their tags) settle
-# in these without the extra join; long chains then converge in log rounds.
-PLAIN_ROUNDS = 3
 
+def _hang_on_least(pairs: DataFrame) -> DataFrame:
+    """Pairs (vertex, other) with ``least``, the smallest of the vertex and its others."""
+    least = pairs.groupBy("vertex").agg(F.min("other").alias("least"))
+    return pairs.join(least, "vertex").withColumn("least", F.least("vertex", "least"))
 
-def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200
-) -> DataFrame:
+
+def _large_step(links: DataFrame) -> DataFrame:
+    both = links.select(F.col("high").alias("vertex"), F.col("low").alias("other")).union(
+        links.select(F.col("low").alias("vertex"), F.col("high").alias("other"))
+    )
+    hung = _hang_on_least(both).where(F.col("other") > F.col("vertex"))
+    return hung.select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _small_step(links: DataFrame) -> DataFrame:
+    hung = _hang_on_least(
+        links.select(F.col("high").alias("vertex"), F.col("low").alias("other"))
+    )
+    ends = F.explode(F.array("vertex", "other")).alias("high")
+    return hung.select(ends, F.col("least").alias("low")).where("high > low").distinct()
+
+
+def _store(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The links written to the checkpoint folder, and a digest of the whole set."""
+    seen = Observation(f"links-{uuid.uuid4().hex}")
+    stored = links.observe(
+        seen,
+        F.count(F.lit(1)).alias("links"),
+        F.bit_xor(F.xxhash64("high", "low")).alias("digest"),
+    ).checkpoint()
+    return stored, (seen.get["links"], seen.get["digest"])
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component, size): the least vertex of each component and its vertex count.
 
-    Vertices without edges do not appear.  Labels are compared in the
-    column's natural order (code-point order for strings).
+    Vertices without edges do not appear, nor do edges with a null end.
+    Labels are compared in the column's natural order (code-point order for
+    strings).
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = both.union(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(
-        F.col("a") != F.col("b")
+    checkpoint_root(edges.sparkSession)
+    links, digest = _store(
+        edges.select(F.greatest(src, dst).alias("high"), F.least(src, dst).alias("low"))
+        .where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("high") > F.col("low")))
+        .distinct()
     )
-    both = both.distinct().checkpoint()
-    # Built from the checkpointed edges, so no checkpoint of its own is needed.
-    labels = both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v"))
-    for round_number in range(1, max_rounds + 1):
-        from_neighbours = both.join(labels.withColumnRenamed("v", "a"), "a").select(
-            F.col("b").alias("v"), "label"
-        )
-        proposed = labels.union(from_neighbours).groupBy("v").agg(F.min("label").alias("label"))
-        jumped = proposed
-        if round_number > PLAIN_ROUNDS:
-            hop = proposed.select(F.col("v").alias("label"), F.col("label").alias("label_of_label"))
-            jumped = proposed.join(hop, "label", "left").select(
-                "v", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
-            )
-        # Whether any label moved is observed while the round is written, so
-        # each round is one Spark job.
-        marked = jumped.join(labels.withColumnRenamed("label", "old"), "v").select(
-            "v", "label", (F.col("label") != F.col("old")).cast("int").alias("changed")
-        )
-        round_stats = Observation(f"components-round-{uuid.uuid4().hex}")
-        settled = marked.observe(round_stats, F.max("changed").alias("any_changed")).checkpoint()
-        labels = settled.select("v", "label")
-        if not round_stats.get.get("any_changed"):
+    while digest[0]:
+        links, after = _store(_small_step(_large_step(links)))
+        if after == digest:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("vertex"), F.col("label").alias("component"), "size"
+        digest = after
+    sizes = links.groupBy("low").agg((F.count(F.lit(1)) + 1).alias("size"))
+    members = links.select(F.col("high").alias("vertex"), "low").union(
+        sizes.select(F.col("low").alias("vertex"), "low")
     )
+    return members.join(sizes, "low").select("vertex", F.col("low").alias("component"), "size")
