@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.operators.filters import pad_hour
+from trendlens.workspace import checkpoint_root
 
 
 def leaderboard_order(key: str, count: str = "count") -> list[Column]:
@@ -25,14 +26,19 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataF
     partition, ``monotonically_increasing_id`` counts rows in order, and the
     partition sizes give each partition its offset through a broadcast join.
     The broadcast side has exactly one row per partition of the sort, so its
-    size is bounded by the partition count, not by the data.  ``order`` must
-    be total (end with a unique key) so a recomputed partition numbers its
-    rows the same way.
+    size is bounded by the partition count, not by the data.  The numbered
+    rows are stored in the checkpoint folder first: a second sort may draw
+    other partition borders, so numbers and sizes must come from the same one.
     """
-    numbered = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
+    checkpoint_root(df.sparkSession)
+    numbered = (
+        df.orderBy(*order)
+        .select(
+            "*",
+            F.spark_partition_id().alias("_pid"),
+            F.monotonically_increasing_id().alias("_mid"),
+        )
+        .checkpoint()
     )
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
