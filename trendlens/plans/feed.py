@@ -9,7 +9,7 @@ from trendlens.operators import feed as ops
 from trendlens.operators import filters, tokens
 from trendlens.plans.ingest import ingest_feed
 from trendlens.schemas import INGESTED_POSTS_SCHEMA
-from trendlens.sources.tables import read_lines, spread_small_input, table_path
+from trendlens.sources.tables import read_lines, table_path
 from trendlens.workspace import new_run_dir
 
 LIVE_LANGUAGES = ("en",)
@@ -18,8 +18,8 @@ LATE_THRESHOLD_SECONDS = 3600
 
 
 def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed, spread over all cores when it arrives in fewer files than cores."""
-    return spread_small_input(read_lines(spark, table_path(data_dir, "feed_events")))
+    """The raw feed; file splits set the parallelism."""
+    return read_lines(spark, table_path(data_dir, "feed_events"))
 
 
 def parse_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,21 +41,3 @@ def read_posts(spark: SparkSession, source: str, fmt: str = "parquet", **options
 def read_lines(spark: SparkSession, source: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Delivered lines (raw feed or live text): line_id, received_at, value."""
     return read_table(spark, source, LINES_SCHEMA, fmt, **options)
-
-
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch input with fewer partitions than the session has cores.
-
-    Per-line JSON parsing costs far more than moving the line, so a feed that
-    arrives as one or two files is redistributed round-robin over all cores.
-    An input that already has that many partitions (any large table) is
-    returned unchanged: no shuffle is added at scale.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # a session without RDD access (Spark Connect): keep the input as it is
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target)
