@@ -31,9 +31,11 @@ def overwrite_result(
 
     ``partition_by`` lays the table out in one folder per value, so readers
     filtering on those columns skip the other folders; read it back with its
-    explicit schema so string values such as '07' stay strings.
+    explicit schema so string values such as '07' stay strings.  The whole
+    table is replaced, whatever overwrite mode the session sets.
     """
-    writer = df.write.format(fmt).options(**options).mode("overwrite")
+    writer = df.write.format(fmt).option("partitionOverwriteMode", "static")
+    writer = writer.options(**options).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(result_path(store, name))
