@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from trendlens.operators.rankings import leaderboard_order
 from trendlens.schemas import INGESTED_POSTS_SCHEMA, QUARANTINE_SCHEMA
 from trendlens.sources.streams import read_line_stream
 from trendlens.streaming import jobs
@@ -83,10 +84,11 @@ def live_hashtag_leaderboard(spark, data_dir, run_dir=None, source=None, max_fil
     def job(lines, run):
         return jobs.live_hashtag_leaderboard(lines, f"{run}/sink", f"{run}/checkpoint")
 
-    return _snapshot(
+    board = _snapshot(
         spark, data_dir, "feed_lines", "live-leaderboard", run_dir, source, max_files_per_trigger, job,
         LEADERBOARD_SCHEMA,
     )
+    return board.orderBy(*leaderboard_order("word"))  # files are read back in any order
 
 
 def live_top_hashtags(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
