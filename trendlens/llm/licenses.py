@@ -101,8 +101,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     ``scope`` is ``text`` for a whole text, ``block`` for a paragraph between
     blank lines and ``line`` for one line; ``part`` numbers blocks and lines
-    from 0.  Text that equals its only block, or a block its only line, is
-    reported once, in the widest scope.  Null and empty texts have no licence.
+    from 0.  Blocks are listed where a text has several, and so are lines; a
+    line that is a block of its own is found in both scopes.  Null and empty texts have no licence.
     The known texts are a fixed small table, so the hash join shuffles no
     document.
     """

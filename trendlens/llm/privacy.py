@@ -10,9 +10,7 @@ they can be removed along with it.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.words import row_key, whole_text
@@ -104,15 +102,14 @@ def _disclosing(found: DataFrame, docs: DataFrame) -> DataFrame:
         .groupBy("w.word", "w.beside")
         .agg(F.count(F.lit(1)).alias("together"))
     )
-    seen = Observation(f"words-{uuid.uuid4().hex}")
     words = (
         docs.select(F.explode(F.split(F.lower(whole_text()), r"\P{L}+")).alias("word"))
-        .observe(seen, F.count(F.lit(1)).alias("words"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("alone"))
+        .checkpoint()
     )
-    counted = near.where(F.col("together") >= LEAST_SUPPORT).join(words, "word").checkpoint()
-    total = max(seen.get.get("words") or 0, 1)
+    total = words.agg(F.sum("alone")).first()[0] or 1
+    counted = near.where(F.col("together") >= LEAST_SUPPORT).join(words, "word")
     kinds = near.groupBy("beside").agg((F.sum("together") / total).alias("chance"))
     # PMI = log(p(kind | word) / p(kind)), information content = -log p(kind).
     information = F.log2(F.least(F.col("together") / F.col("alone"), F.lit(1.0)) / F.col("chance"))

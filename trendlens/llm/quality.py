@@ -83,7 +83,7 @@ class Rule:
 def decide(rules: list[Rule]) -> Column:
     """The ordered rules as one conditional expression; the first rule that holds decides."""
     cases = " ".join(f"when {rule.sql} then {str(rule.keeps).lower()}" for rule in rules)
-    return F.expr(f"case {cases} else true end")
+    return F.expr(f"case {cases} else true end") if rules else F.lit(True)
 
 
 def _ratios(statistics: DataFrame) -> DataFrame:
