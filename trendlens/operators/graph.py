@@ -11,9 +11,7 @@ costs one round.  The loop ends when a round leaves the links as they were.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.workspace import checkpoint_root
@@ -43,13 +41,9 @@ def _small_step(links: DataFrame) -> DataFrame:
 
 def _store(links: DataFrame) -> tuple[DataFrame, tuple]:
     """The links written to the checkpoint folder, and a digest of the whole set."""
-    seen = Observation(f"links-{uuid.uuid4().hex}")
-    stored = links.observe(
-        seen,
-        F.count(F.lit(1)).alias("links"),
-        F.bit_xor(F.xxhash64("high", "low")).alias("digest"),
-    ).checkpoint()
-    return stored, (seen.get["links"], seen.get["digest"])
+    stored = links.checkpoint()
+    digest = stored.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+    return stored, tuple(digest)
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
