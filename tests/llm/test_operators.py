@@ -138,6 +138,29 @@ def test_repeated_passages_go(spark):
     }
 
 
+def test_passages_match_all_windows_where_paths_branch(spark):
+    pick = random.Random(6)
+    parts = [pick.choices("abcdef", k=pick.randint(3, 30)) for _ in range(8)]
+    texts = [sum(pick.choices(parts, k=pick.randint(0, 8)), []) for _ in range(60)]
+    texts += [["a"] * 40, ["a"] * 20, texts[5], [*texts[6], "end"]]
+    first = {}
+    for doc_id, words in enumerate(texts):
+        for at in range(len(words) - 4):
+            first.setdefault(tuple(words[at : at + 5]), doc_id)
+    want = {}
+    for doc_id, words in enumerate(texts):
+        gone = {
+            at + k
+            for at in range(len(words) - 4)
+            if first[tuple(words[at : at + 5])] < doc_id
+            for k in range(5)
+        }
+        want[doc_id] = " ".join(word for at, word in enumerate(words) if at not in gone)
+    docs = docs_of(spark, [" ".join(words) for words in texts])
+    got = passages.remove_repeated_passages(docs, passage_words=5).collect()
+    assert {row.doc_id: row.text for row in got} == want
+
+
 def test_passages_of_odd_rows(spark, odd):
     got = passages.remove_repeated_passages(odd).collect()
     assert len(got) == 7

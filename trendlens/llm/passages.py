@@ -1,4 +1,15 @@
-"""Removal of long word sequences that an earlier document already has."""
+"""Removal of long word sequences that an earlier document already has.
+
+Runs of words are the edges of a de Bruijn graph.  Where every source of an
+edge goes on with the same edge, and every source of that one comes from the
+first, the two belong to one nonbranching path, and all sources pass the whole
+path.  So only the two ends of each repeated path are joined back to the
+documents; the coordinates of the ends give the repeated span.
+
+Most text repeats nowhere.  The least digest among an edge's shorter runs, its
+anchor, depends on its words alone: an edge whose anchor occurs in a single
+document can't repeat, and takes no part in the graph.
+"""
 
 from __future__ import annotations
 
@@ -10,25 +21,135 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.llm.words import split_words, whole_text
+from trendlens.llm.words import row_key, split_words, whole_text
 
 PASSAGE_WORDS = 13
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+EDGES_AT_ONCE = 200_000
+EDGES = "edge long, doc_id long, row long, at long, before long, after long"
 
 
-def window_digests(text: str, size: int) -> np.ndarray:
-    """64-bit digests of all runs of ``size`` consecutive words, by their first word."""
+def word_digests(text: str) -> np.ndarray:
+    """64-bit digests of the text's words."""
     words = text.encode().split()
-    count = len(words) - size + 1
-    if count < 1:
-        return np.zeros(0, np.int64)
-    digests = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def run_digests(words: np.ndarray, size: int) -> np.ndarray:
+    """64-bit digests of all runs of ``size`` consecutive words, by their first word."""
+    count = max(0, len(words) - size + 1)
     total = np.zeros(count, np.uint64)
-    for at in range(size):
-        total = total * MULTIPLIER + digests[at : at + count]
+    for at in range(size if count else 0):
+        total = total * MULTIPLIER + words[at : at + count]
     return (total ^ (total >> np.uint64(29))).view(np.int64)
 
 
+def anchors(words: np.ndarray, size: int) -> np.ndarray:
+    """For each run of ``size`` words the least digest of the runs half as long within it."""
+    shorter = run_digests(words, (size + 1) // 2)
+    count = max(0, len(words) - size + 1)
+    least = shorter[:count].copy()
+    for at in range(1, size // 2 + 1):
+        np.minimum(least, shorter[at : at + count], out=least)
+    return least
+
+
+def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
+    """(row, anchors): of each text the anchors that documents with other ids have too."""
+
+    @F.pandas_udf("array<long>")
+    def own(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([np.unique(anchors(word_digests(text), size)) for text in batch])
+
+    every = texts.select("doc_id", "row", F.explode(own("text")).alias("anchor"))
+    shared = (
+        every.groupBy("anchor")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last")
+        .select("anchor")
+    )
+    return (
+        every.select("row", "anchor")
+        .join(shared, "anchor")
+        .groupBy("row")
+        .agg(F.collect_set("anchor").alias("anchors"))
+    )
+
+
+def _edges(texts: DataFrame, size: int) -> DataFrame:
+    """Runs of words that may repeat, with their place and the words on either side."""
+
+    def columns(doc_id: int, row: int, text: str, shared: np.ndarray) -> list[np.ndarray]:
+        words = word_digests(text)
+        at = np.flatnonzero(np.isin(anchors(words, size), shared))
+        around = np.r_[np.uint64(0), words, np.uint64(0)].view(np.int64)
+        own = np.full(at.size, doc_id), np.full(at.size, row)
+        return [run_digests(words, size)[at], *own, at, around[at], around[at + size + 1]]
+
+    def table(held: list[list[np.ndarray]]) -> pd.DataFrame:
+        names = ["edge", "doc_id", "row", "at", "before", "after"]
+        return pd.DataFrame({name: np.concatenate(own) for name, *own in zip(names, *held, strict=True)})
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held, count = [], 0
+            for text in batch.itertuples(index=False):
+                held.append(columns(*text))
+                count += held[-1][0].size
+                if count > EDGES_AT_ONCE:
+                    yield table(held)
+                    held, count = [], 0
+            if held:
+                yield table(held)
+
+    found = texts.join(_shared_anchors(texts, size), "row")
+    return found.select("doc_id", "row", "text", "anchors").mapInPandas(cut, EDGES)
+
+
+def _path_ends(edges: DataFrame) -> DataFrame:
+    """(edge, first_id, opens, closes): the ends of nonbranching paths that several ids share."""
+    repeated = (
+        edges.groupBy("edge")
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.max("doc_id").alias("last_id"),
+            F.min_by("row", "doc_id").alias("row"),
+            F.min_by("at", "doc_id").alias("at"),
+            (F.min("before") == F.max("before")).alias("one_before"),
+            (F.min("after") == F.max("after")).alias("one_after"),
+        )
+        .where("first_id < last_id")
+    )
+    # Edges of one path have the same sources, so they are neighbours in the first.
+    source = Window.partitionBy("first_id", "row").orderBy("at", "edge")
+    follows = (F.lag("at").over(source) == F.col("at") - 1) & F.lag("one_after").over(source)
+    leads = (F.lead("at").over(source) == F.col("at") + 1) & F.lead("one_before").over(source)
+    return repeated.select(
+        "edge",
+        "first_id",
+        (~F.coalesce(follows & F.col("one_before"), F.lit(False))).alias("opens"),
+        (~F.coalesce(leads & F.col("one_after"), F.lit(False))).alias("closes"),
+    ).where("opens or closes")
+
+
+def repeated_spans(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """(row, starts, stops): first and last edges of the paths that an earlier id has too."""
+    texts = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", row_key().alias("row"), "text"
+    )
+    edges = _edges(texts, passage_words)
+    ends = edges.select("edge", "doc_id", "row", "at").join(_path_ends(edges), "edge")
+    return (
+        ends.where("doc_id > first_id")
+        .groupBy("row")
+        .agg(
+            F.sort_array(F.collect_set(F.when(F.col("opens"), F.col("at")))).alias("starts"),
+            F.sort_array(F.collect_set(F.when(F.col("closes"), F.col("at")))).alias("stops"),
+        )
+    )
+
+
 def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """(doc_id, text, n_words, n_removed): documents without passages of earlier ones.
 
@@ -38,40 +159,19 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS
     is left alone, as are rows without an id; null and empty texts have no
     words.
     """
-
-    @F.pandas_udf("array<long>")
-    def edges(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([window_digests(text, passage_words) for text in texts])
-
-    # Rows that share an id are told apart by 32 bits of their text's digest.
-    mark = F.shiftleft(F.xxhash64("text"), 32)
-    windows = (
-        docs.where("doc_id is not null and text is not null")
-        .select("doc_id", mark.alias("mark"), F.posexplode(edges("text")).alias("at", "edge"))
-        .select("edge", "doc_id", F.col("mark").bitwiseOR(F.col("at")).alias("place"))
-    )
-    earlier = Window.partitionBy("edge").orderBy("doc_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    covered = (
-        windows.withColumn("first_id", F.first("doc_id").over(earlier))
-        .where("doc_id > first_id")
-        .groupBy("doc_id", F.shiftright("place", 32).alias("mark"))
-        .agg(F.collect_list(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("starts"))
-    )
     gone = F.expr(
-        f"array_distinct(flatten(transform(starts, at -> sequence(at, at + {passage_words - 1}))))"
-    )
-    words = docs.select(
-        "doc_id", F.shiftright(mark, 32).alias("mark"), split_words(whole_text()).alias("words")
+        f"""array_distinct(flatten(zip_with(starts, stops,
+              (start, stop) -> sequence(int(start), int(stop) + {passage_words - 1}))))"""
     )
+    spans = repeated_spans(docs, passage_words).select("row", gone.alias("gone"))
     kept = F.expr(
         """if(gone is null, words, transform(
              array_except(sequence(0, size(words) - 1), gone), at -> words[at]))"""
     )
     return (
-        words.join(covered.select("doc_id", "mark", gone.alias("gone")), ["doc_id", "mark"], "left")
+        docs.select("doc_id", row_key().alias("row"), whole_text().alias("text"))
+        .join(spans, "row", "left")
+        .select("doc_id", "gone", split_words(F.col("text")).alias("words"))
         .select("doc_id", F.size("words").cast("long").alias("n_words"), kept.alias("kept"))
         .select(
             "doc_id",
