@@ -62,7 +62,8 @@ def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             yield pd.Series([np.unique(anchors(word_digests(text), size)) for text in batch])
 
-    every = texts.select("doc_id", "row", F.explode(own("text")).alias("anchor"))
+    named = texts.where("doc_id is not null")
+    every = named.select("doc_id", "row", F.explode(own("text")).alias("anchor"))
     shared = (
         every.groupBy("anchor")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -93,6 +94,7 @@ def _edges(texts: DataFrame, size: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[batch["anchors"].notna()].astype({"doc_id": "int64"})
             held, count = [], 0
             for text in batch.itertuples(index=False):
                 held.append(columns(*text))
@@ -103,7 +105,7 @@ def _edges(texts: DataFrame, size: int) -> DataFrame:
             if held:
                 yield table(held)
 
-    found = texts.join(_shared_anchors(texts, size), "row")
+    found = texts.join(_shared_anchors(texts, size), "row", "left")
     return found.select("doc_id", "row", "text", "anchors").mapInPandas(cut, EDGES)
 
 
@@ -133,11 +135,11 @@ def _path_ends(edges: DataFrame) -> DataFrame:
     ).where("opens or closes")
 
 
-def repeated_spans(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """(row, starts, stops): first and last edges of the paths that an earlier id has too."""
-    texts = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", row_key().alias("row"), "text"
-    )
+def repeated_spans(texts: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """(row, starts, stops): first and last edges of the paths that an earlier id has too.
+
+    ``texts`` holds doc_id, row (a key that equal rows share) and text, not null.
+    """
     edges = _edges(texts, passage_words)
     ends = edges.select("edge", "doc_id", "row", "at").join(_path_ends(edges), "edge")
     return (
@@ -163,14 +165,15 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS
         f"""array_distinct(flatten(zip_with(starts, stops,
               (start, stop) -> sequence(int(start), int(stop) + {passage_words - 1}))))"""
     )
-    spans = repeated_spans(docs, passage_words).select("row", gone.alias("gone"))
+    # Both joins on ``row`` read the same columns, so the texts are shuffled once.
+    texts = docs.select("doc_id", row_key().alias("row"), whole_text().alias("text"))
+    spans = repeated_spans(texts, passage_words).select("row", gone.alias("gone"))
     kept = F.expr(
         """if(gone is null, words, transform(
              array_except(sequence(0, size(words) - 1), gone), at -> words[at]))"""
     )
     return (
-        docs.select("doc_id", row_key().alias("row"), whole_text().alias("text"))
-        .join(spans, "row", "left")
+        texts.join(spans, "row", "left")
         .select("doc_id", "gone", split_words(F.col("text")).alias("words"))
         .select("doc_id", F.size("words").cast("long").alias("n_words"), kept.alias("kept"))
         .select(
