@@ -11,9 +11,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Repeated keys are valid JSON; the last one counts.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 NUMERIC_TYPE = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
+def parse_object(text: Column) -> Column:
+    """The text as a variant if it is one JSON object and nothing else, else NULL.
+
+    The parser stops after the first value, so the text is read as the first
+    of two array elements, the other being its own hash: anything behind the
+    object breaks the array or moves the hash.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    # Only text that opens with '{' can be an object; everything else is not parsed.
+    return F.when(text.rlike(r"^[ \t\n\r]*\{"), pair)
+
+
+def only_element(pair: Column, text: Column) -> Column:
+    """The object of a :func:`parse_object` result; NULL if the text held more."""
+    alone = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(alone, field(pair, "$[0]"))
+
+
 def field(doc: Column, path: str) -> Column:
     """The variant at ``path`` (``$.a.b``); NULL when absent."""
     return F.try_variant_get(doc, path, "variant")
@@ -46,6 +66,23 @@ def as_text(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "string")
 
 
+def as_written(doc: Column, text: Column, name: str) -> Column:
+    """Top-level scalar ``name`` as text, a number exactly as the JSON text writes it.
+
+    A variant keeps whole numbers only; the written form of any other is the
+    last literal under that name in ``text`` which has the same value.
+    """
+    value = field(doc, f"$.{name}")
+    plain = as_text(doc, f"$.{name}")
+    number = F.try_variant_get(value, "$", "double")
+    literals = F.regexp_extract_all(
+        text, F.lit(rf'(?<!\\)"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'), 1
+    )
+    same = F.filter(literals, lambda literal: literal.try_cast("double") == number)
+    written = F.coalesce(F.try_element_at(same, F.lit(-1)), plain)
+    return F.when(json_type(value).rlike("^(FLOAT|DOUBLE|DECIMAL)"), written).otherwise(plain)
+
+
 def as_json_text(value: Column) -> Column:
     """The JSON text of a variant; NULL for absent or JSON null."""
     return F.when(~is_null_or_absent(value), F.to_json(value))

@@ -68,9 +68,9 @@ def _field_columns(obj: Column, value: Column) -> dict[str, Column]:
     user_is_container = J.is_container(user)
     return {
         "_is_object": obj.isNotNull(),
-        "id_str": J.as_text(obj, "$.id_str"),
-        "text": J.as_text(obj, "$.text"),
-        "created_at": J.as_text(obj, "$.created_at"),
+        "id_str": J.as_written(obj, value, "id_str"),
+        "text": J.as_written(obj, value, "text"),
+        "created_at": J.as_written(obj, value, "created_at"),
         # An object or array is copied from the line in its own key order,
         # compacted; a scalar is written as JSON (a string keeps its quotes).
         "user": F.when(user_is_container, F.get_json_object(value, "$.user")).otherwise(J.as_json_text(user)),
@@ -79,8 +79,8 @@ def _field_columns(obj: Column, value: Column) -> dict[str, Column]:
         "full_name": J.as_text(obj, "$.place.full_name"),
         "place_type": J.as_text(obj, "$.place.place_type"),
         "full_text": J.as_text(obj, "$.extended_tweet.full_text"),
-        **{c: J.as_text(obj, f"$.{c}") for c in COUNTERS},
-        "lang": J.as_text(obj, "$.lang"),
+        **{c: J.as_written(obj, value, c) for c in COUNTERS},
+        "lang": J.as_written(obj, value, "lang"),
         "lon": J.as_double_if_numeric(obj, "$.lon"),
         "lat": J.as_double_if_numeric(obj, "$.lat"),
         "_id_str_ok": J.is_string(J.field(obj, "$.id_str")),
@@ -100,9 +100,10 @@ def parse_feed(lines: DataFrame, fields: Iterable[str] | None = None) -> DataFra
     object gets NULL in every parsed column; nothing raises.
     """
     value = F.col("value")
-    # Only text that opens with '{' can be an object; everything else is not parsed.
-    doc = F.when(value.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(value))
-    with_doc = lines.select("line_id", "received_at", "value", doc.alias(_DOC))
+    lines.sparkSession.conf.set(J.REPEATED_KEYS, "true")
+    with_pair = lines.select("line_id", "received_at", "value", J.parse_object(value).alias("_pair"))
+    doc = J.only_element(F.col("_pair"), value).alias(_DOC)
+    with_doc = with_pair.select("line_id", "received_at", "value", F.inline(F.array(F.struct(doc))))
     columns = _field_columns(F.col(_DOC), value)
     wanted = set(columns) if fields is None else {"_is_object", *fields}
     # The generator keeps later filters on these columns above the parse:
@@ -112,25 +113,12 @@ def parse_feed(lines: DataFrame, fields: Iterable[str] | None = None) -> DataFra
     return with_doc.select("line_id", "received_at", "value", F.inline(F.array(parsed)))
 
 
-# Top-level scalar fields read as literal JSON text (a number keeps its written
-# form, 13.0 stays '13.0'); every field is a string, so no value can mismatch.
-_LITERAL_FIELDS = ("id_str", "text", "created_at", *COUNTERS, "lang")
-_LITERAL_SCHEMA = ", ".join(f"{c} STRING" for c in _LITERAL_FIELDS)
-
-
 def parse_events(lines: DataFrame) -> DataFrame:
     """Raw feed lines as typed columns under one fixed schema (see PARSED_EVENT_SCHEMA).
 
-    Scalar fields hold a string's content or a number's literal text as
-    written; the enrichment path reads the same fields from the variant,
-    where only the integer prefix of a counter matters.
+    Scalar fields hold a string's content or a number's literal text as written.
     """
-    literal = F.from_json(F.col("value"), _LITERAL_SCHEMA)
-    from_variant = [c for c in PARSED_COLUMNS if c != "line_id" and c not in _LITERAL_FIELDS]
-    parsed = parse_feed(lines, from_variant).withColumn("_literal", F.when(F.col("_is_object"), literal))
-    return parsed.select(
-        *[F.col(f"_literal.{c}").alias(c) if c in _LITERAL_FIELDS else F.col(c) for c in PARSED_COLUMNS]
-    )
+    return parse_feed(lines, [c for c in PARSED_COLUMNS if c != "line_id"]).select(*PARSED_COLUMNS)
 
 
 def reject_reason() -> Column:

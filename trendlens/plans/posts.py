@@ -7,6 +7,8 @@ folder and return what they stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,6 +133,20 @@ def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Leaderboards ----------------------------------------------------------------
+#
+# With a ``store`` they read the tables of the report that ran there.
+
+
+def _reported(
+    table: str,
+    count: Callable[[SparkSession, str], DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None,
+) -> DataFrame:
+    """The report's stored ``table``; counted from the posts if the report has not run."""
+    stored = report.stored_table(spark, store, table) if store else None
+    return count(spark, data_dir) if stored is None else stored
 
 
 def ranked_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,29 +154,29 @@ def ranked_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.rank_counts(hashtag_counts(spark, data_dir), "hashtag")
 
 
-def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_words(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """(word, count, rank): the ten most frequent words."""
-    return rankings.top_words(word_counts(spark, data_dir), TOP_K)
+    return rankings.top_words(_reported("words", word_counts, spark, data_dir, store), TOP_K)
 
 
-def top_important_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_important_words(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """(word, count, rank): the ten most frequent important words."""
-    return rankings.top_important_words(important_word_counts(spark, data_dir), TOP_K)
+    return rankings.top_important_words(_reported("important_words", important_word_counts, spark, data_dir, store), TOP_K)
 
 
-def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_hashtags(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """(hashtag, count, rank): the ten most used stored hashtags."""
-    return rankings.top_hashtags(hashtag_counts(spark, data_dir), TOP_K)
+    return rankings.top_hashtags(_reported("hashtags", hashtag_counts, spark, data_dir, store), TOP_K)
 
 
-def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_locations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """(location, count, rank): the ten busiest places, NULL competing."""
-    return rankings.top_locations(location_counts(spark, data_dir), TOP_K)
+    return rankings.top_locations(_reported("locations", location_counts, spark, data_dir, store), TOP_K)
 
 
-def top_emojis(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_emojis(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """(emoji, count, rank): the ten most frequent emoji."""
-    return rankings.top_emojis(emoji_counts(spark, data_dir), TOP_K)
+    return rankings.top_emojis(_reported("emojis", emoji_counts, spark, data_dir, store), TOP_K)
 
 
 def top_hashtags_for_hour(spark: SparkSession, data_dir: str, hour: int | str = DEFAULT_HOUR) -> DataFrame:
@@ -175,9 +191,9 @@ def top_hashtags_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_hashtags_per_hour(hashtag_counts_by_hour(spark, data_dir), TOP_K_PER_HOUR)
 
 
-def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_timeline(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """(hour, minute, count, position): posts per minute in clock order."""
-    return rankings.activity_timeline(time_counts(spark, data_dir))
+    return rankings.activity_timeline(_reported("times", time_counts, spark, data_dir, store))
 
 
 def top_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

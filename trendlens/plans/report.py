@@ -82,17 +82,22 @@ def build_trend_report(
     return read_averages(spark, store, fmt)
 
 
-def read_averages(spark: SparkSession, store: str, fmt: str = "parquet") -> DataFrame:
-    """The stored mean-count row of the last report run; no row if the report never ran there."""
-    schema = REPORT_SCHEMAS["average_counts"]
+def stored_table(spark: SparkSession, store: str, name: str, fmt: str = "parquet") -> DataFrame | None:
+    """Table ``name`` of the last report run; None if the report never ran there."""
     try:
-        stored = read_result(spark, store, "average_counts", schema, fmt)
+        stored = read_result(spark, store, name, REPORT_SCHEMAS[name], fmt)
         stored.schema  # resolves the path now, so a missing table is seen here
         return stored
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def read_averages(spark: SparkSession, store: str, fmt: str = "parquet") -> DataFrame:
+    """The stored mean-count row of the last report run; no row if the report never ran there."""
+    stored = stored_table(spark, store, "average_counts", fmt)
+    return spark.createDataFrame([], REPORT_SCHEMAS["average_counts"]) if stored is None else stored
 
 
 def stored_top(spark: SparkSession, store: str, table: str, k: int = 10, fmt: str = "parquet") -> DataFrame:
