@@ -205,6 +205,23 @@ def test_toxicity_tolerates_inserted_characters():
     assert exact > 0.5 and gapped > 0.5
 
 
+def test_toxicity_learns_rare_word_families_that_stray_into_clean_texts():
+    # Made-up texts: a frequent insult of one language, and a root with many endings of another.
+    pick = random.Random(7)
+    words = ["river", "stone", "morning", "window", "garden", "letter", "travel", "music"]
+    others = ["fenster", "wasser", "strasse", "himmel", "garten", "musik", "reise", "brief"]
+    family = [f"zwackol{end}" for end in ("en", "ung", "ist", "er", "bar", "los", "haft", "ie")]
+    texts = [" ".join(pick.choices(words, k=60)) for _ in range(300)]
+    texts += [" ".join([*pick.choices(words, k=60), "blockhead"]) for _ in range(100)]
+    texts += [" ".join(pick.choices(others, k=60)) for _ in range(270)]
+    texts += [" ".join([*pick.choices(others, k=300), pick.choice(family)]) for _ in range(30)]
+    texts += [" ".join([*pick.choices(others, k=60), *pick.choices(family, k=3)]) for _ in range(40)]
+    model = toxicity.fit_toxicity(texts, [0] * 300 + [1] * 100 + [0] * 300 + [1] * 40)
+    prose = " ".join(others * 8)
+    many, stray = model.score([f"{prose} {' '.join(family[:3])}", f"{prose * 5} {family[0]}"], {})
+    assert many > 0.5 > stray
+
+
 def test_toxicity_without_both_labels():
     assert toxicity.fit_toxicity([], []).score(["any text", ""], {}) == pytest.approx([0, 0], abs=1e-5)
 
