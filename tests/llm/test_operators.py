@@ -205,6 +205,17 @@ def test_toxicity_tolerates_inserted_characters():
     assert exact > 0.5 and gapped > 0.5
 
 
+def test_toxicity_finds_one_insult_with_an_inserted_letter_or_digit():
+    # Made-up sentences; "blockhead" and "nitwit" stand for any insults.
+    pick = random.Random(2)
+    words = ["river", "stone", "morning", "window", "garden", "letter", "travel", "music"]
+    plain = [" ".join(pick.choices(words, k=12)) + "." for _ in range(200)]
+    toxic = [f"{text} {insult} {text}" for text in plain[:40] for insult in ("blockhead", "nitwit")]
+    model = toxicity.fit_toxicity([*plain, *toxic], [0] * 200 + [1] * 80)
+    altered = ["blo7ckhead", "block0head", "blockxhead", "ni1twit", "nitw3it", "nitewit"]
+    assert min(model.score([f"what a {word} by the river" for word in altered], {})) > 0.5
+
+
 def test_toxicity_learns_rare_word_families_that_stray_into_clean_texts():
     # Made-up texts: a frequent insult of one language, and a root with many endings of another.
     pick = random.Random(7)

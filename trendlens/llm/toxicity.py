@@ -17,9 +17,9 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from trendlens.llm.words import whole_text
 
 SUBSEQUENCE = 3
-DECAY = 0.95
+DECAY = 0.99
 POWER = 3  # of the normalised word kernel: keeps chance likeness of many words small
 LANDMARKS = 96  # at most; room for the insults of several languages
 COMMON_EXCESS = 2.2  # of toxic texts with a word; some words reach it by chance
@@ -203,16 +203,15 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, flo
     return fit[:-1], float(fit[-1])
 
 
-def _landmarks(seen: dict[int, Counter], share: float) -> list[str]:
-    """Words of toxic texts whose family of similar words is in more of them than chance puts there."""
-    excess = Counter(
-        {
-            word: (count - share * (count + seen[0][word]))
-            / np.sqrt(share * (count + seen[0][word]) + 1)
-            for word, count in seen[1].items()
-        }
-    )
-    leading = [(word[:WINDOW], value) for word, value in excess.most_common(4 * LANDMARKS) if value > 0]
+def _landmarks(vocabulary: list[str], seen: np.ndarray, share: float) -> list[str]:
+    """Words of toxic texts whose family of similar words is in more of them than chance puts there.
+
+    ``seen`` counts the clean and the toxic texts with each word.
+    """
+    every = seen.sum(axis=0)
+    excess = (seen[1] - share * every) / np.sqrt(share * every + 1)
+    order = (at for at in np.argsort(-excess, kind="stable") if len(vocabulary[at]) > 2)
+    leading = [(vocabulary[at][:WINDOW], excess[at]) for at in islice(order, 4 * LANDMARKS) if excess[at] > 0]
     if not leading:
         return ["none"]
     words, values = [word for word, _ in leading], np.array([value for _, value in leading])
@@ -244,21 +243,26 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
     if not 0 < labels.sum() < len(labels):
         share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-6, 1 - 1e-6))
         return ToxicityModel(["none"], np.zeros(1), 1.0, np.zeros(2), float(np.log(share / (1 - share))))
-    split = [[words for words in sentences(text)] or [[]] for text in texts]
-    seen = {0: Counter(), 1: Counter()}
-    for text, label in zip(split, toxic, strict=True):
-        seen[int(label)].update({word for words in text for word in words if len(word) > 2})
-    landmarks = _landmarks(seen, labels.mean())
-
-    vocabulary = sorted({word for text in split for words in text for word in words})
-    place = {word: at for at, word in enumerate(vocabulary)}
+    place: dict[str, int] = {}  # words become numbers at once, which take little memory
+    words_of, lengths = [], []
+    for text in texts:
+        split = list(sentences(text)) or [[]]
+        lengths.append(len(split))
+        words_of += [
+            np.array([place.setdefault(word, len(place)) for word in words], np.int32)
+            for words in split
+        ]
+    starts = np.cumsum([0, *lengths[:-1]])
+    vocabulary, seen = list(place), np.zeros((2, len(place)), np.int32)
+    for start, length, label in zip(starts, lengths, toxic, strict=True):
+        seen[int(label), np.unique(np.concatenate(words_of[start : start + length]))] += 1
+    landmarks = _landmarks(vocabulary, seen, labels.mean())
+
     likeness = word_likeness([word[:WINDOW] for word in vocabulary], landmarks)
-    in_clean = np.array([seen[0][word] for word in vocabulary])
-    in_toxic = np.array([seen[1][word] for word in vocabulary])
-    insult = in_clean @ (likeness > DISTANT) <= STRAYS * (in_toxic @ (likeness > DISTANT))
+    word, mark = np.nonzero(likeness > DISTANT)
+    clean_with, toxic_with = (np.bincount(mark, own[word], len(landmarks)) for own in seen)
+    insult = clean_with <= STRAYS * toxic_with
     weights = np.zeros(len(landmarks))
-    words_of = [[place[word] for word in words] for text in split for words in text]
-    starts = np.cumsum([0, *(len(text) for text in split[:-1])])
     if insult.any():
         insults = [word for word, alone in zip(landmarks, insult, strict=True) if alone]
         values, axes = np.linalg.eigh(word_likeness(insults, insults).astype(float))
@@ -266,13 +270,14 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
         to_insults = likeness[:, insult]
         rows = np.array([to_insults[own].sum(axis=0) for own in words_of]) @ nystrom
         close = np.array([to_insults[own].max(initial=0) for own in words_of]) > CLOSE
-        of_toxic = np.repeat(labels == 1, [len(text) for text in split])
+        of_toxic = np.repeat(labels == 1, lengths)
         use = ~of_toxic | close
         signs = np.where((of_toxic & close)[use], 1.0, -1.0)
         weights[insult] = nystrom @ _fit_svm(rows[use], signs)[:-1]
     else:
         insults = []
-    margins, suspect = likeness @ weights, likeness.max(axis=1) > CLOSE
+    margins = likeness @ weights.astype(np.float32)
+    suspect = likeness.max(axis=1) > CLOSE
     worst = np.maximum.reduceat([margins[own].sum() for own in words_of], starts)
     suspects = np.add.reduceat([suspect[own].sum() for own in words_of], starts)
     sizes = np.add.reduceat([len(own) for own in words_of], starts)
