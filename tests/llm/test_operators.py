@@ -250,6 +250,31 @@ def test_licence_spellings_share_a_digest(spark, odd):
     assert licenses.find_licenses(odd).count() == 0
 
 
+def test_whole_licence_texts_are_found(spark):
+    stored = {spdx: text for spdx, text in reversed(licenses.full_texts())}
+    names = sorted(stored)
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "BSD-3-Clause"} < set(names)
+    texts = [f"Copyright 2021 Some Author\n\n{stored[name]}" for name in names]
+    # A made-up holder in place of the general words.
+    texts.append(stored["BSD-3-Clause"].replace("the copyright holder nor", "Some Company nor"))
+    more = spark.createDataFrame([("Own-1.0", "Do as you like.")], "license string, text string")
+    docs = docs_of(spark, [*texts, "do as you  like"])
+    found = licenses.find_licenses(docs, more).where("scope = 'text'").collect()
+    assert {(row.doc_id, row.license) for row in found} == set(enumerate([*names, "BSD-3-Clause", "Own-1.0"]))
+
+
+def test_every_known_licence_text_has_a_telling_word(spark):
+    known = spark.createDataFrame([*licenses.TEXTS, *licenses.full_texts()], "license string, words string")
+    assert known.where(~licenses.canonical(known.words).rlike(licenses.TELLING)).count() == 0
+
+
+def test_licences_are_compared_in_canonical_form_only(spark):
+    holders = "\n".join(f"Copyright (c) {1990 + i % 30} Made-up Author {i}" for i in range(200))
+    docs = docs_of(spark, [f"{holders}\n{licenses.MIT}", "Released under Creative Commons Attribution 4.0"])
+    found = licenses.find_licenses(docs).where("scope = 'text'").collect()
+    assert {(row.doc_id, row.license) for row in found} == {(0, "MIT"), (1, "CC-BY-4.0")}
+
+
 def test_private_spans_and_redaction(spark, odd):
     # Made-up contact data.
     text = "é ann@mail.example.com, 10.0.0.300 or 10.0.0.3; +1 (555) 010-9999; 4111 1111 1111 1111"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,11 +74,18 @@ TEXTS = [
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx, _ in NAMES),
 ]
 
-# Equivalent spellings, applied in turn to lower-cased text: copyright lines
-# and articles go, spelling variants become one, punctuation becomes a space.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"  # advice on how to apply the licence may follow
+
+# Equivalent spellings, applied in turn to lower-cased text: copyright lines,
+# item numbers and articles go, names of holders and spelling variants become
+# one, punctuation becomes a space.
 EQUIVALENTS = [
     (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*\b\d{4}\b[^\n]*$", " "),
     (r"(?m)^[^\p{L}\p{N}\n]*all rights reserved\W*$", " "),
+    (r"(?m)(?:^|(?<=[.;:]\s))[ \t]*\(?\d{1,2}[.)]\s+", " "),
+    (r"\bneither the names? [^.;]{1,200}?\snor\s+the\s+names\s+of\s", "neither holder nor names of "),
+    (r"\bprovided\s+by\s+(?:the\s+)?[^.;]{1,200}?\sand\s+contributors\s", "provided by holders and contributors "),
+    (r"\bshall\s+(?:the\s+)?[^.;]{1,200}?\sor\s+contributors\s", "shall holder or contributors "),
     (r"\blicence", "license"),
     (r"\bsub-license", "sublicense"),
     (r"\bnon-infringement", "noninfringement"),
@@ -87,6 +96,10 @@ EQUIVALENTS = [
     (r"\b(?:the|gnu) ", ""),
 ]
 
+# Each known text has one of these words in every spelling with its canonical
+# form, so texts without them need not be brought into that form.
+TELLING = r"(?i)licen[sc]e|permission|permitted|(?<![\p{L}\p{N}])cc|creative commons"
+
 
 def canonical(text: Column) -> Column:
     """The text as its licence digest sees it."""
@@ -96,15 +109,26 @@ def canonical(text: Column) -> Column:
     return F.trim(out)
 
 
-def find_licenses(docs: DataFrame) -> DataFrame:
+def full_texts() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of the stored licences, also without what follows their terms."""
+    found = []
+    for file in files("trendlens.llm").joinpath("license_texts").iterdir():
+        if file.name.endswith(".txt"):
+            text, spdx = file.read_text(encoding="utf-8"), file.name.removesuffix(".txt")
+            terms, end, _ = text.partition(END_OF_TERMS)
+            found += [(spdx, text), (spdx, terms), (spdx, terms + end)]
+    return found
+
+
+def find_licenses(docs: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """(doc_id, scope, part, license): known licences that a text, block or line consists of.
 
     ``scope`` is ``text`` for a whole text, ``block`` for a paragraph between
     blank lines and ``line`` for one line; ``part`` numbers blocks and lines
     from 0.  Blocks are listed where a text has several, and so are lines; a
     line that is a block of its own is found in both scopes.  Null and empty texts have no licence.
-    The known texts are a fixed small table, so the hash join shuffles no
-    document.
+    ``texts`` (license, text) adds further licence texts to the known ones.
+    These are a small table, so the hash join shuffles no document.
     """
     parts = F.expr(
         r"""transform(array(split(text, '\n[ \t\r]*\n')), blocks -> transform(
@@ -115,17 +139,22 @@ def find_licenses(docs: DataFrame) -> DataFrame:
               if(size(lines) > 1, transform(lines, (b, i) ->
                  struct('line' as scope, i as part, b as words)), array())))[0])[0]"""
     )
-    longest = max(len(text) for _, text in TEXTS) * 2  # copyright lines and spacing included
+    known = docs.sparkSession.createDataFrame(
+        [*TEXTS, *full_texts()], "license string, words string"
+    )
+    if texts is not None:
+        known = known.union(texts.where("text is not null").select("license", "text"))
     known = (
-        docs.sparkSession.createDataFrame(TEXTS, "license string, words string")
+        known.where(canonical(F.col("words")) != "")
         .select("license", F.sha2(canonical(F.col("words")), 256).alias("digest"))
         .distinct()
     )
+    possible = F.col("words").rlike(TELLING) if texts is None else F.lit(True)
     return (
         docs.where("text is not null")
         .select("doc_id", F.explode(parts).alias("p"))
         .select("doc_id", "p.scope", "p.part", "p.words")
-        .where((F.length("words") <= longest) & F.col("words").rlike(r"(?i)licen[sc]e|permission|\bcc"))
+        .where(possible)
         .select("doc_id", "scope", "part", F.sha2(canonical(F.col("words")), 256).alias("digest"))
         .join(F.broadcast(known), "digest")
         .select("doc_id", "scope", "part", "license")
