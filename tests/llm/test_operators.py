@@ -114,6 +114,17 @@ def test_one_document_of_each_group_stays(spark, odd):
     ]
 
 
+def test_null_and_repeated_ids_lose_no_other_document(spark):
+    item = "the quick brown fox jumps over the lazy dog while seven wizards watch"
+    texts = [item, "a text about rivers and stones", "some letters on music and travel"]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    for doc_id in (None, 4):
+        docs = spark.createDataFrame([(doc_id, text) for text in texts], "doc_id long, text string")
+        kept = decontamination.remove_contaminated(docs, benchmark).collect()
+        assert sorted(row.text for row in kept) == sorted(texts[1:])
+        assert sorted(row.text for row in simhash.keep_one_per_group(docs).collect()) == sorted(texts)
+
+
 def test_repeated_line_windows_go(spark):
     first, second = "a\nb\nc\nd\ne", "x\nb\nc\nd\ne\ny\nb\nc"
     got = lines.remove_repeated_lines(docs_of(spark, [first, second])).collect()

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.words import row_key
+
 ERROR_RATE = 0.05
 LEAST_CHARACTERS = 20
 BLOCK_CHARACTERS = 5_000_000  # of benchmark text searched in one pass over the documents
@@ -127,5 +129,6 @@ def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE
 ) -> DataFrame:
     """``docs`` without the documents in which a benchmark item occurs."""
-    found = find_benchmark_items(docs, benchmark, error_rate).select(F.col("doc_id").alias("hit"))
-    return docs.join(found.distinct(), F.col("doc_id").eqNullSafe(F.col("hit")), "left_anti")
+    rows = docs.select(row_key().alias("doc_id"), "text")  # ids may be null or repeat
+    found = find_benchmark_items(rows, benchmark, error_rate).select(F.col("doc_id").alias("hit"))
+    return docs.join(found.distinct(), row_key() == F.col("hit"), "left_anti")

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.words import row_key
 from trendlens.operators.graph import connected_components
 from trendlens.workspace import checkpoint_root
 
@@ -148,17 +149,24 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the least id stays.
 
-    Of rows that repeat an id one stays.  Rows without an id stay unless
-    their fingerprint belongs to a document with one; equal texts among them
-    count once.
+    Rows without an id come last.  Rows that share an id but not their text
+    are documents of their own; of rows that repeat both one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where("component_id is null or doc_id = component_id").select(
-        F.col("doc_id").alias("kept_id")
+    groups = near_duplicate_groups(
+        docs.select(row_key().alias("doc_id"), "text"), shingle_words, max_bits
+    ).select(F.col("doc_id").alias("row"), "component_id")
+    ids = docs.select(row_key().alias("row"), "doc_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = (
+        groups.distinct()
+        .join(ids, "row")
+        .groupBy("component_id")
+        .agg(F.min_by("row", order).alias("kept_row"))
+        .select("kept_row")
     )
     return (
-        docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-        .withColumn("unnamed", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-        .dropDuplicates(["doc_id", "unnamed"])
-        .drop("unnamed")
+        docs.withColumn("row_of_group", row_key())
+        .join(kept, F.col("row_of_group") == F.col("kept_row"), "left_semi")
+        .dropDuplicates(["row_of_group"])
+        .drop("row_of_group")
     )
