@@ -1,19 +1,22 @@
 """The corpus operators applied to whole tables of a data folder.
 
 Each function takes (spark, data_dir); ``data_dir`` holds ``documents``,
-``labels`` and ``benchmark`` as Parquet tables.  The tokenizer folder is named
+``embeddings``, ``labels`` and ``benchmark`` as Parquet tables.  The tokenizer folder is named
 by the environment variable TOKENIZER_DIR.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm import (
+    alignment,
     decontamination,
+    jaccard_join,
     licenses,
     lines,
     packing,
@@ -23,10 +26,13 @@ from trendlens.llm import (
     simhash,
     token_counts,
     toxicity,
+    vector_codes,
 )
+from trendlens.llm.tokenizing import tokenizer_text
 from trendlens.sources.tables import read_table, table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -122,3 +128,36 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > 512).alias("over_limit"),
     )
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are at least nine tenths the same."""
+    return jaccard_join.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-part code of every embedding, with its error and the summed error of its label."""
+    found = vector_codes.encode_vectors(_table(spark, data_dir, "embeddings"))
+    by_label = found.codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digits = ",".join(map(str, found.codebooks.ravel().tolist()))
+    return found.codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        "code",
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(digits.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer align in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, OTHER_TOKENIZER), "rb") as file:
+        piece_model = file.read()
+    found = alignment.align_tokenizers(
+        _table(spark, data_dir, "documents"), tokenizer_text(tokenizer_path()), piece_model
+    )
+    return found.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"), "n_group_links",
+    )
