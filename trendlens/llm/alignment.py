@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from trendlens.llm.byte_tokens import ByteLevelTokens, PieceTokens, split_at_spaces
 from trendlens.workspace import new_run_dir
 
-CHARACTERS_AT_ONCE = 8_000_000
+CHARACTERS_AT_ONCE = 5_000_000
 PRODUCTS_AT_ONCE = 4_000_000  # terms of a product held at once
 PAIRS_AT_ONCE = 2_000_000  # linked id pairs that one pass over the documents looks up
 FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_group_links"]
