@@ -33,11 +33,12 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 BAND = 1.5  # sizes of one band differ by this factor at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
-REGION_SHINGLES = 500_000  # of a region joined in one task
+REGION_SHINGLES = 1_000_000  # of a region joined in one task
 REGION_TEXTS = 4_000
 PIVOTS = 12
 WORTHWHILE = 3.0  # copies of each text, on average, up to which a split by pivots pays
 SHRUNK = 0.75  # share of a region's texts that one pivot may keep
+MARKS = 2**24  # remainders of row keys in the table of rows to look up
 COUNTS_AT_ONCE = 4_000_000
 TEXTS = "doc_id long, row long, n_shingles long, form long, pieces array<long>"
 MEMBERS = "region string, form long, shingles array<long>, home boolean, other boolean"
@@ -193,6 +194,19 @@ def _split(members: DataFrame, percent: int, folder: str) -> DataFrame:
     return by_pivot.union(by_block)
 
 
+def _marks(rows: DataFrame) -> np.ndarray:
+    """Which remainders of row keys occur: a table of fixed size that lets only few other rows pass."""
+    slot = F.pmod("row", F.lit(MARKS)) + 1
+    found = rows.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    marks = np.zeros(MARKS, bool)
+    for at, bits in found.collect():
+        own = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").astype(bool)
+        marks[(at - 1) * own.size : at * own.size] = own
+    return marks
+
+
 def _links(members: DataFrame, percent: int, folder: str) -> DataFrame:
     """Joined regions: (form, near, links), one row per home text and region."""
     found, level = [], 0
@@ -252,18 +266,22 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
     shared = keys.groupBy("piece").agg(F.min("form").alias("first"), F.max("form").alias("last")).where("first < last")
     hanging = keys.join(shared, "piece").where("form > first").select("form", "first").distinct()
     regions = connected_components(hanging, "form", "first")
-    chosen = texts.groupBy("form").agg(F.min("row").alias("row"))
-    chosen = chosen.join(regions, F.col("form") == F.col("vertex")).select("row", F.col("component").cast("string").alias("region"))
+    chosen = texts.groupBy("form").agg(F.min("row").alias("row")).join(regions, F.col("form") == F.col("vertex"))
+    chosen.select("form", "row", F.col("component").cast("string").alias("region")).write.parquet(f"{folder}/regions")
+    chosen = spark.read.parquet(f"{folder}/regions")
+    marked = spark.sparkContext.broadcast(_marks(chosen.select("row")))
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[marked.value[batch["row"].to_numpy() % MARKS]]
             sets = [shingles(text, words) for text in batch["text"]]
-            yield pd.DataFrame({
-                "region": batch["region"], "form": [xxhash.xxh3_64_intdigest(own.tobytes()) - 2**63 for own in sets],
-                "shingles": [own.view(np.int64) for own in sets], "home": True, "other": True,
-            })
+            forms = [xxhash.xxh3_64_intdigest(own.tobytes()) - 2**63 for own in sets]
+            found = {"row": batch["row"], "form": forms, "shingles": [own.view(np.int64) for own in sets]}
+            yield pd.DataFrame(found)
 
-    rows.select("row", "text").join(chosen, "row").select("region", "text").mapInPandas(gather, MEMBERS).write.parquet(
+    rows.select("row", "text").mapInPandas(gather, "row long, form long, shingles array<long>").join(
+        chosen, ["row", "form"]
+    ).select("region", "form", "shingles", F.lit(True).alias("home"), F.lit(True).alias("other")).write.parquet(
         f"{folder}/members-0"
     )
     links = _links(spark.read.parquet(f"{folder}/members-0"), percent, folder)
