@@ -87,6 +87,9 @@ def _field_columns(obj: Column, value: Column) -> dict[str, Column]:
         "_text_ok": J.is_string(J.field(obj, "$.text")),
         "_place_ok": ~J.is_null_or_absent(J.field(obj, "$.place")),
         "_created_at_ok": J.is_string(J.field(obj, "$.created_at")),
+        "_deleted_id": F.when(
+            J.is_string(J.field(obj, "$.delete.status.id_str")), J.as_text(obj, "$.delete.status.id_str")
+        ),
         "_full_text_ok": J.is_string(J.field(obj, "$.extended_tweet.full_text")),
     }
 
@@ -160,6 +163,12 @@ def rejected(lines: DataFrame) -> DataFrame:
     )
 
 
+def deleted_post_ids(lines: DataFrame) -> DataFrame:
+    """(post_id): every post that a delete notice in the feed names, once."""
+    named = parse_feed(lines, ("_deleted_id",)).select(F.col("_deleted_id").alias("post_id"))
+    return named.where(F.col("post_id").isNotNull()).distinct()
+
+
 def resolved_text() -> Column:
     """``extended_tweet.full_text`` when it is a JSON string, else ``text`` when it is one."""
     return F.when(F.col("_full_text_ok"), F.col("full_text")).when(F.col("_text_ok"), F.col("text"))

@@ -35,3 +35,42 @@ def top_engaged_posts(posts: DataFrame, k: int = 10) -> DataFrame:
     engagement = F.coalesce(F.col("retweet_count"), F.lit(0)) + F.coalesce(F.col("favorite_count"), F.lit(0))
     per_post = posts.groupBy("post_id").agg(F.max(engagement).alias("engagement"))
     return rankings.top_k(per_post, "post_id", k, count="engagement")
+
+
+def account_profiles(posts: DataFrame) -> DataFrame:
+    """One row per account: its latest profile, distinct posts, first and last post time.
+
+    The profile is that of the row with the greatest ``ts`` (NULL is earliest,
+    ties go to the greatest ``user_json``).  A member that is absent, null or
+    of another type than its column there is NULL, whatever older rows hold.
+    """
+    posts.sparkSession.conf.set(J.REPEATED_KEYS, "true")
+    latest = F.max(F.struct("ts", "user_json"))["user_json"]
+    accounts = (
+        with_account(posts.select("post_id", "ts", "user_json"))
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            latest.alias("profile"),
+            F.countDistinct("post_id").alias("posts"),
+            F.min("ts").alias("first_post"),
+            F.max("ts").alias("last_post"),
+        )
+        .withColumn("profile", F.try_parse_json("profile"))
+    )
+
+    def member(name: str, kind: str, json_types: str):
+        value = J.field(F.col("profile"), f"$.{name}")
+        typed = F.coalesce(J.json_type(value).rlike(f"^({json_types})$"), F.lit(False))
+        return F.when(typed, F.try_variant_get(value, "$", kind)).alias(name)
+
+    return accounts.select(
+        "user_id",
+        member("screen_name", "string", "STRING"),
+        member("name", "string", "STRING"),
+        member("followers_count", "bigint", "TINYINT|SMALLINT|INT|BIGINT"),
+        member("verified", "boolean", "BOOLEAN"),
+        "posts",
+        "first_post",
+        "last_post",
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators import feed as ops
-from trendlens.operators import filters, tokens
+from trendlens.operators import filters, gaps, tokens
 from trendlens.plans.ingest import ingest_feed
 from trendlens.schemas import INGESTED_POSTS_SCHEMA
 from trendlens.sources.tables import read_lines, table_path
@@ -15,6 +15,7 @@ from trendlens.workspace import new_run_dir
 LIVE_LANGUAGES = ("en",)
 LIVE_TERMS = ("#",)
 LATE_THRESHOLD_SECONDS = 3600
+GAP_SECONDS = 600
 
 
 def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +119,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("line_id", "post_id", "ts", "received_at", "delay_seconds")
 
 
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(gap_start, gap_end, seconds): stretches of over ten minutes in which no line arrived."""
+    return gaps.silent_stretches(feed_events(spark, data_dir), GAP_SECONDS)
+
+
 def ingest_feed_events(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ingest the feed into ``store`` (fresh by default): posts/ and quarantine/; return the posts."""
     target = store or new_run_dir(spark, "ingest")

@@ -5,7 +5,7 @@ Spark jobs it checks.
 """
 
 from trendlens.functions.emoji import EMOJI_PATTERN
-from trendlens.plans.posts_sql import normalized
+from trendlens.plans.posts_sql import FREQUENCY_TABLES_UNION_SQL, normalized
 
 _COUNTERS = ("retweet_count", "reply_count", "quote_count", "favorite_count")
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
@@ -156,4 +156,47 @@ STREAM_DEDUPE_POSTS_SQL = with_feed(
     "SELECT id_str AS post_id, line_id, received_at FROM (SELECT *, row_number() OVER "
     "(PARTITION BY id_str ORDER BY line_id) AS n FROM feed_accepted) WHERE n = 1"
 )
+FEED_GAPS_SQL = """
+SELECT gap_start, gap_end, CAST(floor((epoch_us(gap_end) - epoch_us(gap_start)) / 1000000) AS BIGINT) AS seconds
+FROM (SELECT lag(received_at) OVER (ORDER BY received_at) AS gap_start, received_at AS gap_end
+      FROM (SELECT DISTINCT received_at FROM feed_events WHERE received_at IS NOT NULL))
+WHERE epoch_us(gap_end) - epoch_us(gap_start) > 600000000
+"""
+HASHTAG_VELOCITY_ALERTS_SQL = with_feed(
+    f"""SELECT * FROM (
+  SELECT h.hour_start, h.hashtag, h.count, coalesce(sum(b.count), 0) / 24 AS trailing_avg
+  FROM hourly h LEFT JOIN hourly b ON b.hashtag = h.hashtag
+    AND b.hour_start < h.hour_start AND b.hour_start >= h.hour_start - INTERVAL 24 HOUR
+  GROUP BY ALL)
+WHERE count >= 3 AND count > 3 * trailing_avg
+  AND hour_start < (SELECT date_trunc('hour', max(received_at)) FROM feed_events)"""
+).replace(
+    "\nSELECT * FROM (",
+    f""", hourly AS (
+  SELECT date_trunc('hour', received_at) AS hour_start, hashtag, count(*) AS count
+  FROM (SELECT received_at, unnest(list_transform(raw_hashtags, lambda h: {normalized('h')})) AS hashtag FROM feed_accepted)
+  GROUP BY ALL)
+SELECT * FROM (""",
+)
+LOAD_FEED_INTO_POSTS_SQL = f"""
+WITH ingested AS ({INGEST_FEED_EVENTS_SQL}),
+deleted AS (
+  SELECT json_extract_string(value, '$.delete.status.id_str') AS post_id FROM feed_events
+  WHERE try(json_type(value)) = 'OBJECT' AND json_type(value, '$.delete.status.id_str') = 'VARCHAR'
+)
+SELECT * FROM (
+  SELECT * FROM posts
+  UNION ALL
+  SELECT * EXCLUDE (line_id, n) FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY line_id) AS n FROM ingested)
+  WHERE n = 1 AND post_id NOT IN (SELECT post_id FROM posts WHERE post_id IS NOT NULL)
+) WHERE post_id IS NULL OR post_id NOT IN (SELECT post_id FROM deleted)
+"""
+UPDATE_TREND_REPORT_SQL = f"""
+WITH old_counts AS ({FREQUENCY_TABLES_UNION_SQL}),
+batch AS ({INGEST_FEED_EVENTS_SQL}),
+new_counts AS ({FREQUENCY_TABLES_UNION_SQL.replace("FROM posts", "FROM batch")})
+SELECT n.kind, n.item, coalesce(o.count, 0) AS old_count, coalesce(o.count, 0) + n.count AS new_count
+FROM new_counts n LEFT JOIN old_counts o ON o.kind = n.kind AND o.item IS NOT DISTINCT FROM n.item
+"""
 STREAM_REJECT_REASON_COUNTS_SQL = REJECT_REASON_COUNTS_SQL

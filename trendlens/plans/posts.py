@@ -12,9 +12,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.operators import approx, counts, filters, graph, hashtags, rankings, tokens, users
-from trendlens.plans import backfill, report
-from trendlens.sources.tables import read_posts, table_path
+from trendlens.operators import (
+    approx,
+    copies,
+    counts,
+    feed,
+    filters,
+    graph,
+    hashtags,
+    rankings,
+    tokens,
+    users,
+)
+from trendlens.plans import backfill, collection, report, report_update
+from trendlens.sources.tables import read_lines, read_posts, table_path
 from trendlens.workspace import new_run_dir
 
 # Hour used by the single-hour queries when none is given.
@@ -134,7 +145,7 @@ def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Leaderboards ----------------------------------------------------------------
 #
-# With a ``store`` they read the tables of the report that ran there.
+# They read the tables of the last report on the same folder, or of the one in ``store``.
 
 
 def _reported(
@@ -144,8 +155,9 @@ def _reported(
     data_dir: str,
     store: str | None,
 ) -> DataFrame:
-    """The report's stored ``table``; counted from the posts if the report has not run."""
-    stored = report.stored_table(spark, store, table) if store else None
+    """The last report's stored ``table``; counted from the posts if the report has not run."""
+    place = store or report.last_report(spark, data_dir)
+    stored = report.stored_table(spark, place, table) if report.has_run(spark, place) else None
     return count(spark, data_dir) if stored is None else stored
 
 
@@ -206,6 +218,16 @@ def top_engaged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.top_engaged_posts(posts(spark, data_dir), TOP_K)
 
 
+def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account: latest profile, distinct posts, first and last post time."""
+    return users.account_profiles(posts(spark, data_dir))
+
+
+def copied_post_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, group_id, posts, accounts): posts whose words are at least 80 % the same as another's."""
+    return copies.copied_post_groups(posts(spark, data_dir))
+
+
 def top_posting_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user_id, posts, rank): the ten accounts with most distinct posts."""
     return users.top_posting_users(posts(spark, data_dir), TOP_K)
@@ -350,17 +372,53 @@ def approx_counter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_trend_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Run the batch report into ``store`` (a fresh folder by default); return the mean row."""
-    target = store or new_run_dir(spark, "trend-report")
+    """Run the batch report; return the mean row.
+
+    The tables replace the last report on ``data_dir``, or those in ``store``.
+    """
+    target = store or report.last_report(spark, data_dir)
     return report.build_trend_report(posts(spark, data_dir), target)
 
 
 def read_averages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The stored mean row; without a ``store``, the report is run first into a fresh one."""
-    if store is None:
-        store = new_run_dir(spark, "trend-report")
+    """The mean row that the last report stored; the report runs first if it never has.
+
+    A given ``store`` in which no report ran has no row.
+    """
+    return report.read_averages(spark, store or _stored_report(spark, data_dir))
+
+
+def _stored_report(spark: SparkSession, data_dir: str) -> str:
+    """Where the last report on ``data_dir`` is, after running it if it never has."""
+    store = report.last_report(spark, data_dir)
+    if not report.has_run(spark, store):
         report.build_trend_report(posts(spark, data_dir), store)
-    return report.read_averages(spark, store)
+    return store
+
+
+def serve_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(board, rank, item, count): the dashboard's boards, answered from the last stored report."""
+    return report.stored_boards(spark, _stored_report(spark, data_dir), TOP_K)
+
+
+def update_trend_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """(kind, item, old_count, new_count): what the feed's posts change in the last report.
+
+    The updated report goes to ``target``, a fresh folder by default.
+    """
+    batch = feed.enrich_posts(read_lines(spark, table_path(data_dir, "feed_events")))
+    target = target or new_run_dir(spark, "updated-report")
+    return report_update.update_trend_report(batch, _stored_report(spark, data_dir), target)
+
+
+def load_feed_into_posts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The post collection with the feed's new posts and without those it reports as deleted.
+
+    It is stored in ``target``, a fresh folder by default, beside a quarantine of rejected lines.
+    """
+    lines = read_lines(spark, table_path(data_dir, "feed_events"))
+    target = target or new_run_dir(spark, "post-collection")
+    return collection.load_feed_into_posts(posts(spark, data_dir), lines, target)
 
 
 def backfill_hashtags(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

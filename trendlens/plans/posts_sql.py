@@ -268,3 +268,34 @@ scored AS (
 SELECT hour_start, hashtag, count, trailing_mean, count / (trailing_mean + 1) AS ratio
 FROM scored WHERE count >= 5 AND count / (trailing_mean + 1) >= 3.0
 """
+
+ACCOUNT_PROFILES_SQL = f"""
+WITH rows AS (SELECT *, {ACCOUNT_ID} AS user_id FROM posts),
+latest AS (
+  SELECT user_id, user_json AS j FROM rows WHERE user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, user_json DESC) = 1
+)
+SELECT user_id,
+  CASE WHEN json_type(j, '$.screen_name') = 'VARCHAR' THEN json_extract_string(j, '$.screen_name') END AS screen_name,
+  CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END AS name,
+  CASE WHEN json_type(j, '$.followers_count') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(j, '$.followers_count') AS BIGINT) END AS followers_count,
+  CASE WHEN json_type(j, '$.verified') = 'BOOLEAN' THEN CAST(json_extract_string(j, '$.verified') AS BOOLEAN) END AS verified,
+  posts, first_post, last_post
+FROM latest JOIN (
+  SELECT user_id, count(DISTINCT post_id) AS posts, min(ts) AS first_post, max(ts) AS last_post
+  FROM rows WHERE user_id IS NOT NULL GROUP BY user_id) USING (user_id)
+"""
+SERVE_TREND_REPORT_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{board}' AS board, rank, {key} AS item, count FROM ({top})"
+        for board, key, top in (
+            ("words", "word", TOP_WORDS_SQL),
+            ("important_words", "word", TOP_IMPORTANT_WORDS_SQL),
+            ("hashtags", "hashtag", TOP_HASHTAGS_SQL),
+            ("locations", "location", TOP_LOCATIONS_SQL),
+            ("emojis", "emoji", TOP_EMOJIS_SQL),
+        )
+    ]
+    + [f"SELECT 'times', position, hour || ':' || minute, count FROM ({ACTIVITY_TIMELINE_SQL})"]
+)

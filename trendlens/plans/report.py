@@ -18,6 +18,7 @@ from trendlens.functions.stopwords import DEFAULT_STOP_WORDS
 from trendlens.operators import counts, rankings
 from trendlens.schemas import REPORT_SCHEMAS
 from trendlens.sources.sinks import overwrite_result, read_result, run_concurrently
+from trendlens.workspace import kept_dir
 
 # Result table -> (key column, alias of its mean in average_counts).
 FREQUENCY_TABLES = {
@@ -51,7 +52,7 @@ def average_counts(tables: dict[str, DataFrame]) -> DataFrame:
 PARTITIONED_BY = {"hour_hashtags": ("hour",)}
 
 
-def _write_tables(store: str, tables: dict[str, DataFrame], fmt: str) -> None:
+def write_tables(store: str, tables: dict[str, DataFrame], fmt: str) -> None:
     """Replace several result tables at once, each write its own concurrent Spark job."""
 
     def writer(name: str):
@@ -73,10 +74,10 @@ def build_trend_report(
     spark = posts.sparkSession
     tables = report_tables(posts, stop_words)
     tables.pop("hashtags")
-    _write_tables(store, tables, fmt)
+    write_tables(store, tables, fmt)
     by_hour = read_result(spark, store, "hour_hashtags", REPORT_SCHEMAS["hour_hashtags"], fmt)
     hashtags = by_hour.groupBy("hashtag").agg(F.sum("count").alias("count"))
-    _write_tables(store, {"hashtags": hashtags}, fmt)
+    write_tables(store, {"hashtags": hashtags}, fmt)
     stored = {name: read_result(spark, store, name, REPORT_SCHEMAS[name], fmt) for name in FREQUENCY_TABLES}
     overwrite_result(average_counts(stored).coalesce(1), store, "average_counts", fmt)
     return read_averages(spark, store, fmt)
@@ -94,6 +95,16 @@ def stored_table(spark: SparkSession, store: str, name: str, fmt: str = "parquet
         return None
 
 
+def last_report(spark: SparkSession, data_dir: str) -> str:
+    """Where the last report on the posts of ``data_dir`` is kept."""
+    return kept_dir(spark, "trend-reports", data_dir)
+
+
+def has_run(spark: SparkSession, store: str, fmt: str = "parquet") -> bool:
+    """Whether ``store`` holds a whole report; the table of means is written last."""
+    return stored_table(spark, store, "average_counts", fmt) is not None
+
+
 def read_averages(spark: SparkSession, store: str, fmt: str = "parquet") -> DataFrame:
     """The stored mean-count row of the last report run; no row if the report never ran there."""
     stored = stored_table(spark, store, "average_counts", fmt)
@@ -114,6 +125,21 @@ def stored_top_hashtags_for_hour(
     return rankings.top_hashtags_for_hour(table, hour, k)
 
 
+def stored_boards(spark: SparkSession, store: str, k: int = 10, fmt: str = "parquet") -> DataFrame:
+    """(board, rank, item, count): the five top lists and the activity timeline of a stored report."""
+    tops = [
+        stored_top(spark, store, name, k, fmt).select(
+            F.lit(name).alias("board"), "rank", F.col(key).alias("item"), "count"
+        )
+        for name, (key, _) in FREQUENCY_TABLES.items()
+    ]
+    minute = F.concat("hour", F.lit(":"), "minute")  # NULL if either part is
+    times = stored_activity_timeline(spark, store, fmt).select(
+        F.lit("times").alias("board"), F.col("position").alias("rank"), minute.alias("item"), "count"
+    )
+    return counts.union_tables([*tops, times])
+
+
 def stored_activity_timeline(spark: SparkSession, store: str, fmt: str = "parquet") -> DataFrame:
     """The stored ``times`` table in clock order with ``position``."""
     return rankings.activity_timeline(read_result(spark, store, "times", REPORT_SCHEMAS["times"], fmt))

@@ -13,7 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from trendlens.operators.rankings import leaderboard_order
 from trendlens.schemas import INGESTED_POSTS_SCHEMA, QUARANTINE_SCHEMA
@@ -43,6 +51,7 @@ WINDOW_SCHEMA = _schema(
     ("count", LongType()),
 )
 WINDOW_TOP_SCHEMA = StructType(WINDOW_SCHEMA.fields + [StructField("rank", IntegerType(), True)])
+ALERT_SCHEMA = StructType(jobs.HOURLY_SCHEMA.fields + [StructField("trailing_avg", DoubleType(), True)])
 RELAY_SCHEMA = _schema(("line_id", LongType()), ("value", StringType()))
 
 
@@ -196,6 +205,17 @@ def stream_windowed_top_hashtags(spark, data_dir, run_dir=None, source=None, max
     return jobs.read_epochs(spark, f"{run}/sink", WINDOW_TOP_SCHEMA)
 
 
+def hashtag_velocity_alerts(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
+    """(hour_start, hashtag, count, trailing_avg): complete hours in which a tag is used over
+    three times as often as on average in the 24 hours before."""
+
+    def job(events, run):
+        return jobs.hashtag_velocity_alerts(events, f"{run}/sink", f"{run}/hours", f"{run}/checkpoint")
+
+    run = _drain(spark, data_dir, "feed_events", "velocity-alerts", run_dir, source, max_files_per_trigger, job)
+    return jobs.read_epochs(spark, f"{run}/sink", ALERT_SCHEMA)
+
+
 def relay_feed_to_text_lines(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None):
     """Relay English feed lines mentioning '#' as one text record per post."""
 

@@ -71,6 +71,10 @@ PARSED_EVENT_SCHEMA = _s(
 )
 
 
+# Feed lines that a report has counted.
+COUNTED_LINES_SCHEMA = _s(("line_id", LongType()))
+
+
 def frequency_schema(key: str) -> StructType:
     return _s((key, StringType()), ("count", LongType()))
 

@@ -8,7 +8,7 @@ chooses the trigger (continuous processing, ``availableNow`` for catch-up).
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -248,6 +248,85 @@ def windowed_top_hashtags(
     return counted.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint)
 
 
+# Alerts -----------------------------------------------------------------------------
+
+HOURLY_SCHEMA = StructType(
+    [
+        StructField("hour_start", TimestampType()),
+        StructField("hashtag", StringType()),
+        StructField("count", LongType()),
+    ]
+)
+
+
+def hourly_hashtag_counts_query(feed_lines: DataFrame) -> DataFrame:
+    """(hour_start, hashtag, count) by the hour in which lines arrived, once the hour is complete.
+
+    Any line of a later hour completes it, accepted or not: the watermark is
+    set before lines are rejected, and follows ``received_at`` without delay.
+    """
+    acc = feed.accepted(feed_lines.withWatermark("received_at", "0 seconds"), ("text",))
+    tags = acc.select("received_at", F.explode(T.normalize_hashtag_array(T.raw_hashtags("text"))).alias("hashtag"))
+    counted = tags.groupBy(F.window("received_at", "1 hour").alias("w"), "hashtag").count()
+    return counted.select(F.col("w.start").alias("hour_start"), "hashtag", "count")
+
+
+def velocity_alerts(hourly: DataFrame, multiple: float = 3, trailing: int = 24, minimum: int = 3) -> DataFrame:
+    """Rows of ``hourly`` whose count is over ``multiple`` times the mean of the hours before.
+
+    The mean is over the ``trailing`` clock hours before; hours without the tag count 0.
+    """
+    second = F.unix_seconds("hour_start")
+    before = Window.partitionBy("hashtag").orderBy(second).rangeBetween(-trailing * 3600, -3600)
+    total = F.coalesce(F.sum("count").over(before), F.lit(0))
+    return (
+        hourly.withColumn("total", total)
+        .where((F.col("count") >= minimum) & (F.col("count") * trailing > F.col("total") * multiple))
+        .select("hour_start", "hashtag", "count", (F.col("total") / trailing).alias("trailing_avg"))
+    )
+
+
+def hashtag_velocity_alerts(
+    feed_lines: DataFrame,
+    sink: str,
+    history: str,
+    checkpoint: str,
+    multiple: float = 3,
+    trailing: int = 24,
+    minimum: int = 3,
+    fmt: str = "parquet",
+) -> DataStreamWriter:
+    """Append an alert for each complete hour in which a hashtag's count jumps.
+
+    A micro-batch holds the hours that it completes.  It stores their counts
+    as ``history/epoch-<id>`` and compares them with the stored hours before,
+    of which only the trailing ones are read.  Alerts go to
+    ``sink/epoch-<id>``.  A replayed batch holds the same hours and writes
+    both folders again, so each alert comes once, also across a restart.
+    """
+    require_checkpoint(checkpoint)
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"epoch-{epoch_id:012d}"
+        batch.write.format(fmt).mode("overwrite").save(f"{history.rstrip('/')}/{folder}")
+        new = spark.read.format(fmt).schema(HOURLY_SCHEMA).load(f"{history.rstrip('/')}/{folder}")
+        first = new.agg(F.min("hour_start")).first()[0]
+        alerts = velocity_alerts(new, multiple, trailing, minimum)
+        if first is not None:
+            earliest = F.lit(first) - F.expr(f"interval {trailing} hours")
+            known = read_epochs(spark, history, HOURLY_SCHEMA, fmt)
+            near = known.where((F.col("hour_start") >= earliest) & (F.col("hour_start") < F.lit(first))).union(new)
+            alerts = velocity_alerts(near, multiple, trailing, minimum).where(F.col("hour_start") >= F.lit(first))
+        alerts.write.format(fmt).mode("overwrite").save(f"{sink.rstrip('/')}/{folder}")
+
+    return (
+        hourly_hashtag_counts_query(feed_lines)
+        .writeStream.outputMode("append")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
+    )
+
+
 # Relay ------------------------------------------------------------------------------
 
 

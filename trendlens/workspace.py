@@ -8,6 +8,7 @@ and register it as the checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -33,6 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def kept_dir(spark: SparkSession, kind: str, source: str) -> str:
+    """The place of what the library keeps about ``source``, the same in every session that
+    shares ``spark.checkpoint.dir``; without that setting it lasts as long as the session."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:32]
+    return f"{root.rstrip('/')}/trendlens/{kind}/{name}"
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/trendlens/{name}-{uuid.uuid4().hex}"
