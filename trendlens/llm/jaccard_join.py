@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.llm.marks import Marks
 from trendlens.llm.words import row_key
 from trendlens.operators.graph import connected_components
 from trendlens.workspace import new_run_dir
@@ -194,19 +195,6 @@ def _split(members: DataFrame, percent: int, folder: str) -> DataFrame:
     return by_pivot.union(by_block)
 
 
-def _marks(rows: DataFrame) -> np.ndarray:
-    """Which remainders of row keys occur: a table of fixed size that lets only few other rows pass."""
-    slot = F.pmod("row", F.lit(MARKS)) + 1
-    found = rows.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
-    )
-    marks = np.zeros(MARKS, bool)
-    for at, bits in found.collect():
-        own = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").astype(bool)
-        marks[(at - 1) * own.size : at * own.size] = own
-    return marks
-
-
 def _links(members: DataFrame, percent: int, folder: str) -> DataFrame:
     """Joined regions: (form, near, links), one row per home text and region."""
     found, level = [], 0
@@ -269,11 +257,11 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
     chosen = texts.groupBy("form").agg(F.min("row").alias("row")).join(regions, F.col("form") == F.col("vertex"))
     chosen.select("form", "row", F.col("component").cast("string").alias("region")).write.parquet(f"{folder}/regions")
     chosen = spark.read.parquet(f"{folder}/regions")
-    marked = spark.sparkContext.broadcast(_marks(chosen.select("row")))
+    marked = spark.sparkContext.broadcast(Marks(chosen, "row", MARKS))
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[marked.value[batch["row"].to_numpy() % MARKS]]
+            batch = batch[marked.value.may_hold(batch["row"].to_numpy())]
             sets = [shingles(text, words) for text in batch["text"]]
             forms = [xxhash.xxh3_64_intdigest(own.tobytes()) - 2**63 for own in sets]
             found = {"row": batch["row"], "form": forms, "shingles": [own.view(np.int64) for own in sets]}

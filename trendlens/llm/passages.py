@@ -21,12 +21,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.llm.marks import Marks
 from trendlens.llm.words import row_key, split_words, whole_text
 
 PASSAGE_WORDS = 13
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 EDGES_AT_ONCE = 200_000
-EDGES = "edge long, doc_id long, row long, at long, before long, after long"
+EDGES = "edge long, doc_id long, row long, at int, before long, after long"
+ANCHOR_MARKS = 2**28  # bits of the table of shared anchors, 32 MB
 
 
 def word_digests(text: str) -> np.ndarray:
@@ -55,7 +57,7 @@ def anchors(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
-    """(row, anchors): of each text the anchors that documents with other ids have too."""
+    """(anchor): the anchors that documents with different ids have."""
 
     @F.pandas_udf("array<long>")
     def own(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -63,27 +65,23 @@ def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
             yield pd.Series([np.unique(anchors(word_digests(text), size)) for text in batch])
 
     named = texts.where("doc_id is not null")
-    every = named.select("doc_id", "row", F.explode(own("text")).alias("anchor"))
-    shared = (
+    every = named.select("doc_id", F.explode(own("text")).alias("anchor"))
+    return (
         every.groupBy("anchor")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last")
         .select("anchor")
     )
-    return (
-        every.select("row", "anchor")
-        .join(shared, "anchor")
-        .groupBy("row")
-        .agg(F.collect_set("anchor").alias("anchors"))
-    )
 
 
 def _edges(texts: DataFrame, size: int) -> DataFrame:
     """Runs of words that may repeat, with their place and the words on either side."""
 
-    def columns(doc_id: int, row: int, text: str, shared: np.ndarray) -> list[np.ndarray]:
+    shared = texts.sparkSession.sparkContext.broadcast(Marks(_shared_anchors(texts, size), "anchor", ANCHOR_MARKS))
+
+    def columns(doc_id: int, row: int, text: str) -> list[np.ndarray]:
         words = word_digests(text)
-        at = np.flatnonzero(np.isin(anchors(words, size), shared))
+        at = np.flatnonzero(shared.value.may_hold(anchors(words, size)))
         around = np.r_[np.uint64(0), words, np.uint64(0)].view(np.int64)
         own = np.full(at.size, doc_id), np.full(at.size, row)
         return [run_digests(words, size)[at], *own, at, around[at], around[at + size + 1]]
@@ -94,7 +92,6 @@ def _edges(texts: DataFrame, size: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[batch["anchors"].notna()].astype({"doc_id": "int64"})
             held, count = [], 0
             for text in batch.itertuples(index=False):
                 held.append(columns(*text))
@@ -105,8 +102,7 @@ def _edges(texts: DataFrame, size: int) -> DataFrame:
             if held:
                 yield table(held)
 
-    found = texts.join(_shared_anchors(texts, size), "row", "left")
-    return found.select("doc_id", "row", "text", "anchors").mapInPandas(cut, EDGES)
+    return texts.where("doc_id is not null").select("doc_id", "row", "text").mapInPandas(cut, EDGES)
 
 
 def _path_ends(edges: DataFrame) -> DataFrame:
@@ -165,7 +161,6 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS
         f"""array_distinct(flatten(zip_with(starts, stops,
               (start, stop) -> sequence(int(start), int(stop) + {passage_words - 1}))))"""
     )
-    # Both joins on ``row`` read the same columns, so the texts are shuffled once.
     texts = docs.select("doc_id", row_key().alias("row"), whole_text().alias("text"))
     spans = repeated_spans(texts, passage_words).select("row", gone.alias("gone"))
     kept = F.expr(
