@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.llm.byte_tokens import ByteLevelTokens, PieceTokens, split_at_spaces
+from trendlens.llm.words import in_parts
 from trendlens.workspace import new_run_dir
 
 CHARACTERS_AT_ONCE = 5_000_000
@@ -87,25 +88,6 @@ class AlignedWords:
     link_pairs: np.ndarray  # id of a * vocabulary of b + id of b
 
 
-def _encode_a(words: list[str], a: ByteLevelTokens) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words and how many each has.
-
-    Words that end in white space are encoded alone; all others in one text,
-    in which the bytes tell whose token it is.
-    """
-    loose = [at for at, word in enumerate(words) if word[-1:].isspace() or not word]
-    apart = dict(zip(loose, (a.encode(" " + words[at]) for at in loose)))
-    joined = [word for at, word in enumerate(words) if at not in apart] if loose else words
-    ids = np.array(a.encode(" " + " ".join(joined) if joined else ""), np.int64)
-    stops = np.cumsum(np.fromiter((len(word.encode()) + 1 for word in joined), np.int64, len(joined)))
-    owner = np.searchsorted(stops, np.cumsum(a.sizes[ids]))
-    counts = np.bincount(owner, minlength=len(joined))
-    for at in loose:  # ascending, so each lands in its place
-        ids = np.insert(ids, counts[:at].sum(), apart[at])
-        counts = np.insert(counts, at, len(apart[at]))
-    return ids, counts
-
-
 def _encode_b(words: list[str], b: PieceTokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of all words, how many each has, and which words they reproduce; others have none."""
     ids = b.encode_all(words)
@@ -142,7 +124,7 @@ def align_words(words: list[str], a: ByteLevelTokens, b: PieceTokens) -> Aligned
         none = np.zeros(0, np.int64)
         return AlignedWords(np.zeros((0, 5), np.int64), [], none > 0, np.zeros(1, np.int64), none)
     b_ids, b_counts, valid = _encode_b(words, b)
-    a_ids, a_counts = _encode_a(words, a)
+    a_ids, a_counts = a.encode_words(words)
     a_ids, a_counts = a_ids[np.repeat(valid, a_counts)], a_counts * valid
     word_of = np.repeat(np.arange(len(words)), a_counts)
 
@@ -174,14 +156,6 @@ def align_words(words: list[str], a: ByteLevelTokens, b: PieceTokens) -> Aligned
     )
 
 
-def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows in parts of a bounded number of characters, or single rows."""
-    for batch in batches:
-        size = batch["text"].str.len().fillna(0).cumsum()
-        for _, part in batch.groupby((size // CHARACTERS_AT_ONCE).to_numpy(), sort=False):
-            yield part
-
-
 def _aligned(
     part: pd.DataFrame, a: ByteLevelTokens, b: PieceTokens
 ) -> tuple[AlignedWords, np.ndarray, np.ndarray, np.ndarray]:
@@ -257,7 +231,7 @@ def align_tokenizers(docs: DataFrame, byte_level_json: str, piece_model: bytes)
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = tokenizers.build()
-        for part in _parts(batches):
+        for part in in_parts(batches, CHARACTERS_AT_ONCE):
             yield _figures(part, a, b)
 
     docs.select("doc_id", "text").mapInPandas(align, ALIGNED).withColumn(

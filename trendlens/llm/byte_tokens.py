@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from itertools import chain
 
 import numpy as np
 import sentencepiece
@@ -62,6 +63,41 @@ class ByteLevelTokens:
         ).encode_ordinary
 
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words, each with a space before it, and how many each has.
+
+        Words that end in white space are encoded alone; all others in one
+        text, in which the bytes tell whose token it is.
+        """
+        loose = [at for at, word in enumerate(words) if word[-1:].isspace() or not word]
+        apart = dict(zip(loose, (self.encode(" " + words[at]) for at in loose)))
+        joined = [word for at, word in enumerate(words) if at not in apart] if loose else words
+        ids = np.array(self.encode(" " + " ".join(joined) if joined else ""), np.int64)
+        stops = np.cumsum(np.fromiter((len(word.encode()) + 1 for word in joined), np.int64, len(joined)))
+        owner = np.searchsorted(stops, np.cumsum(self.sizes[ids]))
+        counts = np.bincount(owner, minlength=len(joined))
+        if not loose:
+            return ids, counts
+        own = iter(np.split(ids, np.cumsum(counts)[:-1]) if joined else [])
+        every = [np.array(apart[at], np.int64) if at in apart else next(own) for at in range(len(words))]
+        return np.concatenate(every), np.fromiter(map(len, every), np.int64, len(words))
+
+    def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of whole texts; each distinct word is encoded once."""
+        split = [split_at_spaces(text) for text in texts]
+        first = [self.encode(words[0]) for words in split]
+        rest = list(chain.from_iterable(words[1:] for words in split))
+        number = {word: at for at, word in enumerate(dict.fromkeys(rest))}
+        ids, counts = self.encode_words(list(number))
+        starts = np.r_[0, np.cumsum(counts)]
+        at = np.fromiter(map(number.__getitem__, rest), np.int64, len(rest))
+        own = counts[at]
+        stops = np.r_[0, np.cumsum(own)]
+        flat = ids[np.repeat(starts[at] - stops[:-1], own) + np.arange(stops[-1])]
+        bounds = stops[np.cumsum([0, *(len(words) - 1 for words in split)])].tolist()
+        return [np.concatenate([np.array(a, np.int64), flat[i:j]]) for a, i, j in zip(first, bounds, bounds[1:])]
+
+
 class PieceTokens:
     """A sentencepiece tokenizer from its serialized model; it puts a space before every text."""
 

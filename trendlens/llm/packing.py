@@ -9,11 +9,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from trendlens.llm.tokenizing import Transducer, tokenizer_text
-from trendlens.llm.words import whole_text
+from trendlens.llm.byte_tokens import ByteLevelTokens
+from trendlens.llm.tokenizing import tokenizer_text
+from trendlens.llm.words import in_parts, whole_text
 
 SEPARATOR = 0
+CHARACTERS_AT_ONCE = 5_000_000
 CHARACTERS_PER_SHARD = 8_000_000  # some thousand sequences: at most one is left part-empty
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 LAYOUT = f"{PIECES}, sequence_id long, offset long"
@@ -71,16 +74,18 @@ def best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 def _pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
     """Documents as token ids with a closing separator, cut only where longer than a sequence."""
     tokenizer = tokenizer_text(tokenizer_path)
-    separator = np.array([SEPARATOR], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        machine = Transducer(tokenizer, lambda ids: np.array(ids, "<u4").tobytes())
-        for batch in batches:
-            rows = []
-            for doc_id, emitted in zip(
-                batch["doc_id"], machine.read(list(batch["text"])), strict=True
-            ):
-                ids = b"".join([*emitted, separator])
+        words, library = ByteLevelTokens(tokenizer), Tokenizer.from_str(tokenizer)
+        library.no_truncation()
+        library.no_padding()
+        for batch in in_parts(batches, CHARACTERS_AT_ONCE):
+            rows, texts = [], batch["text"].tolist()
+            every = words.encode_texts(texts)
+            for doc_id, text, found in zip(batch["doc_id"], texts, every, strict=True):
+                if any(mark in text for mark in words.special):
+                    found = library.encode(text, add_special_tokens=False).ids
+                ids = np.r_[found, SEPARATOR].astype("<u4").tobytes()
                 total = len(ids) // 4
                 ends = range((total - 1) % capacity + 1, total + 1, capacity)
                 for piece, end in enumerate(ends):

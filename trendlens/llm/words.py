@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +29,11 @@ def split_words(text: Column) -> Column:
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """A key for one row: equal only for rows that repeat both id and text."""
     return F.xxhash64(F.col(doc_id), F.col(text))
+
+
+def in_parts(batches: Iterator[pd.DataFrame], characters: int) -> Iterator[pd.DataFrame]:
+    """The same rows in parts of about so many characters of ``text`` at most, or single rows."""
+    for batch in batches:
+        size = batch["text"].str.len().fillna(0).cumsum()
+        for _, part in batch.groupby((size // characters).to_numpy(), sort=False):
+            yield part
