@@ -15,11 +15,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from trendlens.llm.byte_tokens import ByteLevelTokens
+
 # Symbol classes of characters.  Letters that occur in the contractions
 # 's 't 'm 'd 're 've 'll have their own.
 SPACE, BLANK, LETTER, NUMBER, OTHER, QUOTE, STMD, RV, E, L, END = range(11)
@@ -29,8 +32,8 @@ SPACE, BLANK, LETTER, NUMBER, OTHER, QUOTE, STMD, RV, E, L, END = range(11)
 FRESH, WORD, DIGITS, MARKS, SP, BL, SPS, BLS, QUOTED, WANTS_E, WANTS_L = range(11)
 CUT_HERE, CUT_BEFORE = 1, 2  # a piece starts at this character; at the one before it
 CHUNK = 512
-CHARACTERS_AT_ONCE = 2_000_000
-PATHS_KEPT = 1_000_000
+CHARACTERS_AT_ONCE = 1_000_000
+PATHS_KEPT = 250_000
 
 
 def _step(state: int, symbol: int) -> tuple[int, int]:
@@ -59,12 +62,14 @@ def _step(state: int, symbol: int) -> tuple[int, int]:
     return (QUOTED if symbol == QUOTE else kind), cuts
 
 
+@cache
 def _symbols() -> np.ndarray:
     """Symbol class of every code point; the one past the last marks a text's end."""
     table = np.full(0x110001, OTHER, np.uint8)
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for pattern, symbol in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", BLANK)):
-        table[[ord(c) for c in regex.findall(pattern, everything)]] = symbol
+    for plane in range(0, 0x110000, 0x10000):
+        characters = "".join(chr(at) for at in range(plane, plane + 0x10000) if not 0xD800 <= at < 0xE000)
+        for pattern, symbol in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", BLANK)):
+            table[[ord(c) for c in regex.findall(pattern, characters)]] = symbol
     for characters, symbol in ((" ", SPACE), ("'", QUOTE), ("stmd", STMD), ("rv", RV)):
         table[[ord(c) for c in characters]] = symbol
     table[ord("e")], table[ord("l")], table[0x110000] = E, L, END
@@ -84,7 +89,8 @@ class Transducer:
             "ByteLevel", False, None,
         ):
             raise ValueError("only byte-level BPE without a normalizer can be compiled")
-        self.special = [token["content"] for token in kind.get("added_tokens", [])]
+        self.bytes_of = ByteLevelTokens(tokenizer_json)
+        self.special = self.bytes_of.special
         self.emit = emit
         self.paths: dict[str, object] = {}
         self.symbols = _symbols()
@@ -120,10 +126,8 @@ class Transducer:
         new = list(set(pieces).difference(self.paths))
         if len(self.paths) + len(new) > PATHS_KEPT:
             self.paths, new = {}, list(set(pieces))
-        for piece, tokens in zip(
-            new, self.library.encode_batch(new, add_special_tokens=False), strict=True
-        ):
-            self.paths[piece] = self.emit(tokens.ids)
+        for piece in new:
+            self.paths[piece] = self.emit(self.bytes_of.encode(piece))
         return list(map(self.paths.__getitem__, pieces))
 
     def read(self, texts: list[str]) -> Iterator[list]:
