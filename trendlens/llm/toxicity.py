@@ -14,6 +14,7 @@ there only their share tells.
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 import string
@@ -304,14 +305,23 @@ def train_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
-    rows = (
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([*batches, pd.DataFrame({"doc_id": [], "text": [], "toxic": []})])
+        rows = rows.sort_values(["doc_id", "text"])
+        model = fit_toxicity(rows["text"].tolist(), rows["toxic"].astype(int).tolist())
+        yield pd.DataFrame({"model": [pickle.dumps(model)]})
+
+    # The sample is bounded, so one task learns from it; the driver gets the model alone.
+    learned = (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-        .toPandas()
-        .sort_values(["doc_id", "text"])
+        .repartition(1)
+        .mapInPandas(fit, "model binary")
+        .collect()
     )
-    return fit_toxicity(rows["text"].tolist(), rows["toxic"].tolist())
+    return pickle.loads(learned[0].model) if learned else fit_toxicity([], [])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
