@@ -13,7 +13,7 @@ WINDOWS = """
 transform(array(split(coalesce(text, ''), '\n')), lines -> filter(
   transform(sequence(0, greatest(size(lines) - 3, 0)), at -> struct(
     at as at,
-    case when trim(concat(lines[at], get(lines, at + 1), get(lines, at + 2))) != ''
+    case when concat(lines[at], get(lines, at + 1), get(lines, at + 2)) rlike '[^\\\\s]'
          then xxhash64(lines[at], lines[at + 1], lines[at + 2]) end as window)),
   w -> w.window is not null))[0]
 """
