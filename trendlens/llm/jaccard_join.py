@@ -34,13 +34,13 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 BAND = 1.5  # sizes of one band differ by this factor at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
-REGION_SHINGLES = 1_000_000  # of a region joined in one task
+REGION_SHINGLES = 500_000  # of a region joined in one task
 REGION_TEXTS = 4_000
 PIVOTS = 12
 WORTHWHILE = 3.0  # copies of each text, on average, up to which a split by pivots pays
 SHRUNK = 0.75  # share of a region's texts that one pivot may keep
 MARKS = 2**24  # remainders of row keys in the table of rows to look up
-COUNTS_AT_ONCE = 4_000_000
+COUNTS_AT_ONCE = 2_000_000
 TEXTS = "doc_id long, row long, n_shingles long, form long, pieces array<long>"
 MEMBERS = "region string, form long, shingles array<long>, home boolean, other boolean"
 LINKS = "form long, near long, links long"
@@ -206,6 +206,7 @@ def _links(members: DataFrame, percent: int, folder: str) -> DataFrame:
             ((F.col("size") > REGION_SHINGLES) | (F.col("texts") > REGION_TEXTS))
             & (F.col("texts") > PIVOTS) & ~F.contains("region", F.lit("tile"))
         ).select("region")
+        large = F.broadcast(large)  # one name for at least REGION_SHINGLES digests or REGION_TEXTS texts
         small = members.join(large, "region", "left_anti")
         joined = small.groupBy("region").applyInPandas(lambda own: join_region(own, percent), LINKS)
         joined.write.parquet(f"{folder}/links-{level}")
