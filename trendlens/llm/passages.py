@@ -13,7 +13,7 @@ document can't repeat, and takes no part in the graph.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.marks import Marks
 from trendlens.llm.words import row_key, split_words, whole_text
+from trendlens.workspace import checkpoint_root
 
 PASSAGE_WORDS = 13
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 EDGES_AT_ONCE = 200_000
 EDGES = "edge long, doc_id long, row long, at int, before long, after long"
-ANCHOR_MARKS = 2**28  # bits of the table of shared anchors, 32 MB
+MARKS = 2**26  # bits of the tables of shared anchors and of path ends, 8 MB each
 
 
 def word_digests(text: str) -> np.ndarray:
@@ -74,14 +75,14 @@ def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _edges(texts: DataFrame, size: int) -> DataFrame:
-    """Runs of words that may repeat, with their place and the words on either side."""
+def _edges(texts: DataFrame, size: int, marks: Marks, key: Callable[[np.ndarray, int], np.ndarray]) -> DataFrame:
+    """Runs of words whose ``key`` may be marked, with their place and the words on either side."""
 
-    shared = texts.sparkSession.sparkContext.broadcast(Marks(_shared_anchors(texts, size), "anchor", ANCHOR_MARKS))
+    shared = texts.sparkSession.sparkContext.broadcast(marks)
 
     def columns(doc_id: int, row: int, text: str) -> list[np.ndarray]:
         words = word_digests(text)
-        at = np.flatnonzero(shared.value.may_hold(anchors(words, size)))
+        at = np.flatnonzero(shared.value.may_hold(key(words, size)))
         around = np.r_[np.uint64(0), words, np.uint64(0)].view(np.int64)
         own = np.full(at.size, doc_id), np.full(at.size, row)
         return [run_digests(words, size)[at], *own, at, around[at], around[at + size + 1]]
@@ -136,8 +137,12 @@ def repeated_spans(texts: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
 
     ``texts`` holds doc_id, row (a key that equal rows share) and text, not null.
     """
-    edges = _edges(texts, passage_words)
-    ends = edges.select("edge", "doc_id", "row", "at").join(_path_ends(edges), "edge")
+    checkpoint_root(texts.sparkSession)
+    path_ends = _path_ends(
+        _edges(texts, passage_words, Marks(_shared_anchors(texts, passage_words), "anchor", MARKS), anchors)
+    ).checkpoint()
+    at_ends = _edges(texts, passage_words, Marks(path_ends, "edge", MARKS), run_digests)
+    ends = at_ends.select("edge", "doc_id", "row", "at").join(path_ends, "edge")
     return (
         ends.where("doc_id > first_id")
         .groupBy("row")
