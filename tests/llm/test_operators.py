@@ -335,3 +335,22 @@ def test_rules_are_learned_from_labels(spark):
     judged = quality.judge_quality(docs, quality.train_rules(docs, labels)).collect()
     assert all(row.kept == (row.doc_id < 60) for row in judged)
     assert quality.train_rules(docs, labels.limit(0)) == []
+
+
+def test_columns_may_have_the_names_of_results(spark):
+    schema = "doc_id long, text string, starts string, spans string, hit long, kept_row long"
+    text = "one\ntwo\nthree\nmail me at someone@example.org"  # a made-up address
+    docs = spark.createDataFrame([(1, text, "a", "b", 3, 4), (2, text, "a", "b", 3, 4)], schema)
+    items = spark.createDataFrame([(1, "nothing that these documents hold")], "item_id long, text string")
+    assert lines.remove_repeated_lines(docs).columns == docs.columns
+    assert sorted(row.text for row in lines.remove_repeated_lines(docs).collect()) == ["", text]
+    assert "example" not in privacy.sanitise(docs).first().text
+    assert decontamination.remove_contaminated(docs, items).count() == 2
+    assert [row.doc_id for row in simhash.keep_one_per_group(docs).collect()] == [1]
+
+
+def test_blank_lines_with_carriage_returns_stay(spark):
+    text = "first\r\n\r\n\r\n\r\n\r\nlast"
+    other = text.replace("first", "one").replace("last", "two")
+    docs = spark.createDataFrame([(1, text), (2, other)], "doc_id long, text string")
+    assert {row.text for row in lines.remove_repeated_lines(docs).collect()} == {text, other}

@@ -130,5 +130,5 @@ def remove_contaminated(
 ) -> DataFrame:
     """``docs`` without the documents in which a benchmark item occurs."""
     rows = docs.select(row_key().alias("doc_id"), "text")  # ids may be null or repeat
-    found = find_benchmark_items(rows, benchmark, error_rate).select(F.col("doc_id").alias("hit"))
-    return docs.join(found.distinct(), row_key() == F.col("hit"), "left_anti")
+    found = find_benchmark_items(rows, benchmark, error_rate).select(F.col("doc_id").alias("row_with_item"))
+    return docs.join(found.distinct(), row_key() == F.col("row_with_item"), "left_anti")

@@ -18,11 +18,11 @@ transform(array(split(coalesce(text, ''), '\n')), lines -> filter(
   w -> w.window is not null))[0]
 """
 
-# The text without the lines that the windows starting at ``starts`` cover, merged.
+# The text without the lines that the windows starting at ``starts_of_lines`` cover, merged.
 UNCOVERED = """
 transform(array(split(text, '\n')), lines -> array_join(transform(
   array_except(sequence(0, size(lines) - 1),
-               flatten(transform(starts, at -> sequence(at, at + 2)))),
+               flatten(transform(starts_of_lines, at -> sequence(at, at + 2)))),
   at -> lines[at]), '\n'))[0]
 """
 
@@ -50,14 +50,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         windows.join(repeated, "window")
         .where("place > first")
         .groupBy("place.row")
-        .agg(F.collect_set("place.at").alias("starts"))
+        .agg(F.collect_set("place.at").alias("starts_of_lines"))
     )
     marked = docs.withColumn("row_of_lines", row_key()).join(
         covered.withColumnRenamed("row", "row_of_lines"), "row_of_lines", "left"
     )
-    out = marked.withColumn("text", F.when(F.col("starts").isNull(), F.col("text")).otherwise(F.expr(UNCOVERED)))
+    out = marked.withColumn("text", F.when(F.col("starts_of_lines").isNull(), F.col("text")).otherwise(F.expr(UNCOVERED)))
     if "n_chars" in docs.columns:
-        changed = F.col("starts").isNotNull()
+        changed = F.col("starts_of_lines").isNotNull()
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         out = out.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
     return out.select(docs.columns)

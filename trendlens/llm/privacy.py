@@ -174,11 +174,11 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and disclosing words replaced by their kind."""
-    spans = find_private_spans(docs).where("size(spans) > 0").select("row", "spans")
+    spans = find_private_spans(docs).where("size(spans) > 0").select("row", F.col("spans").alias("private_spans"))
     marked = docs.withColumn("row_of_spans", row_key()).join(
         spans.dropDuplicates(["row"]).withColumnRenamed("row", "row_of_spans"), "row_of_spans", "left"
     )
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
-        redacted(F.col("text"), F.col("spans"))
+    text = F.when(F.col("private_spans").isNull(), F.col("text")).otherwise(
+        redacted(F.col("text"), F.col("private_spans"))
     )
     return marked.withColumn("text", text).select(docs.columns)

@@ -161,12 +161,12 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
         groups.distinct()
         .join(ids, "row")
         .groupBy("component_id")
-        .agg(F.min_by("row", order).alias("kept_row"))
-        .select("kept_row")
+        .agg(F.min_by("row", order).alias("row_kept_of_group"))
+        .select("row_kept_of_group")
     )
     return (
         docs.withColumn("row_of_group", row_key())
-        .join(kept, F.col("row_of_group") == F.col("kept_row"), "left_semi")
+        .join(kept, F.col("row_of_group") == F.col("row_kept_of_group"), "left_semi")
         .dropDuplicates(["row_of_group"])
         .drop("row_of_group")
     )
