@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from trendlens.operators import counts
 from trendlens.plans import feed, lines, posts
 
 BATCH_QUERIES = [
@@ -79,3 +80,13 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, small_dir, capsys,
 def test_global_top_k_keeps_k_rows_per_task(spark, small_dir, capsys):
     text = simple_plan_text(posts.top_hashtags(spark, small_dir), capsys)
     assert "TakeOrderedAndProject" in text, text
+
+
+def test_important_words_from_words_equal_those_from_texts(spark):
+    # Made-up texts with white space of all kinds, capital sigmas and dotted capitals.
+    texts = ["Data\tdata\nDATA the  The", " ΟΔΟΣ ΟΔΟΣ\tΣ İstanbul ", "a-b #tag\rmore more", "", None, "\t \n", "x\x0bX\x0cx"]
+    posts = spark.createDataFrame([(text,) for text in texts * 3], "text string")
+    from_texts = {tuple(row) for row in counts.important_word_counts(posts).collect()}
+    from_words = {tuple(row) for row in counts.important_words_of(counts.word_counts(posts)).collect()}
+    assert from_words == from_texts
+    assert ("data", 9) in from_words

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 from trendlens.operators import counts
+from trendlens.plans import streams
 from trendlens.schemas import POSTS_SCHEMA, REPORT_SCHEMAS
 from trendlens.sources.sinks import append_posts, overwrite_result, read_result, same_path
 from trendlens.sources.streams import read_line_stream
 from trendlens.sources.tables import read_posts, read_table
 from trendlens.streaming import jobs
-from trendlens.streaming.sinks import run_until_drained
+from trendlens.streaming.sinks import read_snapshot, run_until_drained
 
 
 def test_leaderboard_over_a_plain_text_stream(spark, scratch):
@@ -24,7 +25,7 @@ def test_leaderboard_over_a_plain_text_stream(spark, scratch):
     lines = read_line_stream(spark, source, fmt="text", max_files_per_trigger=1)
     sink, checkpoint = os.path.join(scratch, "sink"), os.path.join(scratch, "checkpoint")
     run_until_drained(jobs.live_hashtag_leaderboard(lines, sink, checkpoint))
-    got = {r.word: r["count"] for r in spark.read.parquet(sink).collect()}
+    got = {r.word: r["count"] for r in read_snapshot(spark, sink, streams.LEADERBOARD_SCHEMA).collect()}
     assert got == {"#Spark": 2, "#spark!": 1, "#x": 1}
 
 

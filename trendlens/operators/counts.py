@@ -35,6 +35,17 @@ def important_word_counts(posts: DataFrame, stop_words: Iterable[str] = DEFAULT_
     return toks.groupBy(F.col("token").alias("word")).count()
 
 
+def important_words_of(words: DataFrame, stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
+    """:func:`important_word_counts` of the posts whose :func:`word_counts` are ``words``.
+
+    Spaces end a token in both tables, so each important word lies within one
+    word, and the texts need not be read again.
+    """
+    texts = words.select(F.col("word").alias("text"), "count")
+    toks = tokens.important_tokens(texts, stop_words, key="count")
+    return toks.groupBy(F.col("token").alias("word")).agg(F.sum("count").alias("count"))
+
+
 def emoji_counts(posts: DataFrame) -> DataFrame:
     """Frequency of stored ``emojis`` elements: (emoji, count)."""
     return posts.select(F.explode("emojis").alias("emoji")).groupBy("emoji").count()

@@ -1,9 +1,10 @@
 """The batch trend report: every frequency table of the posts, stored.
 
-Each result table is computed by its own column-pruned scan of the posts
-table (text, emojis, hashtags, location, hour/minute are separate columns in
-Parquet), written in overwrite mode, and the five means are then computed
-from the stored tables, which are small and already aggregated.
+Each column of the posts that the report counts is read once: texts, emojis,
+hashtags, locations and times are separate columns in Parquet, each with its
+own scan.  What else the report holds (important words, hashtags over all
+hours, the five means) is computed from the stored tables, which are small and
+already aggregated.
 """
 
 from __future__ import annotations
@@ -67,17 +68,20 @@ def build_trend_report(
 ) -> DataFrame:
     """Compute, store (replacing) and return the report; the result is the stored mean row.
 
-    The overall hashtag table is the per-hour table summed over hours (read
-    back from the store), so the posts' hashtag arrays are exploded once for
-    both.  The other tables are written as concurrent jobs.
+    Important words are counted from the stored words, and hashtags from the
+    stored table per hour, so the posts' texts and hashtags are split once.
+    Tables that don't depend on each other are written as concurrent jobs.
     """
     spark = posts.sparkSession
     tables = report_tables(posts, stop_words)
-    tables.pop("hashtags")
-    write_tables(store, tables, fmt)
+    write_tables(store, {name: tables[name] for name in tables if name not in ("hashtags", "important_words")}, fmt)
     by_hour = read_result(spark, store, "hour_hashtags", REPORT_SCHEMAS["hour_hashtags"], fmt)
-    hashtags = by_hour.groupBy("hashtag").agg(F.sum("count").alias("count"))
-    write_tables(store, {"hashtags": hashtags}, fmt)
+    words = read_result(spark, store, "words", REPORT_SCHEMAS["words"], fmt)
+    derived = {
+        "hashtags": by_hour.groupBy("hashtag").agg(F.sum("count").alias("count")),
+        "important_words": counts.important_words_of(words, stop_words),
+    }
+    write_tables(store, derived, fmt)
     stored = {name: read_result(spark, store, name, REPORT_SCHEMAS[name], fmt) for name in FREQUENCY_TABLES}
     overwrite_result(average_counts(stored).coalesce(1), store, "average_counts", fmt)
     return read_averages(spark, store, fmt)

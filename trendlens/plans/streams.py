@@ -27,7 +27,7 @@ from trendlens.operators.rankings import leaderboard_order
 from trendlens.schemas import INGESTED_POSTS_SCHEMA, QUARANTINE_SCHEMA
 from trendlens.sources.streams import read_line_stream
 from trendlens.streaming import jobs
-from trendlens.streaming.sinks import append_writer, run_until_drained
+from trendlens.streaming.sinks import append_writer, read_snapshot, run_until_drained
 from trendlens.workspace import new_run_dir
 
 TOP_K = 10
@@ -84,7 +84,7 @@ def _drain(spark, data_dir, table, name, run_dir, source, max_files_per_trigger,
 
 def _snapshot(spark, data_dir, table, name, run_dir, source, max_files_per_trigger, job, schema) -> DataFrame:
     run = _drain(spark, data_dir, table, name, run_dir, source, max_files_per_trigger, job)
-    return spark.read.schema(schema).parquet(f"{run}/sink")
+    return read_snapshot(spark, f"{run}/sink", schema)
 
 
 def live_hashtag_leaderboard(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None) -> DataFrame:
@@ -189,10 +189,8 @@ def windowed_hashtag_counts(spark, data_dir, run_dir=None, source=None, max_file
     def job(events, run):
         return append_writer(jobs.windowed_hashtag_counts_query(events), f"{run}/sink", f"{run}/checkpoint")
 
-    return _snapshot(
-        spark, data_dir, "feed_events", "windowed-hashtags", run_dir, source, max_files_per_trigger, job,
-        WINDOW_SCHEMA,
-    )
+    run = _drain(spark, data_dir, "feed_events", "windowed-hashtags", run_dir, source, max_files_per_trigger, job)
+    return spark.read.schema(WINDOW_SCHEMA).parquet(f"{run}/sink")
 
 
 def stream_windowed_top_hashtags(spark, data_dir, run_dir=None, source=None, max_files_per_trigger=None):

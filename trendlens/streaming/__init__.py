@@ -3,5 +3,6 @@
 Every job requires a checkpoint location: running counts live in Spark's
 checkpointed state store, so a stopped and restarted query continues where it
 stopped instead of resetting.  File sinks are exactly-once through their
-metadata log; snapshot sinks are replaced whole after each micro-batch.
+metadata log; running results are published as whole snapshots after each
+micro-batch.
 """
