@@ -46,3 +46,18 @@ def test_numbers_stay_as_written(spark, literal, count):
     assert feed.parse_events(line).first().retweet_count == literal
     assert feed.coerce_counters(line).first().retweet_count == count
     assert feed.enrich_posts(line).first().retweet_count == count
+
+
+def test_numbers_inside_a_place_stay_as_written(spark):
+    value = "{" + POST.replace('"place": {}', '"place": {"country": 1.50, "full_name": 1e2, "place_type": "city"}') + "}"
+    row = feed.parse_events(lines_of(spark, [value])).first()
+    assert (row.country, row.full_name, row.place_type) == ("1.50", "1e2", "city")
+
+
+def test_the_last_of_repeated_users_counts(spark):
+    first_wrong = "{" + '"user": "none", ' + POST + "}"
+    last_wrong = "{" + POST + ', "user": "none"}'
+    lines = lines_of(spark, [first_wrong, last_wrong])
+    assert [row.reject_reason for row in feed.validate_events(lines).orderBy("line_id").collect()] == [None, feed.NOT_A_POST]
+    users = [row.user for row in feed.parse_events(lines).orderBy("line_id").collect()]
+    assert users == ['{"id":1,"retweet_count":5}', '"none"']

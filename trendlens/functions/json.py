@@ -66,14 +66,15 @@ def as_text(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "string")
 
 
-def as_written(doc: Column, text: Column, name: str) -> Column:
-    """Top-level scalar ``name`` as text, a number exactly as the JSON text writes it.
+def as_written(doc: Column, text: Column, path: str) -> Column:
+    """The scalar at ``path`` (``$.a.b``) as text, a number exactly as the JSON text writes it.
 
     A variant keeps whole numbers only; the written form of any other is the
-    last literal under that name in ``text`` which has the same value.
+    last literal in ``text`` that has the same name and value.
     """
-    value = field(doc, f"$.{name}")
-    plain = as_text(doc, f"$.{name}")
+    value = field(doc, path)
+    plain = as_text(doc, path)
+    name = path.rpartition(".")[2]
     number = F.try_variant_get(value, "$", "double")
     literals = F.regexp_extract_all(
         text, F.lit(rf'(?<!\\)"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'), 1

@@ -1,9 +1,9 @@
 """From raw feed lines to post rows: parse, validate, flatten and enrich.
 
 Each line's JSON is parsed once into a VARIANT; the fields a query needs, and
-the JSON type tests of the post shape check, read from that variant (only
-``parse_events`` also reads scalar literals with ``from_json``, to keep a
-number's written form).  The chain is a narrow projection (no shuffle), so it
+the JSON type tests of the post shape check, read from that variant (the user
+object and numbers that aren't whole are taken from the line itself, as they
+are written there).  The chain is a narrow projection (no shuffle), so it
 runs the same on a batch table and on a stream.
 """
 
@@ -68,19 +68,20 @@ def _field_columns(obj: Column, value: Column) -> dict[str, Column]:
     user_is_container = J.is_container(user)
     return {
         "_is_object": obj.isNotNull(),
-        "id_str": J.as_written(obj, value, "id_str"),
-        "text": J.as_written(obj, value, "text"),
-        "created_at": J.as_written(obj, value, "created_at"),
+        "id_str": J.as_written(obj, value, "$.id_str"),
+        "text": J.as_written(obj, value, "$.text"),
+        "created_at": J.as_written(obj, value, "$.created_at"),
         # An object or array is copied from the line in its own key order,
         # compacted; a scalar is written as JSON (a string keeps its quotes).
-        "user": F.when(user_is_container, F.get_json_object(value, "$.user")).otherwise(J.as_json_text(user)),
+        # Of repeated members from_json takes the last, as the variant does.
+        "user": F.when(user_is_container, F.from_json(value, "user string").getField("user")).otherwise(J.as_json_text(user)),
         "_user_ok": user_is_container,
-        "country": J.as_text(obj, "$.place.country"),
-        "full_name": J.as_text(obj, "$.place.full_name"),
-        "place_type": J.as_text(obj, "$.place.place_type"),
+        "country": J.as_written(obj, value, "$.place.country"),
+        "full_name": J.as_written(obj, value, "$.place.full_name"),
+        "place_type": J.as_written(obj, value, "$.place.place_type"),
         "full_text": J.as_text(obj, "$.extended_tweet.full_text"),
-        **{c: J.as_written(obj, value, c) for c in COUNTERS},
-        "lang": J.as_written(obj, value, "lang"),
+        **{c: J.as_written(obj, value, f"$.{c}") for c in COUNTERS},
+        "lang": J.as_written(obj, value, "$.lang"),
         "lon": J.as_double_if_numeric(obj, "$.lon"),
         "lat": J.as_double_if_numeric(obj, "$.lat"),
         "_id_str_ok": J.is_string(J.field(obj, "$.id_str")),
