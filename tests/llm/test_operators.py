@@ -131,6 +131,25 @@ def test_repeated_line_windows_go(spark):
     assert {row.doc_id: row.text for row in got} == {0: first, 1: "x\ny\nb\nc"}
 
 
+def test_line_dedup_matches_a_plain_scan(spark):
+    pick = random.Random(3)
+    texts = ["\n".join(pick.choices(["a", "b", "", "c d"], k=pick.randint(0, 9))) for _ in range(60)]
+    seen, wanted = set(), {}
+    for doc_id, text in enumerate(texts):
+        parts = text.split("\n")
+        covered = set()
+        for at in range(len(parts) - 2):
+            window = tuple(parts[at : at + 3])
+            if any(window):
+                if window in seen:
+                    covered |= {at, at + 1, at + 2}
+                seen.add(window)
+        wanted[doc_id] = "\n".join(part for at, part in enumerate(parts) if at not in covered)
+    got = {row.doc_id: row.text for row in lines.remove_repeated_lines(docs_of(spark, texts)).collect()}
+    assert got == wanted
+    assert sum(got[i] != texts[i] for i in got) > 20
+
+
 def test_line_dedup_leaves_odd_rows_as_they_are(spark, odd):
     got = lines.remove_repeated_lines(odd)
     assert got.columns == odd.columns
@@ -202,6 +221,52 @@ def test_edited_benchmark_items_are_found(spark, odd):
     assert decontamination.remove_contaminated(odd, benchmark.limit(0)).count() == 7
 
 
+def distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+        row = new
+    return row[-1]
+
+
+def test_benchmark_search_matches_all_stretches():
+    pick = random.Random(8)
+    item = "alpha beta gamma delta"
+    search = decontamination.PassageSearch([(1, item)], error_rate=0.1)  # two edits
+    found_in = 0
+    for _ in range(150):
+        near = list(item)
+        for _ in range(pick.randint(0, 4)):
+            near[pick.randrange(len(near))] = pick.choice(["", "x", "ab", " "])
+        text = decontamination.normalise(f"{pick.choice(['', 'one ', 'one two '])}{''.join(near)} end")
+        stretches = [text[a:b] for a in range(len(text)) for b in range(a + len(item) - 2, min(len(text), a + len(item) + 2) + 1)]
+        least = min((distance(item, stretch) for stretch in stretches), default=99)
+        found = list(search.find(text))
+        assert bool(found) == (least <= 2), text
+        found_in += bool(found)
+        for _, first, last, edits in found:
+            words = " ".join(text.split(" ")[first : last + 1])
+            inside = [words[a:b] for a in range(len(words)) for b in range(a + 1, len(words) + 1)]
+            assert min(distance(item, stretch) for stretch in inside) <= edits
+    assert 20 < found_in < 150
+
+
+def test_first_word_of_a_shortened_passage():
+    item = "the quick brown fox jumps over the lazy dog while seven wizards watch"
+    search = decontamination.PassageSearch([(1, item)], error_rate=0.05)
+    text = "a b c " + item.replace("brown", "brwn").replace("seven", "sven") + " d e"
+    assert list(search.find(text)) == [(1, 3, 15, 2)]
+
+
+def test_short_benchmark_items_match_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Forty-two."), (2, "!?"), (3, "")], "item_id long, text string")
+    docs = docs_of(spark, ["It is forty two", "forty twos", "Forty\nTWO; yes", "", "afforty two"])
+    found = decontamination.find_benchmark_items(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 2, 3, 0), (2, 1, 0, 1, 0)]
+
+
 def test_toxicity_tolerates_inserted_characters():
     # Made-up sentences; "blockhead" stands for any insult.
     pick = random.Random(2)
@@ -286,6 +351,22 @@ def test_licences_are_compared_in_canonical_form_only(spark):
     assert {(row.doc_id, row.license) for row in found} == {(0, "MIT"), (1, "CC-BY-4.0")}
 
 
+def test_licences_with_made_up_holders_and_broken_lines(spark):
+    stored = {spdx: text for spdx, text in reversed(licenses.full_texts())}
+    bsd = stored["BSD-3-Clause"]
+    holder = "Made-up Inc. and its many friends, relations and successors, " * 5
+    texts = [
+        bsd.replace("the copyright holder nor", "Made-up Inc. nor"),
+        bsd.replace("the copyright holder nor", f"{holder} nor").replace("COPYRIGHT HOLDERS AND", f"{holder} AND"),
+        "Licensed under the Apache License, Version\n2.0",
+        "Licensed under the Apache License,\n Version 2.0",
+        "Released under Creative\nCommons\nAttribution 4.0",
+    ]
+    found = licenses.find_licenses(docs_of(spark, texts)).where("scope = 'text'").collect()
+    wanted = ["BSD-3-Clause", "BSD-3-Clause", "Apache-2.0", "Apache-2.0", "CC-BY-4.0"]
+    assert {(row.doc_id, row.license) for row in found} == set(enumerate(wanted))
+
+
 def test_private_spans_and_redaction(spark, odd):
     # Made-up contact data.
     text = "é ann@mail.example.com, 10.0.0.300 or 10.0.0.3; +1 (555) 010-9999; 4111 1111 1111 1111"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trendlens.llm.words import row_key
 
 ERROR_RATE = 0.05
-LEAST_CHARACTERS = 20
+LEAST_CHARACTERS = 20  # shorter items have no budget for edits and must match whole words
 BLOCK_CHARACTERS = 5_000_000  # of benchmark text searched in one pass over the documents
 MATCHES = "doc_id long, item_id long, first_word long, last_word long, edits int"
 
@@ -33,8 +33,11 @@ def normalise(text: str | None) -> str:
     return GAPS.sub(" ", (text or "").lower()).strip()
 
 
-def myers_search(item: str, text: str) -> tuple[int, int]:
-    """Least edit distance of ``item`` to any stretch of ``text``, and where that stretch ends."""
+def myers_search(item: str, text: str, from_start: bool = False) -> tuple[int, int]:
+    """Least edit distance of ``item`` to any stretch of ``text``, and where that stretch ends.
+
+    With ``from_start`` only stretches from the start of ``text`` count.
+    """
     size = len(item)
     full, top = (1 << size) - 1, 1 << (size - 1)
     places: dict[str, int] = {}
@@ -48,7 +51,7 @@ def myers_search(item: str, text: str) -> tuple[int, int]:
         match |= down
         rise, fall = down | (full & ~(across | up)), up & across
         distance += bool(rise & top) - bool(fall & top)
-        rise, fall = rise << 1 & full, fall << 1 & full
+        rise, fall = (rise << 1 | from_start) & full, fall << 1 & full
         up, down = fall | (full & ~(match | rise)), rise & match
         if distance < best:
             best, end = distance, at
@@ -76,6 +79,11 @@ class PassageSearch:
         for last, places in self.pieces.iter(text):
             for number, stop in places:
                 item_id, item, budget = self.items[number]
+                if len(item) < LEAST_CHARACTERS:
+                    first, after = last + 1 - len(item), last + 1
+                    if text[first - 1 : first] in ("", " ") and text[after : after + 1] in ("", " "):
+                        yield item_id, text.count(" ", 0, first), text.count(" ", 0, after), 0
+                    continue
                 band = (last + 1 - stop) // (budget + 1)  # of places where the item may start
                 if (number, band) in tried:
                     continue
@@ -83,10 +91,12 @@ class PassageSearch:
                 start = max(0, band * (budget + 1) - budget)
                 reach = (band + 1) * (budget + 1) + len(item) + budget
                 edits, end = myers_search(item, text[start:reach])
-                if edits <= budget and (number, start + end) not in found:
-                    found.add((number, start + end))
-                    first = text.count(" ", 0, max(0, start + end - len(item) + 1))
-                    yield item_id, first, text.count(" ", 0, start + end), edits
+                end += start
+                if edits <= budget and (number, end) not in found:
+                    found.add((number, end))
+                    before = text[max(0, end - len(item) - budget) : end]
+                    length = myers_search(item[::-1], before[::-1], from_start=True)[1]
+                    yield item_id, text.count(" ", 0, end - length), text.count(" ", 0, end), edits
 
 
 def find_benchmark_items(
@@ -95,8 +105,10 @@ def find_benchmark_items(
     """(doc_id, item_id, first_word, last_word, edits): every benchmark item in every document.
 
     Case, punctuation and white space don't count.  Words are numbered from 0
-    in the normalised document.  Items of fewer than 20 characters, and null
-    texts on either side, match nothing.  The benchmark is searched in blocks
+    in the normalised document.  Items of fewer than 20 characters match
+    as whole words without edits; items without a word, and null texts on either
+    side, match nothing.  Repeated documents each give their own rows, repeated
+    items count once.  The benchmark is searched in blocks
     of bounded size, each in one pass over the documents without a shuffle.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
@@ -106,7 +118,7 @@ def find_benchmark_items(
     def search(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         wanted = sorted({(row.item_id, normalise(row.text)) for row in rows.collect()})
-        wanted = [(item_id, text) for item_id, text in wanted if len(text) >= LEAST_CHARACTERS]
+        wanted = [(item_id, text) for item_id, text in wanted if text]
 
         def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             passages = PassageSearch(wanted, error_rate) if wanted else None

@@ -78,14 +78,17 @@ END_OF_TERMS = "END OF TERMS AND CONDITIONS"  # advice on how to apply the licen
 
 # Equivalent spellings, applied in turn to lower-cased text: copyright lines,
 # item numbers and articles go, names of holders and spelling variants become
-# one, punctuation becomes a space.
+# one, punctuation becomes a space.  Line breaks matter only to the patterns
+# before white space is joined.  A holder's name may hold anything but
+# semicolons and double quotes, which end the search for its end.
 EQUIVALENTS = [
     (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*\b\d{4}\b[^\n]*$", " "),
     (r"(?m)^[^\p{L}\p{N}\n]*all rights reserved\W*$", " "),
     (r"(?m)(?:^|(?<=[.;:]\s))[ \t]*\(?\d{1,2}[.)]\s+", " "),
-    (r"\bneither the names? [^.;]{1,200}?\snor\s+the\s+names\s+of\s", "neither holder nor names of "),
-    (r"\bprovided\s+by\s+(?:the\s+)?[^.;]{1,200}?\sand\s+contributors\s", "provided by holders and contributors "),
-    (r"\bshall\s+(?:the\s+)?[^.;]{1,200}?\sor\s+contributors\s", "shall holder or contributors "),
+    (r"\s+", " "),
+    (r"\bneither the names? [^;\"]*? nor the names of ", "neither holder nor names of "),
+    (r"\bsoftware is provided by [^;\"]*? and contributors ", "software is provided by holders and contributors "),
+    (r"\bin no event shall [^;\"]*? or contributors ", "in no event shall holder or contributors "),
     (r"\blicence", "license"),
     (r"\bsub-license", "sublicense"),
     (r"\bnon-infringement", "noninfringement"),
@@ -98,7 +101,7 @@ EQUIVALENTS = [
 
 # Each known text has one of these words in every spelling with its canonical
 # form, so texts without them need not be brought into that form.
-TELLING = r"(?i)licen[sc]e|permission|permitted|(?<![\p{L}\p{N}])cc|creative commons"
+TELLING = r"(?i)licen[sc]e|permission|permitted|(?<![\p{L}\p{N}])cc|creative\s+commons"
 
 
 def canonical(text: Column) -> Column:

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.words import row_key
 
-# Positions of the windows of three lines, each with the digest of its lines.
+# Positions of the windows of three lines, each with two digests of its lines,
+# since one of 64 bits would meet by chance among the lines of a very large corpus.
 # Windows with no word in them repeat everywhere and mean nothing.
 WINDOWS = """
 transform(array(split(coalesce(text, ''), '\n')), lines -> filter(
   transform(sequence(0, greatest(size(lines) - 3, 0)), at -> struct(
     at as at,
     case when concat(lines[at], get(lines, at + 1), get(lines, at + 2)) rlike '[^\\\\s]'
-         then xxhash64(lines[at], lines[at + 1], lines[at + 2]) end as window)),
+         then struct(xxhash64(lines[at], lines[at + 1], lines[at + 2]),
+                     hash(lines[at], lines[at + 1], lines[at + 2])) end as window)),
   w -> w.window is not null))[0]
 """
 
