@@ -8,7 +8,7 @@ documents; the coordinates of the ends give the repeated span.
 
 Most text repeats nowhere.  The least digest among an edge's shorter runs, its
 anchor, depends on its words alone: an edge whose anchor occurs in a single
-document can't repeat, and takes no part in the graph.
+text can't repeat, and takes no part in the graph.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from trendlens.workspace import checkpoint_root
 PASSAGE_WORDS = 13
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 EDGES_AT_ONCE = 200_000
-EDGES = "edge long, doc_id long, row long, at int, before long, after long"
-MARKS = 2**26  # bits of the tables of shared anchors and of path ends, 8 MB each
+EDGES = "edge long, doc_id long, row long, at int, around long"
+MARKS = 2**26  # bits of the tables of shared anchors, path ends and texts with repeats, 8 MB each
 
 
 def word_digests(text: str) -> np.ndarray:
@@ -58,7 +58,7 @@ def anchors(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
-    """(anchor): the anchors that documents with different ids have."""
+    """(anchor): the anchors that several texts have."""
 
     @F.pandas_udf("array<long>")
     def own(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -66,29 +66,30 @@ def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
             yield pd.Series([np.unique(anchors(word_digests(text), size)) for text in batch])
 
     named = texts.where("doc_id is not null")
-    every = named.select("doc_id", F.explode(own("text")).alias("anchor"))
-    return (
-        every.groupBy("anchor")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last")
-        .select("anchor")
-    )
+    every = named.select(F.explode(own("text")).alias("anchor"))
+    return every.groupBy("anchor").count().where("count > 1").select("anchor")
 
 
 def _edges(texts: DataFrame, size: int, marks: Marks, key: Callable[[np.ndarray, int], np.ndarray]) -> DataFrame:
-    """Runs of words whose ``key`` may be marked, with their place and the words on either side."""
+    """Runs of words whose ``key`` may be marked, with their place and the words on either side.
+
+    ``around`` holds 32 bits of the word before in its upper half and 32 of
+    the word after in its lower half, zeros at the ends of a text.
+    """
 
     shared = texts.sparkSession.sparkContext.broadcast(marks)
 
     def columns(doc_id: int, row: int, text: str) -> list[np.ndarray]:
         words = word_digests(text)
         at = np.flatnonzero(shared.value.may_hold(key(words, size)))
-        around = np.r_[np.uint64(0), words, np.uint64(0)].view(np.int64)
+        half = np.uint64(32)
+        upper = np.r_[np.uint64(0), words, np.uint64(0)] >> half
+        around = (upper[at] << half | upper[at + size + 1]).view(np.int64)
         own = np.full(at.size, doc_id), np.full(at.size, row)
-        return [run_digests(words, size)[at], *own, at, around[at], around[at + size + 1]]
+        return [run_digests(words, size)[at], *own, at, around]
 
     def table(held: list[list[np.ndarray]]) -> pd.DataFrame:
-        names = ["edge", "doc_id", "row", "at", "before", "after"]
+        names = ["edge", "doc_id", "row", "at", "around"]
         return pd.DataFrame({name: np.concatenate(own) for name, *own in zip(names, *held, strict=True)})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,22 +109,32 @@ def _edges(texts: DataFrame, size: int, marks: Marks, key: Callable[[np.ndarray,
 
 def _path_ends(edges: DataFrame) -> DataFrame:
     """(edge, first_id, opens, closes): the ends of nonbranching paths that several ids share."""
+    # One number for text and position: neighbours in a text differ by one.
+    place = F.col("row").bitwiseAND(F.lit(-(2**32))).bitwiseOR(F.col("at").cast("long"))
+    differs = F.col("some").bitwiseXOR(F.col("every"))  # bits of the words around that aren't the same everywhere
     repeated = (
-        edges.groupBy("edge")
+        edges.select("edge", "doc_id", place.alias("place"), "around")
+        .groupBy("edge")
         .agg(
             F.min("doc_id").alias("first_id"),
             F.max("doc_id").alias("last_id"),
-            F.min_by("row", "doc_id").alias("row"),
-            F.min_by("at", "doc_id").alias("at"),
-            (F.min("before") == F.max("before")).alias("one_before"),
-            (F.min("after") == F.max("after")).alias("one_after"),
+            F.min_by("place", "doc_id").alias("place"),
+            F.bit_or("around").alias("some"),
+            F.bit_and("around").alias("every"),
         )
         .where("first_id < last_id")
+        .select(
+            "edge",
+            "first_id",
+            "place",
+            (F.shiftrightunsigned(differs, 32) == 0).alias("one_before"),
+            (differs.bitwiseAND(F.lit(2**32 - 1)) == 0).alias("one_after"),
+        )
     )
     # Edges of one path have the same sources, so they are neighbours in the first.
-    source = Window.partitionBy("first_id", "row").orderBy("at", "edge")
-    follows = (F.lag("at").over(source) == F.col("at") - 1) & F.lag("one_after").over(source)
-    leads = (F.lead("at").over(source) == F.col("at") + 1) & F.lead("one_before").over(source)
+    source = Window.partitionBy("first_id", F.shiftright("place", 32)).orderBy("place", "edge")
+    follows = (F.lag("place").over(source) == F.col("place") - 1) & F.lag("one_after").over(source)
+    leads = (F.lead("place").over(source) == F.col("place") + 1) & F.lead("one_before").over(source)
     return repeated.select(
         "edge",
         "first_id",
@@ -167,14 +178,27 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS
               (start, stop) -> sequence(int(start), int(stop) + {passage_words - 1}))))"""
     )
     texts = docs.select("doc_id", row_key().alias("row"), whole_text().alias("text"))
-    spans = repeated_spans(texts, passage_words).select("row", gone.alias("gone"))
+    spans = repeated_spans(texts, passage_words).checkpoint()
+    marks = texts.sparkSession.sparkContext.broadcast(Marks(spans, "row", MARKS))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(rows: pd.Series) -> pd.Series:
+        return pd.Series(marks.value.may_hold(rows.to_numpy()))
+
+    # Only texts that may have something to remove move to their spans.
+    marked = texts.withColumn("may_repeat", may_repeat("row"))
+    with_gone = (
+        marked.where("may_repeat")
+        .join(spans.select("row", gone.alias("gone")), "row", "left")
+        .select("doc_id", "text", "gone")
+        .union(marked.where("not may_repeat").select("doc_id", "text", F.lit(None).cast("array<int>")))
+    )
     kept = F.expr(
         """if(gone is null, words, transform(
              array_except(sequence(0, size(words) - 1), gone), at -> words[at]))"""
     )
     return (
-        texts.join(spans, "row", "left")
-        .select("doc_id", "gone", split_words(F.col("text")).alias("words"))
+        with_gone.select("doc_id", "gone", split_words(F.col("text")).alias("words"))
         .select("doc_id", F.size("words").cast("long").alias("n_words"), kept.alias("kept"))
         .select(
             "doc_id",
