@@ -29,7 +29,7 @@ PASSAGE_WORDS = 13
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 EDGES_AT_ONCE = 200_000
 EDGES = "edge long, doc_id long, row long, at int, around long"
-MARKS = 2**26  # bits of the tables of shared anchors, path ends and texts with repeats, 8 MB each
+MARKS = 2**27  # bits of the tables of shared anchors, path ends and texts with repeats, 16 MB each
 
 
 def word_digests(text: str) -> np.ndarray:
