@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 from trendlens.llm import (
     decontamination,
@@ -384,14 +387,56 @@ def test_private_spans_and_redaction(spark, odd):
 
 
 def test_words_that_reveal_an_entity_are_marked(spark):
-    # Made-up contact data: "mailto" stands beside an address only.
+    # Made-up contact data: "mailto" stands in sentences with an address only.
     texts = [f"some words here mailto u{i}@example.com and more words" for i in range(12)]
-    texts += ["some words here and more words"] * 30
+    texts += [f"some words here and more words {i}" for i in range(30)]
     rows = privacy.find_private_spans(docs_of(spark, texts)).where("size(spans) > 0").collect()
     terms = {(s.start, s.end) for row in rows for s in row.spans if s.kind == "term"}
     assert terms == {(16, 22)}
 
 
+def revealing_by_hand(texts):
+    """Words that disclose an address, from a plain count over distinct sentences."""
+    sentences = {s for text in texts for s in regex.split(r"\n+|(?<=[.!?])\s+(?=\p{L})", text)}
+    address = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+    alone, beside, held = Counter(), Counter(), 0
+    for sentence in sentences:
+        words = set(regex.findall(r"\p{L}+", regex.sub(address, " ", sentence).lower()))
+        alone.update(words)
+        if regex.search(address, sentence):
+            held += 1
+            beside.update(words)
+    content = -math.log2(held / len(sentences))
+    return {
+        word
+        for word, n in beside.items()
+        if (content + math.log2(n / alone[word])) * n / (n + 1) >= privacy.DISCLOSURE * content
+    }
+
+
+@pytest.mark.parametrize("broadcast_bytes", [privacy.BROADCAST_BYTES, 0])
+def test_revealing_words_match_plain_python(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(privacy, "BROADCAST_BYTES", broadcast_bytes)
+    pick = random.Random(8)
+    plain = ["le", "Été", "und", "straße", "語", "x1y"]
+
+    def sentence():
+        words = pick.choices(plain, k=pick.randint(0, 6))
+        if pick.random() < 0.3:  # a made-up address between words that give it away
+            words += [pick.choice(["Schreib", "schreib", "an"]), f"u{pick.randint(0, 99)}@mail.example.com"]
+        return " ".join(words)
+
+    texts = [pick.choice([". ", "! ", "\n"]).join(sentence() for _ in range(5)) for _ in range(80)]
+    texts += ["Far from any address: SCHREIB, an-\nle", texts[0], "", None]
+    wanted = revealing_by_hand([text or "" for text in texts])
+    assert "schreib" in wanted and "le" not in wanted
+    for row in privacy.find_private_spans(docs_of(spark, texts)).collect():
+        text = texts[row.doc_id] or ""
+        marked = [(s.start, s.end) for s in row.spans if s.kind == "term"]
+        words = [m.span() for m in regex.finditer(r"\p{L}+", text) if m[0].lower() in wanted]
+        assert marked == words
+
+
 def test_statistics_match_plain_python(spark, odd):
     pick = random.Random(4)
     texts = ["\n".join(" ".join(pick.choices("abcd#", k=5)) for _ in range(n)) for n in range(12)]

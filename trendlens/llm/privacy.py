@@ -1,15 +1,17 @@
 """Personal data in texts, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Corpus
-co-occurrence then estimates how strongly a word reveals that such an entity
-stands beside it: a word discloses a kind if its pointwise mutual information
-with the kind reaches a set share of the kind's own information content.
-Disclosing words are marked wherever they stand beside an entity, so that
-they can be removed along with it.
+co-occurrence over sentences then estimates how strongly each word reveals such
+an entity: the pointwise mutual information of word and kind, discounted for
+rare words, is held against the kind's own information content.  Words that
+reach the set share of it are marked wherever they stand, also far from any
+entity, so that they can be removed along with it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from trendlens.llm.words import row_key, whole_text
 from trendlens.workspace import checkpoint_root
 
 DISCLOSURE = 0.9  # share of a kind's information content
-LEAST_SUPPORT = 5  # occurrences beside an entity
-CONTEXT = 100  # characters searched for neighbouring words on either side
+BROADCAST_BYTES = 16 << 20  # of revealing words; more of them are joined by shuffling
+SENTENCE_END = r"\n+|(?<=[.!?])\s+(?=\p{L})"
 
 # kind: (what any match contains, pattern, what a match must satisfy).  The
 # patterns start only where a run of their first characters starts, or right
@@ -50,18 +52,15 @@ KINDS = {
         "length(translate(hit, '+ ().-', '')) between 9 and 15",
     ),
 }
+TERM = ("", r"\p{L}++", "array_contains(terms, hit)")  # any of the words in ``terms``
 SPAN = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
-# The nearest two words on either side of an entity: the word, then what lies
-# between it and the entity (before), or the other way round (after).
-BEFORE = [r"(\p{L}+)(\P{L}*)$", r"(\p{L}+)(\P{L}+\p{L}+\P{L}*)$"]
-AFTER = [r"^(\P{L}*)(\p{L}+)", r"^(\P{L}*\p{L}+\P{L}+)(\p{L}+)"]
-
 
 def _spans_of(kind: str) -> str:
     """SQL for the spans of one kind: lengths of gaps and matches add up to positions."""
-    mark, pattern, valid = KINDS[kind]
-    rank = list(KINDS).index(kind)
+    kinds = {**KINDS, "term": TERM}
+    mark, pattern, valid = kinds[kind]
+    rank = list(kinds).index(kind)
     return f"""
     if(contains(text, '{mark}'), transform(array(
         zip_with(split(text, r'{pattern}', -1), regexp_extract_all(text, r'{pattern}', 0),
@@ -75,84 +74,67 @@ def _spans_of(kind: str) -> str:
              state.found) as found))[0]).found)[0], cast(array() as {SPAN}))"""
 
 
-def _neighbours() -> str:
-    """SQL for the words beside each entity in ``base``, with their places in the text."""
-    before = "substr(text, greatest(s.start - {0}, 0) + 1, least(s.start, {0}))".format(CONTEXT)
-    after = f"substr(text, s.end + 1, {CONTEXT})"
-    words = [
-        f"""transform(array({before}), c -> struct(s.kind as beside,
-              lower(regexp_extract(c, r'{p}', 1)) as word,
-              s.start - length(regexp_extract(c, r'{p}', 0)) as start,
-              s.start - length(regexp_extract(c, r'{p}', 2)) as end))"""
-        for p in BEFORE
-    ] + [
-        f"""transform(array({after}), c -> struct(s.kind as beside,
-              lower(regexp_extract(c, r'{p}', 2)) as word,
-              s.end + length(regexp_extract(c, r'{p}', 1)) as start,
-              s.end + length(regexp_extract(c, r'{p}', 0)) as end))"""
-        for p in AFTER
-    ]
-    return f"filter(flatten(transform(base, s -> concat({', '.join(words)}))), w -> w.word != '')"
-
-
-def _disclosing(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """(word, beside): words whose information about a kind reaches the threshold."""
-    near = (
-        found.select(F.explode("near").alias("w"))
-        .groupBy("w.word", "w.beside")
-        .agg(F.count(F.lit(1)).alias("together"))
+def _revealing_words(text: DataFrame) -> DataFrame:
+    """(word): lower-cased words that disclose a kind of entity.
+
+    Each distinct sentence counts once, so copies of a document don't make its
+    words look typical of the address it holds.
+    """
+    sentences = text.select(F.explode(F.split("text", SENTENCE_END)).alias("text")).distinct()
+    address = KINDS["email"][1]
+    prose = F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", address, " ")).otherwise(
+        F.col("text")
     )
-    words = (
-        docs.select(F.explode(F.split(F.lower(whole_text()), r"\P{L}+")).alias("word"))
+    # The empty word stands in every sentence, so its counts are the totals.
+    words = F.array_distinct(F.concat(F.array(F.lit("")), F.split(F.lower(prose), r"\P{L}+")))
+    holds = [F.expr(f"size({_spans_of(kind)}) > 0").alias(kind) for kind in KINDS]
+    counts = (
+        sentences.select(words.alias("words"), *holds)
+        .select(F.explode("words").alias("word"), *KINDS)
         .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("alone"))
+        .agg(F.count(F.lit(1)).alias("alone"), *(F.count_if(kind).alias(kind) for kind in KINDS))
         .checkpoint()
     )
-    total = words.agg(F.sum("alone")).first()[0] or 1
-    counted = near.where(F.col("together") >= LEAST_SUPPORT).join(words, "word")
-    kinds = near.groupBy("beside").agg((F.sum("together") / total).alias("chance"))
-    # PMI = log(p(kind | word) / p(kind)), information content = -log p(kind).
-    information = F.log2(F.least(F.col("together") / F.col("alone"), F.lit(1.0)) / F.col("chance"))
-    return (
-        counted.join(F.broadcast(kinds), "beside")
-        .where(information >= -DISCLOSURE * F.log2("chance"))
-        .select("word", "beside")
-    )
+    total = counts.where("word = ''").first()
+    reveals = F.lit(False)
+    for kind in KINDS:
+        if total and 0 < total[kind] < total.alone:
+            chance = total[kind] / total.alone
+            # PMI = log(p(kind | word) / p(kind)), information content = -log p(kind).
+            information = F.log2(F.col(kind) / F.col("alone") / chance)
+            support = F.col(kind) / (F.col(kind) + 1)
+            reveals |= (F.col(kind) > 0) & (information * support >= -DISCLOSURE * math.log2(chance))
+    return counts.where(reveals & (F.col("word") != "")).select("word")
 
 
 def find_private_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, row, base, spans) for every document.
 
-    ``base`` holds the pattern matches, ``spans`` these and the disclosing
+    ``base`` holds the pattern matches, ``spans`` these and the revealing
     words (kind ``term``), each as (start, rank, end, kind) in code points,
     end exclusive, sorted by start and then by kind.  Null and empty texts
-    have none.  ``row`` identifies rows by id and text.
+    have none.  ``row`` identifies rows by id and text; repeated rows each
+    give their own row.
     """
     checkpoint_root(docs.sparkSession)
     text = docs.select("doc_id", row_key().alias("row"), whole_text().alias("text"))
-    every = ", ".join(map(_spans_of, KINDS))
-    found = (
-        text.withColumn("base", F.expr(f"sort_array(concat({every}))"))
-        .select("doc_id", "row", "base", F.expr(_neighbours()).alias("near"))
-        .checkpoint()
-    )
-    term = F.struct(
-        F.col("w.start").alias("start"),
-        F.lit(len(KINDS)).alias("rank"),
-        F.col("w.end").alias("end"),
-        F.lit("term").alias("kind"),
-    )
+    revealing = _revealing_words(text)
+    if (revealing.agg(F.sum(F.octet_length("word") + 16)).first()[0] or 0) <= BROADCAST_BYTES:
+        revealing = F.broadcast(revealing)
     terms = (
-        found.select("row", F.explode("near").alias("w"))
-        .select("row", F.col("w.word").alias("word"), F.col("w.beside").alias("beside"), term.alias("t"))
-        .join(_disclosing(found, docs), ["word", "beside"])
+        text.select("row", F.explode(F.array_distinct(F.split("text", r"\P{L}+"))).alias("written"))
+        .join(revealing, F.lower("written") == F.col("word"))
         .groupBy("row")
-        .agg(F.collect_set("t").alias("terms"))
+        .agg(F.collect_set("written").alias("terms"))
     )
-    both = F.when(F.col("terms").isNull(), F.col("base")).otherwise(
-        F.sort_array(F.concat("base", "terms"))
+    every = ", ".join(map(_spans_of, KINDS))
+    both = f"if(terms is null, base, sort_array(concat(base, {_spans_of('term')})))"
+    return (
+        text.join(terms, "row", "left")
+        .withColumn("base", F.expr(f"sort_array(concat({every}))"))
+        .select("doc_id", "row", "base", F.expr(both).alias("spans"))
+        .checkpoint()
     )
-    return found.join(terms, "row", "left").select("doc_id", "row", "base", both.alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:
