@@ -85,7 +85,9 @@ def test_packed_sequences_give_the_documents_back(spark, odd):
         assert held.length.sum() <= 64
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("shared_half", [simhash.SHARED_HALF, 1, 0])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, shared_half):
+    monkeypatch.setattr(simhash, "SHARED_HALF", shared_half)
     pick = random.Random(3)
     words = [f"w{i}" for i in range(300)]
     texts = []

@@ -4,6 +4,10 @@ Two 64-bit fingerprints that differ in at most three bits have a half that
 differs in at most one.  Each half is therefore indexed 32 times, each time
 without one of its bits; fingerprints that agree on such a variant meet under
 one key, where their full distance is verified.
+
+A half that very many fingerprints share would fill one task.  Its keys are
+split by the four bytes of the other half: at most three bits differ there, so
+one of the bytes agrees and no link is lost.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from trendlens.workspace import checkpoint_root
 HASH_SEED = 42
 HASHES_AT_ONCE = 60_000  # fits the 16-bit counters of set bits
 ROWS_AT_ONCE = 200_000
+SHARED_HALF = 10_000  # fingerprints with the same half from which its keys are split
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -108,6 +113,38 @@ def _links_by_key(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd
         yield links(pd.concat(held, ignore_index=True))
 
 
+def _with_split_keys(prints: DataFrame) -> DataFrame:
+    """``prints`` with ``split_0`` and ``split_1``: the missing bits whose keys are crowded.
+
+    A key covers two values of a half, with and without the missing bit.  Both
+    get the same mark, so that they still meet.
+    """
+    halves = F.expr(
+        "explode(transform(array(0, 1), half -> struct(half, "
+        "shiftrightunsigned(fingerprint, half * 32) & 4294967295L as value)))"
+    )
+    crowded = (
+        prints.select(halves.alias("h"))
+        .groupBy("h.half", "h.value")
+        .agg(F.count(F.lit(1)).alias("sharing"))
+        .where(F.col("sharing") > SHARED_HALF)
+    )
+    reached = (
+        crowded.select("half", "value", F.explode(F.sequence(F.lit(0), F.lit(31))).alias("gone"))
+        .selectExpr("half", "gone", "explode(array(value, value ^ shiftleft(1L, gone))) as value")
+        .groupBy("half", "value")
+        .agg(F.expr("bit_or(shiftleft(1L, gone))").alias("split"))
+        .checkpoint()
+    )
+    for half in (0, 1):
+        marks = reached.where(F.col("half") == half).select(
+            F.col("value").alias(f"value_{half}"), F.col("split").alias(f"split_{half}")
+        )
+        value = F.expr(f"shiftrightunsigned(fingerprint, {half * 32}) & 4294967295L")
+        prints = prints.withColumn(f"value_{half}", value).join(marks, f"value_{half}", "left")
+    return prints
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -122,14 +159,21 @@ def near_duplicate_groups(
     checkpoint_root(docs.sparkSession)
     prints = with_fingerprint(docs, shingle_words).checkpoint()
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    # Key: half (1 bit), missing bit (5 bits), the half with that bit cleared (32 bits).
+    # Key: half (1 bit), missing bit (5 bits), the half with that bit cleared (32 bits);
+    # when split also a mark (1 bit), which byte of the other half (2 bits) and that byte.
     keys = F.expr(
-        """flatten(transform(array(0, 1), half -> transform(sequence(0, 31), gone ->
-             shiftleft(cast(half * 32 + gone as bigint), 32)
-             | (shiftrightunsigned(fingerprint, half * 32) & 4294967295L
-                & ~shiftleft(1L, gone)))))"""
+        """flatten(transform(array(0, 1), half -> flatten(transform(sequence(0, 31), gone ->
+             transform(
+               if(shiftright(coalesce(if(half = 0, split_0, split_1), 0L), gone) & 1L = 0L,
+                  array(0L),
+                  transform(sequence(0, 3), byte -> 1L | shiftleft(cast(byte as bigint), 1)
+                    | shiftleft(shiftrightunsigned(fingerprint, (1 - half) * 32 + byte * 8) & 255L, 3))),
+               part -> shiftleft(part, 38)
+                 | shiftleft(cast(half * 32 + gone as bigint), 32)
+                 | (shiftrightunsigned(fingerprint, half * 32) & 4294967295L
+                    & ~shiftleft(1L, gone)))))))"""
     )
-    variants = firsts.where("first_id is not null").select(
+    variants = _with_split_keys(firsts.where("first_id is not null")).select(
         F.explode(keys).alias("key"), "fingerprint", "first_id"
     )
     links = (
