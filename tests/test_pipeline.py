@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from trendlens.operators import counts, rankings
 from trendlens.plans import backfill
 from trendlens.plans.ingest import ingest_feed
@@ -33,3 +36,13 @@ def test_ingest_then_report(spark, small_dir, scratch):
     assert len(averages) == 1 and averages[0].hashtags_avg is not None
     top = [tuple(r) for r in stored_top(spark, store, "hashtags").orderBy("rank").collect()]
     assert top == [tuple(r) for r in rankings.top_k(counts.hashtag_counts(posts), "hashtag").orderBy("rank").collect()]
+
+
+def test_a_feed_that_breaks_off_leaves_both_outputs_alone(spark, small_dir, scratch):
+    lines = spark.read.schema(LINES_SCHEMA).parquet(f"{small_dir}/feed_events.parquet")
+    last = lines.agg(F.max("line_id")).first()[0]
+    broken = F.when(F.col("line_id") == last, F.raise_error(F.lit("unreadable"))).otherwise(F.col("value"))
+    sinks = [os.path.join(scratch, "posts"), os.path.join(scratch, "quarantine")]
+    with pytest.raises(Exception, match="unreadable"):
+        ingest_feed(lines.withColumn("value", broken), *sinks)
+    assert not any(map(os.path.exists, sinks))

@@ -277,6 +277,16 @@ def enrich_accepted(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("reject_reason").isNull()).select("line_id", *enriched_columns())
 
 
+def enrich_labelled(labelled: DataFrame) -> DataFrame:
+    """Every line of a :func:`label_feed` result: post columns, ``value`` and ``reject_reason``.
+
+    Accepted lines have the post columns only, rejected ones the raw value;
+    what their post columns hold has no meaning.
+    """
+    rejected_value = F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value")
+    return labelled.select("line_id", *enriched_columns(), rejected_value, "reject_reason")
+
+
 def enrich_posts(lines: DataFrame) -> DataFrame:
     """Raw feed lines -> post rows ready to append to the posts table.
 

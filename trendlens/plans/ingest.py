@@ -1,12 +1,10 @@
 """Batch ingest: raw feed lines -> posts table plus a quarantine of rejected lines.
 
 Every line gets exactly one label; accepted lines become post rows (repeated
-deliveries kept) and rejected lines keep their raw value and reason.  The two
-outputs are written by two concurrent jobs that each read the feed: the
-posts job extracts the post fields, the quarantine job only the fields the
-shape check reads.  Nothing is cached, so no executor storage is spent on a
-copy of the feed, however large; the outcome counts are observed while the
-two writes run.
+deliveries kept) and rejected lines keep their raw value and reason.  The feed
+is parsed once, into a staged table under the shared checkpoint folder, and
+both outputs are copied from it: a feed that can't be read to its end leaves
+both untouched, and a lost executor costs no second parse of what is staged.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trendlens.operators import feed
 from trendlens.sources.sinks import append_posts, run_concurrently
+from trendlens.workspace import new_run_dir
 
 
 def ingest_feed(lines: DataFrame, posts_sink: str, quarantine_sink: str, fmt: str = "parquet") -> dict:
@@ -26,18 +25,22 @@ def ingest_feed(lines: DataFrame, posts_sink: str, quarantine_sink: str, fmt: st
     Returns the lines read per outcome, ``{None: accepted, reason: rejected, ...}``
     (reasons that did not occur are left out).
     """
-    run = uuid.uuid4().hex
-    accepted_stats = Observation(f"ingest-accepted-{run}")
-    rejected_stats = Observation(f"ingest-rejected-{run}")
-    posts = feed.enrich_posts(lines).observe(accepted_stats, F.count(F.lit(1)).alias("accepted"))
+    spark = lines.sparkSession
     reason = F.col("reject_reason")
-    quarantine = feed.rejected(lines).observe(
-        rejected_stats, *[F.count(F.when(reason == r, 1)).alias(r) for r in feed.REJECT_REASONS]
+    outcomes = Observation(f"ingest-{uuid.uuid4().hex}")
+    staged = feed.enrich_labelled(feed.label_feed(lines, feed.POST_FIELDS)).observe(
+        outcomes,
+        F.count_if(reason.isNull()).alias("accepted"),
+        *[F.count_if(reason == r).alias(r) for r in feed.REJECT_REASONS],
     )
+    folder = new_run_dir(spark, "ingest-staged")
+    staged.write.parquet(folder)
+    stored = spark.read.schema(staged.schema).parquet(folder)
+    posts = stored.where(reason.isNull()).drop("value", "reject_reason")
+    quarantine = stored.where(reason.isNotNull()).select("line_id", "value", "reject_reason")
     run_concurrently(
         lambda: append_posts(posts, posts_sink, fmt),
         lambda: quarantine.write.format(fmt).mode("append").save(quarantine_sink),
     )
-    outcomes = {None: accepted_stats.get["accepted"]}
-    outcomes.update({r: n for r, n in rejected_stats.get.items() if n})
-    return outcomes
+    counts = outcomes.get
+    return {None: counts.pop("accepted")} | {r: n for r, n in counts.items() if n}
