@@ -87,7 +87,9 @@ def _revealing_words(text: DataFrame) -> DataFrame:
     )
     # The empty word stands in every sentence, so its counts are the totals.
     words = F.array_distinct(F.concat(F.array(F.lit("")), F.split(F.lower(prose), r"\P{L}+")))
-    holds = [F.expr(f"size({_spans_of(kind)}) > 0").alias(kind) for kind in KINDS]
+    holds = [
+        F.expr(f"text rlike '[0-9@]' and size({_spans_of(kind)}) > 0").alias(kind) for kind in KINDS
+    ]
     counts = (
         sentences.select(words.alias("words"), *holds)
         .select(F.explode("words").alias("word"), *KINDS)
