@@ -79,6 +79,13 @@ def test_similar_sets_share_a_piece():
             assert np.intersect1d(jaccard_join.pieces(one, 90), jaccard_join.pieces(other, 90)).size
 
 
+def test_unrelated_sets_share_no_piece():
+    draw = np.random.default_rng(5)
+    sets = [np.unique(draw.integers(0, 2**63, size, dtype=np.uint64)) for size in range(9, 1500)]
+    found = np.concatenate([np.unique(jaccard_join.pieces(one, 90)) for one in sets])
+    assert np.unique(found).size == found.size
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (3, "a b c d"), (None, "x"), (None, None)], "doc_id long, text string")
     rows = jaccard_join.similar_groups(docs).collect()

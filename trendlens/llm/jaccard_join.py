@@ -5,7 +5,8 @@ can be close.  Pivots only tell texts apart that have something in common;
 unrelated texts are all at distance 1.  The space is therefore first cut into
 regions that lie further apart than the join reaches: a set is dealt into one
 more piece than two linked sets can have differences, so linked sets agree in a
-piece, and whatever hangs together through equal pieces is one region.
+piece, and whatever hangs together through equal pieces is one region.  Only
+pieces of several n-grams count: empty ones would hang unrelated texts together.
 
 Within a region each text goes to the nearest of some pivots.  If x belongs to
 pivot p, a text y within reach r of x is at most 2 r further from p than from
@@ -32,8 +33,11 @@ from trendlens.workspace import new_run_dir
 
 SHINGLE_WORDS = 3
 PERCENT = 90
-BAND = 1.5  # sizes of one band differ by this factor at most
+BAND = 1.25  # sizes of one band differ by this factor at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
+SPARE = 8  # one more piece for so many differences, as some pieces are too small to tell
+DEALS = 4  # ways to deal a set into pieces
+DEAL_BY = np.array([pow(0xD1342543DE82EF95, deal, 2**64) for deal in range(DEALS)], np.uint64)
 REGION_SHINGLES = 500_000  # of a region joined in one task
 REGION_TEXTS = 4_000
 PIVOTS = 12
@@ -74,23 +78,31 @@ def pieces(digests: np.ndarray, percent: int) -> np.ndarray:
 
     A pair is compared in the size band of its smaller set, so a set takes
     part in the bands of all sizes that a smaller partner can have.
+
+    Pieces of no or one digest are alike in many unrelated sets and give no
+    key.  Linked sets whose equal pieces are all that small both have too few
+    others, so both are dealt anew, and at last share one of their least digests.
     """
-    size = digests.size
+    size, least = digests.size, -(-digests.size * percent // 100)
     if not size:
         return np.zeros(0, np.int64)
-    low, high = np.searchsorted(BAND_STARTS, [-(-size * percent // 100), size], "right") - 1
+    low, high = np.searchsorted(BAND_STARTS, [least, size], "right") - 1
     keys = []
     for band in range(max(low, 0), high + 1):
         most = int(BAND_STARTS[band + 1]) - 1  # the smaller set's size; it bounds the differences
-        count = most * (100 - percent) // percent + 1
-        piece = (digests % np.uint64(count)).astype(np.int64)
-        order = np.argsort(piece, kind="stable")
-        piece = piece[order]
-        starts = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
-        held = np.zeros(count, np.uint64)
-        held[piece[starts]] = np.bitwise_xor.reduceat(digests[order], starts)
-        name = (np.arange(count, dtype=np.uint64) << np.uint64(8)) + np.uint64(band + 1)
-        keys.append((held ^ (name * MIX)) * MIX)
+        differences = most * (100 - percent) // percent
+        count = differences + 1 + differences // SPARE
+        for deal in range(DEALS):
+            piece = (((digests * DEAL_BY[deal]) >> np.uint64(24)) % np.uint64(count)).astype(np.int64)
+            order = np.argsort(piece, kind="stable")
+            held, starts, sizes = np.unique(piece[order], return_index=True, return_counts=True)
+            telling = sizes > 1
+            name = (held[telling].astype(np.uint64) << np.uint64(16)) + np.uint64(band * 256 + deal + 1)
+            keys.append((np.bitwise_xor.reduceat(digests[order], starts)[telling] ^ (name * MIX)) * MIX)
+            if telling.sum() > differences:
+                break
+        else:
+            keys.append((digests[: size - least + 1] ^ (np.uint64([band * 256]) * MIX)) * MIX)
     return np.concatenate(keys).view(np.int64)
 
 
