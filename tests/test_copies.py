@@ -71,3 +71,22 @@ def test_groups_equal_comparison_of_all_pairs(spark, rows, percent):
 
 def test_no_posts_no_groups(spark, rows):
     assert copies.copied_post_groups(spark.createDataFrame(rows, POSTS_SCHEMA).limit(0)).count() == 0
+
+
+def test_unrelated_posts_with_the_same_rare_words_are_not_compared(spark, monkeypatch):
+    """Made-up posts of 14 words; the first 40 have their two rarest words in common and little else."""
+    draw = random.Random(3)
+    common = [f"w{at}" for at in range(60)]
+    texts = [["rare", "words", *draw.sample(common, 12)] for _ in range(40)]
+    texts += [draw.sample(common, 14) for _ in range(400)]
+    rows = [(str(at), sorted(words)) for at, words in enumerate(texts)]
+    compared = []
+    verified = copies._verified
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(copies, "_verified", counted)
+    assert copies.similar_sets(spark.createDataFrame(rows, "form string, words array<string>")).count() == 0
+    assert sum(compared) < 10
