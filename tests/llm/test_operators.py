@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
@@ -23,6 +24,7 @@ from trendlens.llm import (
     token_counts,
     toxicity,
 )
+from trendlens.llm.byte_tokens import ByteLevelTokens
 from trendlens.llm.tokenizing import Transducer, tokenizer_text
 
 SCHEMA = "doc_id long, text string, source string, window string, place string"
@@ -85,6 +87,26 @@ def test_packed_sequences_give_the_documents_back(spark, odd):
         assert held.length.sum() <= 64
 
 
+def test_whole_texts_are_encoded_like_the_library_and_each_word_once():
+    # Made-up texts of odd white space, special strings and words that repeat.
+    words, library = ByteLevelTokens(tokenizer_text(TOKENIZER)), Transducer(tokenizer_text(TOKENIZER), list).library
+
+    def whole(text):
+        return library.encode(text, add_special_tokens=False).ids
+
+    pick = random.Random(6)
+    parts = ["'s", "re", "word", " ", " ", "  ", "\n", "\xa0", "\u3000", "1", "é", "▁", "語", "<|endoftext|>"]
+    texts = ["", *("".join(pick.choices(parts, k=pick.randint(0, 30))) for _ in range(2000))]
+    ids, counts = words.encode_texts(pa.array(texts), whole)
+    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == list(map(whole, texts))
+
+    read, encode = [], words.encode
+    words.encode = lambda text: read.append(text) or encode(text)
+    ids, counts = words.encode_texts(pa.array(["a few common words " * 1000 + "end"] * 20))
+    assert counts.tolist() == [4001] * 20
+    assert sum(map(len, read)) < 100
+
+
 @pytest.mark.parametrize("shared_half", [simhash.SHARED_HALF, 1, 0])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, shared_half):
     monkeypatch.setattr(simhash, "SHARED_HALF", shared_half)

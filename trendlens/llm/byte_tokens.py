@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import chain
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 
 WORD_CUT = re.compile(r"(?<=[^ ▁]) (?=[^\s▁])")
-UNEVEN = re.compile(r"^\s| [\s▁]| $|▁")
+# White space spelt out, since Arrow's patterns take \s for its ASCII part only.
+BLANK = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+UNEVEN = re.compile(f"^[{BLANK}]| [{BLANK}▁]| $|▁")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -63,39 +67,75 @@ class ByteLevelTokens:
         ).encode_ordinary
 
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: list[str] | pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words, each with a space before it, and how many each has.
 
         Words that end in white space are encoded alone; all others in one
         text, in which the bytes tell whose token it is.
         """
-        loose = [at for at, word in enumerate(words) if word[-1:].isspace() or not word]
-        apart = dict(zip(loose, (self.encode(" " + words[at]) for at in loose)))
-        joined = [word for at, word in enumerate(words) if at not in apart] if loose else words
-        ids = np.array(self.encode(" " + " ".join(joined) if joined else ""), np.int64)
-        stops = np.cumsum(np.fromiter((len(word.encode()) + 1 for word in joined), np.int64, len(joined)))
-        owner = np.searchsorted(stops, np.cumsum(self.sizes[ids]))
-        counts = np.bincount(owner, minlength=len(joined))
-        if not loose:
+        if isinstance(words, list):
+            words = pa.array(words, pa.string())
+        loose = np.asarray(pc.match_substring_regex(words, f"(^|[{BLANK}])$"))
+        joined = words.filter(pa.array(~loose)) if loose.any() else words
+        ids = np.array(self.encode("".join(f" {word}" for word in _strings(joined))), np.int64)
+        stops = np.cumsum(np.asarray(pc.binary_length(joined), np.int64) + 1)
+        counts = np.diff(np.searchsorted(np.cumsum(self.sizes[ids]), stops, side="right"), prepend=0)
+        if not loose.any():
             return ids, counts
-        own = iter(np.split(ids, np.cumsum(counts)[:-1]) if joined else [])
-        every = [np.array(apart[at], np.int64) if at in apart else next(own) for at in range(len(words))]
-        return np.concatenate(every), np.fromiter(map(len, every), np.int64, len(words))
-
-    def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of whole texts; each distinct word is encoded once."""
-        split = [split_at_spaces(text) for text in texts]
-        first = [self.encode(words[0]) for words in split]
-        rest = list(chain.from_iterable(words[1:] for words in split))
-        number = {word: at for at, word in enumerate(dict.fromkeys(rest))}
-        ids, counts = self.encode_words(list(number))
-        starts = np.r_[0, np.cumsum(counts)]
-        at = np.fromiter(map(number.__getitem__, rest), np.int64, len(rest))
-        own = counts[at]
-        stops = np.r_[0, np.cumsum(own)]
-        flat = ids[np.repeat(starts[at] - stops[:-1], own) + np.arange(stops[-1])]
-        bounds = stops[np.cumsum([0, *(len(words) - 1 for words in split)])].tolist()
-        return [np.concatenate([np.array(a, np.int64), flat[i:j]]) for a, i, j in zip(first, bounds, bounds[1:])]
+        apart = [self.encode(" " + word) for word in _strings(words.filter(pa.array(loose)))]
+        counts = np.r_[counts, list(map(len, apart))]
+        order = np.argsort(np.r_[np.flatnonzero(~loose), np.flatnonzero(loose)])
+        return _lists(np.r_[ids, np.concatenate(apart)].astype(np.int64), counts, order), counts[order]
+
+    def encode_texts(
+        self, texts: pa.StringArray, with_special: Callable[[str], list[int]] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts in one row, and how many each text has.
+
+        Each distinct word is encoded once.  Texts that contain one of the
+        tokenizer's special strings are left to ``with_special``, if given.
+        """
+        special = np.zeros(len(texts), bool)
+        for mark in self.special if with_special else []:
+            special |= np.asarray(pc.match_substring(texts, mark))
+        split = pc.split_pattern(texts, " ")
+        apart = np.flatnonzero(special | np.asarray(pc.match_substring_regex(texts, UNEVEN.pattern)))
+        if apart.size:
+            own = [
+                [text] if odd else split_at_spaces(text)
+                for text, odd in zip(_strings(texts.take(pa.array(apart))), special[apart])
+            ]
+            order = np.arange(len(texts))
+            order[apart] = len(texts) + np.arange(apart.size)
+            split = pa.concat_arrays([split, pa.array(own, split.type)]).take(pa.array(order))
+        sizes = np.asarray(pc.list_value_length(split), np.int64)
+        begin = np.cumsum(sizes) - sizes
+        every = split.flatten()
+        first = [
+            with_special(word) if odd else self.encode(word)
+            for word, odd in zip(_strings(every.take(pa.array(begin))), special)
+        ]
+        rest = np.ones(len(every), bool)
+        rest[begin] = False
+        coded = every.filter(pa.array(rest)).dictionary_encode()
+        ids, counts = self.encode_words(coded.dictionary)
+        # The first words, which no space precedes, stand behind the others.
+        at = np.empty(len(every), np.int64)
+        at[rest] = np.asarray(coded.indices)
+        at[begin] = len(counts) + np.arange(len(texts))
+        counts = np.r_[counts, np.fromiter(map(len, first), np.int64, len(first))]
+        ids = np.concatenate([ids, *first]).astype(np.uint32)
+        return _lists(ids, counts, at), np.add.reduceat(counts[at], begin)
+
+
+def _strings(values: pa.StringArray) -> list[str]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _lists(ids: np.ndarray, counts: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Runs of ``ids``, as long as ``counts`` says, in another order or repeated."""
+    runs = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(ids))
+    return np.asarray(runs.take(pa.array(order)).flatten())
 
 
 class PieceTokens:

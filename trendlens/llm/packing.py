@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trendlens.llm.byte_tokens import ByteLevelTokens
 from trendlens.llm.tokenizing import tokenizer_text
-from trendlens.llm.words import in_parts, whole_text
+from trendlens.llm.words import whole_text
 
 SEPARATOR = 0
-CHARACTERS_AT_ONCE = 5_000_000
+BYTES_AT_ONCE = 20_000_000  # of text; the more, the fewer words are encoded again
 CHARACTERS_PER_SHARD = 8_000_000  # some thousand sequences: at most one is left part-empty
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 LAYOUT = f"{PIECES}, sequence_id long, offset long"
@@ -75,26 +78,44 @@ def _pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
     """Documents as token ids with a closing separator, cut only where longer than a sequence."""
     tokenizer = tokenizer_text(tokenizer_path)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, library = ByteLevelTokens(tokenizer), Tokenizer.from_str(tokenizer)
-        library.no_truncation()
-        library.no_padding()
-        for batch in in_parts(batches, CHARACTERS_AT_ONCE):
-            rows, texts = [], batch["text"].tolist()
-            every = words.encode_texts(texts)
-            for doc_id, text, found in zip(batch["doc_id"], texts, every, strict=True):
-                if any(mark in text for mark in words.special):
-                    found = library.encode(text, add_special_tokens=False).ids
-                ids = np.r_[found, SEPARATOR].astype("<u4").tobytes()
-                total = len(ids) // 4
-                ends = range((total - 1) % capacity + 1, total + 1, capacity)
-                for piece, end in enumerate(ends):
-                    start = max(0, end - capacity)
-                    rows.append((doc_id, piece, start, end - start, ids[4 * start : 4 * end]))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-            yield out.astype({"doc_id": "Int64"})
-
-    return docs.select("doc_id", whole_text().alias("text")).mapInPandas(cut, PIECES)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = ByteLevelTokens(tokenizer)
+
+        @cache
+        def library() -> Tokenizer:
+            made = Tokenizer.from_str(tokenizer)
+            made.no_truncation()
+            made.no_padding()
+            return made
+
+        def with_special(text: str) -> list[int]:
+            return library().encode(text, add_special_tokens=False).ids
+
+        for batch in batches:
+            read = np.cumsum(np.asarray(pc.binary_length(batch["text"]), np.int64)) // BYTES_AT_ONCE
+            bounds = [0, *(np.flatnonzero(np.diff(read)) + 1).tolist(), len(batch)]
+            for begin, stop in zip(bounds, bounds[1:]):
+                part = batch.slice(begin, stop - begin)
+                if len(part):
+                    yield _cut(part["doc_id"], *words.encode_texts(part["text"], with_special), capacity)
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    return texts.mapInArrow(cut, PIECES)
+
+
+def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
+    """One row per piece of documents whose ids follow each other; separators are added."""
+    ids = np.insert(ids, np.cumsum(counts), SEPARATOR).astype("<u4")
+    total = counts + 1
+    pieces = -(-total // capacity)
+    doc = np.repeat(np.arange(len(total)), pieces)
+    piece = np.arange(len(doc), dtype=np.int32) - (np.cumsum(pieces) - pieces)[doc].astype(np.int32)
+    end = total[doc] - (pieces[doc] - 1 - piece) * capacity
+    start = np.maximum(end - capacity, 0)
+    places = np.r_[0, 4 * np.cumsum(end - start)].astype(np.int32)
+    held = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(places), pa.py_buffer(ids)])
+    columns = [doc_ids.take(pa.array(doc)), *map(pa.array, (piece, start, end - start)), held]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
