@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from trendlens.llm import (
     decontamination,
@@ -461,6 +462,19 @@ def test_revealing_words_match_plain_python(spark, monkeypatch, broadcast_bytes)
         assert marked == words
 
 
+@pytest.mark.parametrize("listed_bytes", [privacy.LISTED_BYTES, 0])
+def test_texts_stay_in_place_when_few_words_reveal(spark, monkeypatch, listed_bytes):
+    monkeypatch.setattr(privacy, "LISTED_BYTES", listed_bytes)
+    texts = ["Mailto me, MAILTO him", "mailtoo", "", "an Été"]
+    text = docs_of(spark, texts).select(F.col("doc_id").alias("row"), "text")
+    revealing = spark.createDataFrame([("mailto",), ("été",)], "word string")
+    found = privacy._with_terms(text, revealing)
+    terms = {row.row: set(row.terms or []) for row in found.collect()}
+    assert terms == {0: {"Mailto", "MAILTO"}, 1: set(), 2: set(), 3: {"Été"}}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert ("Exchange" in plan) == (listed_bytes == 0)
+
+
 def test_statistics_match_plain_python(spark, odd):
     pick = random.Random(4)
     texts = ["\n".join(" ".join(pick.choices("abcd#", k=5)) for _ in range(n)) for n in range(12)]

@@ -20,6 +20,7 @@ from trendlens.workspace import checkpoint_root
 
 DISCLOSURE = 0.9  # share of a kind's information content
 BROADCAST_BYTES = 16 << 20  # of revealing words; more of them are joined by shuffling
+LISTED_BYTES = 256 << 10  # of revealing words, some 10,000, that each text is searched for in place
 SENTENCE_END = r"\n+|(?<=[.!?])\s+(?=\p{L})"
 
 # kind: (what any match contains, pattern, what a match must satisfy).  The
@@ -109,6 +110,28 @@ def _revealing_words(text: DataFrame) -> DataFrame:
     return counts.where(reveals & (F.col("word") != "")).select("word")
 
 
+def _with_terms(text: DataFrame, revealing: DataFrame) -> DataFrame:
+    """``text`` with ``terms``: the revealing words in it as written there, null or empty if none.
+
+    As long as few words reveal anything, the texts themselves are not shuffled.
+    """
+    written = F.array_distinct(F.split("text", r"\P{L}+"))
+    size = revealing.agg(F.sum(F.octet_length("word") + 16)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        if size <= LISTED_BYTES:
+            words = [row.word for row in revealing.collect()]
+            found = F.filter(written, lambda word: F.lower(word).isin(words))
+            return text.withColumn("terms", found if words else F.lit(None).cast("array<string>"))
+        revealing = F.broadcast(revealing)
+    terms = (
+        text.select("row", F.explode(written).alias("written"))
+        .join(revealing, F.lower("written") == F.col("word"))
+        .groupBy("row")
+        .agg(F.collect_set("written").alias("terms"))
+    )
+    return text.join(terms, "row", "left")
+
+
 def find_private_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, row, base, spans) for every document.
 
@@ -120,19 +143,10 @@ def find_private_spans(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     text = docs.select("doc_id", row_key().alias("row"), whole_text().alias("text"))
-    revealing = _revealing_words(text)
-    if (revealing.agg(F.sum(F.octet_length("word") + 16)).first()[0] or 0) <= BROADCAST_BYTES:
-        revealing = F.broadcast(revealing)
-    terms = (
-        text.select("row", F.explode(F.array_distinct(F.split("text", r"\P{L}+"))).alias("written"))
-        .join(revealing, F.lower("written") == F.col("word"))
-        .groupBy("row")
-        .agg(F.collect_set("written").alias("terms"))
-    )
     every = ", ".join(map(_spans_of, KINDS))
-    both = f"if(terms is null, base, sort_array(concat(base, {_spans_of('term')})))"
+    both = f"if(size(terms) > 0, sort_array(concat(base, {_spans_of('term')})), base)"
     return (
-        text.join(terms, "row", "left")
+        _with_terms(text, _revealing_words(text))
         .withColumn("base", F.expr(f"sort_array(concat({every}))"))
         .select("doc_id", "row", "base", F.expr(both).alias("spans"))
         .checkpoint()
